@@ -53,7 +53,7 @@ class TableStore:
         if self.has_base(name):
             parts.append(read_table(self.spark, self.base_path(name), schema))
         if self._written(name):
-            parts.append(read_table(self.spark, self.path(name), schema))
+            parts.append(read_table(self.spark, self.path(name), schema, recursive=True))
         if not parts:
             return empty(self.spark, schema)
         out = parts[0]
@@ -63,7 +63,7 @@ class TableStore:
 
     def read_written(self, name: str, schema: T.StructType) -> DataFrame:
         """Only what this deployment wrote under ``root``."""
-        return read_table(self.spark, self.path(name), schema)
+        return read_table(self.spark, self.path(name), schema, recursive=True)
 
     def append(self, name: str, df: DataFrame, required: Sequence[str] = ()) -> None:
         write_table(df, self.path(name), "append", required or schemas.REQUIRED.get(name, ()), table=name)

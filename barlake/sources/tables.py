@@ -21,17 +21,27 @@ def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    """Whether ``path`` exists in its file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
 
+def read_table(spark: SparkSession, path: str, schema: T.StructType,
+               recursive: bool = False) -> DataFrame:
+    """Scan Parquet at ``path`` with ``schema``; empty when it does not exist.
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Scan Parquet at ``path`` with ``schema``; empty when it does not exist."""
+    ``recursive`` also reads files in sub-folders (per-batch folders of an
+    append-only log) without treating them as partitions.
+    """
+    if not table_exists(spark, path):
+        return empty(spark, schema)
+    reader = spark.read.schema(schema)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     try:
-        df = spark.read.schema(schema).parquet(path)
+        df = reader.parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return empty(spark, schema)
