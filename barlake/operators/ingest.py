@@ -199,7 +199,8 @@ def legacy_price_copy(legacy: DataFrame, raw: DataFrame) -> DataFrame:
     last = legacy.agg(F.max("date")).first()[0]
     present = raw if last is None else raw.filter(F.col("date") <= F.lit(last))
     present = present.select("date", "ticker", "_source", "_loaded_at")
-    return renamed.join(present, ["date", "ticker", "_source", "_loaded_at"], "left_anti")
+    return renamed.join(present, ["date", "ticker", "_source", "_loaded_at"], "left_anti").select(
+        *[f.name for f in schemas.RAW_PRICES.fields])
 
 
 def legacy_ticker_copy(legacy: DataFrame, raw_tickers: DataFrame,

@@ -177,3 +177,129 @@ def asset_type_classification(spark: SparkSession, tables_dir: str) -> DataFrame
     info = table(spark, tables_dir, "vendor_info")
     return info.select("ticker", F.col("quoteType").alias("quote_type"),
                        classify_asset("quoteType").alias("asset_type"))
+
+
+# Vendor rows in the canonical bar schema.
+VENDOR_BAR_NORMALIZE_SQL = """
+SELECT CAST(bar_ts AS DATE) AS date, ticker,
+  CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+  CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+  CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+  CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+  CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS adj_close,
+  CASE WHEN volume IS NULL OR isnan(volume) THEN NULL ELSE TRY_CAST(trunc(volume) AS BIGINT) END AS volume,
+  CASE WHEN isnan(dividends) THEN NULL ELSE dividends END AS dividend,
+  CASE WHEN isnan(stock_splits) THEN NULL ELSE stock_splits END AS split_ratio
+FROM vendor_bars"""
+
+_UNIVERSE_TICKERS_SQL = """
+SELECT DISTINCT t AS ticker FROM (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY group_name
+                   ORDER BY CASE WHEN layer = 'local' THEN 0 ELSE 1 END) AS rn
+                 FROM universe_groups WHERE layer IN ('base', 'local')) WHERE rn = 1) g,
+  unnest(g.tickers) u(t) WHERE t IS NOT NULL"""
+
+_PLAN_SQL = f"""
+SELECT u.ticker, coalesce(l.latest + INTERVAL 1 DAY, DATE '2020-01-01')::DATE AS start_date,
+       DATE '2026-12-31' AS end_date,
+       coalesce(l.latest + INTERVAL 1 DAY, DATE '2020-01-01')::DATE > DATE '2026-12-31' AS skip
+FROM ({_UNIVERSE_TICKERS_SQL}) u
+LEFT JOIN (SELECT ticker, max(date) AS latest FROM raw_prices GROUP BY ticker) l ON l.ticker = u.ticker"""
+
+# Daily-mode fetch range of every universe ticker.
+LOAD_PLAN_SQL = _PLAN_SQL
+
+_NEWEST_ALPHA_SQL = """
+SELECT DISTINCT date, ticker, open, high, low, close, adj_close, volume, dividend, split_ratio FROM (
+  SELECT *, rank() OVER (PARTITION BY date, ticker ORDER BY _loaded_at DESC) AS r
+  FROM raw_prices WHERE _source = 'feed_alpha') WHERE r = 1"""
+
+
+def _marked_sql(batch: str) -> str:
+    return f"""
+SELECT b.*, NOT EXISTS (
+  SELECT 1 FROM ({_NEWEST_ALPHA_SQL}) n
+  WHERE n.date = b.date AND n.ticker = b.ticker
+    AND n.open IS NOT DISTINCT FROM b.open AND n.high IS NOT DISTINCT FROM b.high
+    AND n.low IS NOT DISTINCT FROM b.low AND n.close IS NOT DISTINCT FROM b.close
+    AND n.adj_close IS NOT DISTINCT FROM b.adj_close AND n.volume IS NOT DISTINCT FROM b.volume
+    AND n.dividend IS NOT DISTINCT FROM b.dividend
+    AND n.split_ratio IS NOT DISTINCT FROM b.split_ratio) AS appended
+FROM ({batch}) b"""
+
+
+# Append decision for every normalised delivered bar.
+PRICE_VERSION_APPEND_SQL = f"""
+SELECT date, ticker, close, adj_close, volume, appended FROM ({_marked_sql(VENDOR_BAR_NORMALIZE_SQL)})"""
+
+
+def _run_sql(plan: str) -> str:
+    batch = f"""SELECT v.* FROM ({VENDOR_BAR_NORMALIZE_SQL}) v JOIN ({plan}) p
+      ON p.ticker = v.ticker AND NOT p.skip AND v.date BETWEEN p.start_date AND p.end_date"""
+    return f"""
+SELECT date, ticker, open, high, low, close, adj_close, volume, dividend, split_ratio,
+  'feed_alpha' AS _source, TIMESTAMP '2027-01-01 00:00:00' AS _loaded_at
+FROM ({_marked_sql(batch)}) WHERE appended"""
+
+
+# Rows a daily run appends.
+DAILY_INGEST_RUN_SQL = _run_sql(_PLAN_SQL)
+
+# Rows a backfill run from 2026-12-01 appends.
+BACKFILL_INGEST_RUN_SQL = _run_sql(f"""
+SELECT ticker, DATE '2026-12-01' AS start_date, DATE '2026-12-31' AS end_date, false AS skip
+FROM ({_UNIVERSE_TICKERS_SQL})""")
+
+# Quote type to stored asset type.
+ASSET_TYPE_CLASSIFICATION_SQL = """
+SELECT ticker, quoteType AS quote_type,
+  CASE WHEN quoteType IS NULL OR lower(quoteType) = '' THEN 'unknown'
+       WHEN lower(quoteType) = 'equity' THEN 'stock' ELSE lower(quoteType) END AS asset_type
+FROM vendor_info"""
+
+# Legacy bars not yet in the raw log.
+LEGACY_PRICE_COPY_SQL = """
+SELECT date, ticker, open, high, low, close, adj_close, volume, dividend, split_ratio,
+  data_source AS _source, ingested_at AS _loaded_at
+FROM legacy_prices l WHERE NOT EXISTS (
+  SELECT 1 FROM raw_prices r WHERE r.date = l.date AND r.ticker = l.ticker
+    AND r._source = l.data_source AND r._loaded_at = l.ingested_at)"""
+
+# Legacy metadata rows not yet in the raw log.
+LEGACY_TICKER_COPY_SQL = """
+SELECT ticker, name, sector, industry, asset_type, groups, benchmark,
+  'feed_alpha' AS _source, updated_at AS _loaded_at
+FROM legacy_tickers l WHERE NOT EXISTS (
+  SELECT 1 FROM raw_tickers r WHERE r.ticker = l.ticker AND r._loaded_at = l.updated_at)"""
+
+# Legacy rows and those still missing from the raw log.
+LEGACY_PARITY_CHECK_SQL = f"""
+SELECT (SELECT count(*) FROM legacy_prices) AS legacy_rows,
+       (SELECT count(*) FROM ({LEGACY_PRICE_COPY_SQL})) AS missing_rows,
+       (SELECT count(*) FROM ({LEGACY_PRICE_COPY_SQL})) = 0 AS passed"""
+
+# Metadata versions a load adds.
+TICKER_METADATA_SYNC_SQL = f"""
+WITH g AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY group_name
+                   ORDER BY CASE WHEN layer = 'local' THEN 0 ELSE 1 END) AS rn
+                 FROM universe_groups WHERE layer IN ('base', 'local')) WHERE rn = 1),
+m AS (SELECT DISTINCT group_name, t AS ticker FROM g, unnest(g.tickers) u(t) WHERE t IS NOT NULL),
+u AS (SELECT ticker, list_sort(list(group_name)) AS groups FROM m GROUP BY ticker),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ticker
+                       ORDER BY _loaded_at DESC, _source DESC) AS rn FROM raw_tickers) WHERE rn = 1)
+SELECT u.ticker,
+  CASE WHEN l.ticker IS NOT NULL THEN l.name
+       WHEN i.longName IS NOT NULL AND i.longName <> '' THEN i.longName ELSE i.shortName END AS name,
+  CASE WHEN l.ticker IS NOT NULL THEN l.sector ELSE i.sector END AS sector,
+  CASE WHEN l.ticker IS NOT NULL THEN l.industry ELSE i.industry END AS industry,
+  CASE WHEN l.ticker IS NOT NULL THEN l.asset_type
+       WHEN i.quoteType IS NULL OR lower(i.quoteType) = '' THEN 'unknown'
+       WHEN lower(i.quoteType) = 'equity' THEN 'stock' ELSE lower(i.quoteType) END AS asset_type,
+  u.groups, bm.benchmark, 'feed_alpha' AS _source, TIMESTAMP '2027-01-01 00:00:00' AS _loaded_at
+FROM u LEFT JOIN benchmark_map bm ON bm.ticker = u.ticker
+LEFT JOIN l ON l.ticker = u.ticker
+LEFT JOIN vendor_info i ON i.ticker = u.ticker
+WHERE l.ticker IS NULL
+   OR u.groups IS DISTINCT FROM list_sort(coalesce(l.groups, []::VARCHAR[]))
+   OR bm.benchmark IS DISTINCT FROM l.benchmark"""

@@ -10,6 +10,7 @@ from barlake.operators import marts as M
 from barlake.operators import universe as U
 from barlake.operators.staging import current_tickers
 from barlake.plans.inputs import clean_bars, full_signal_frame, table
+from barlake.plans.prices import CLEAN_DAILY_PRICES_SQL
 from barlake.plans.signals import SIGNALS_SQL_BASE
 from barlake.sources.store import TableStore
 from barlake.sources.tables import write_table
@@ -166,3 +167,53 @@ def corporate_action_calendar(spark: SparkSession, tables_dir: str) -> DataFrame
     return (bars.filter((F.col("dividend") > 0) | (F.col("split_ratio") != 1.0))
             .select("date", "ticker", "close", "dividend", "split_ratio",
                     F.try_divide("dividend", "close").alias("dividend_yield")))
+
+
+# Newest metadata version per ticker, benchmark dropped.
+CURRENT_TICKER_METADATA_SQL = """
+SELECT ticker, name, sector, industry, asset_type, groups, _source, _loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY _loaded_at DESC, _source DESC) AS rn
+  FROM raw_tickers) WHERE rn = 1"""
+
+_OVERLAY_SQL = """
+SELECT group_name, description, tickers FROM (
+  SELECT *, row_number() OVER (PARTITION BY group_name
+                               ORDER BY CASE WHEN layer = 'local' THEN 0 ELSE 1 END) AS rn
+  FROM universe_groups WHERE layer IN ('base', 'local')) WHERE rn = 1"""
+
+# Effective groups: local rows replace base rows of the same name.
+UNIVERSE_OVERLAY_SQL = _OVERLAY_SQL
+
+# Distinct sorted tickers of the effective groups.
+UNIVERSE_TICKER_LIST_SQL = f"""
+SELECT DISTINCT t AS ticker FROM ({_OVERLAY_SQL}) g, unnest(g.tickers) u(t)
+WHERE t IS NOT NULL ORDER BY ticker"""
+
+# Sorted effective group names of every known ticker.
+TICKER_GROUP_LISTS_SQL = f"""
+WITH g AS ({_OVERLAY_SQL}),
+m AS (SELECT DISTINCT group_name, t AS ticker FROM g, unnest(g.tickers) u(t) WHERE t IS NOT NULL),
+k AS (SELECT ticker FROM m UNION SELECT ticker FROM raw_tickers)
+SELECT k.ticker, coalesce(list_sort(list(m.group_name) FILTER (WHERE m.group_name IS NOT NULL)),
+                          []::VARCHAR[]) AS groups
+FROM k LEFT JOIN m ON m.ticker = k.ticker GROUP BY k.ticker"""
+
+# Benchmark of every priced ticker.
+BENCHMARK_ASSIGNMENT_SQL = """
+SELECT p.ticker, coalesce(m.benchmark, 'BRDX') AS benchmark
+FROM (SELECT DISTINCT ticker FROM raw_prices) p LEFT JOIN benchmark_map m ON m.ticker = p.ticker"""
+
+# Dividends and splits of the clean bars.
+CORPORATE_ACTION_CALENDAR_SQL = f"""
+SELECT date, ticker, close, dividend, split_ratio, dividend / nullif(close, 0) AS dividend_yield
+FROM ({CLEAN_DAILY_PRICES_SQL}) WHERE dividend > 0 OR split_ratio <> 1.0"""
+
+# Top five 21-bar returns among each effective group's members per date.
+GROUP_MOMENTUM_LEADERS_SQL = SIGNALS_SQL_BASE + f""",
+g AS ({_OVERLAY_SQL}),
+m AS (SELECT DISTINCT group_name, t AS ticker FROM g, unnest(g.tickers) u(t) WHERE t IS NOT NULL)
+SELECT date, group_name, position::INTEGER AS position, ticker, return_21d FROM (
+  SELECT s.date, m.group_name, s.ticker, s.return_21d,
+         row_number() OVER (PARTITION BY s.date, m.group_name
+                            ORDER BY s.return_21d DESC, s.ticker ASC) AS position
+  FROM sig s JOIN m ON m.ticker = s.ticker WHERE s.return_21d IS NOT NULL) WHERE position <= 5"""

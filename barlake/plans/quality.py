@@ -14,6 +14,7 @@ from barlake.operators.marts import signal_fact as long_signals
 from barlake.operators.signals import DEFAULT
 from barlake.plans import marts as PM
 from barlake.plans.inputs import clean_bars, full_signal_frame, table
+from barlake.plans.prices import CLEAN_DAILY_PRICES_SQL
 
 TODAY = dt.date(2026, 12, 31)
 NOW = dt.datetime(2027, 1, 1, 0, 0, 0)
@@ -195,3 +196,88 @@ def data_test_suite_run(spark: SparkSession, tables_dir: str) -> DataFrame:
                        frame, long_signals(wide_signals(frame, DEFAULT)), market_breadth(frame),
                        table(spark, tables_dir, "benchmark_map"), table(spark, tables_dir, "raw_prices"))
     return suite_report(tests)
+
+
+_VALUES = "open, high, low, close, adj_close, volume, dividend, split_ratio"
+
+# Raw versions missing close or adjusted close, one row per missing column.
+MISSING_PRICE_ROWS_SQL = """
+SELECT date, ticker, _source, _loaded_at, 'close' AS column_name FROM raw_prices
+WHERE close IS NULL OR isnan(close)
+UNION ALL
+SELECT date, ticker, _source, _loaded_at, 'adj_close' FROM raw_prices
+WHERE adj_close IS NULL OR isnan(adj_close)"""
+
+# Identities stored more than once and their distinct value tuples.
+DUPLICATE_BAR_VERSIONS_SQL = f"""
+SELECT date, ticker, _source, _loaded_at, sum(n)::BIGINT AS row_count, count(*)::BIGINT AS distinct_values
+FROM (SELECT date, ticker, _source, _loaded_at, {_VALUES}, count(*) AS n FROM raw_prices
+      GROUP BY ALL) GROUP BY date, ticker, _source, _loaded_at HAVING sum(n) > 1"""
+
+# Bars restated by one source with differing values.
+RESTATEMENT_AUDIT_SQL = f"""
+SELECT date, ticker, _source, sum(n)::BIGINT AS row_count, count(*)::BIGINT AS distinct_values,
+       min(f) AS first_loaded_at, max(l) AS last_loaded_at
+FROM (SELECT date, ticker, _source, {_VALUES}, count(*) AS n, min(_loaded_at) AS f,
+             max(_loaded_at) AS l FROM raw_prices GROUP BY ALL)
+GROUP BY date, ticker, _source HAVING count(*) >= 2"""
+
+# Newest closes of the two vendor feeds that disagree.
+SOURCE_DISAGREEMENT_SQL = """
+WITH f AS (
+  SELECT date, ticker, _source, CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+    row_number() OVER (PARTITION BY date, ticker, _source
+      ORDER BY _loaded_at DESC, CASE WHEN isnan(close) THEN NULL ELSE close END DESC NULLS LAST) AS rn
+  FROM raw_prices WHERE _source IN ('feed_alpha', 'feed_beta'))
+SELECT a.date, a.ticker, a.close AS close_alpha, b.close AS close_beta, b.close - a.close AS close_diff
+FROM f a JOIN f b ON a.date = b.date AND a.ticker = b.ticker
+WHERE a._source = 'feed_alpha' AND b._source = 'feed_beta' AND a.rn = 1 AND b.rn = 1
+  AND a.close IS DISTINCT FROM b.close"""
+
+# Late daily bars per ticker.
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT ticker, count(*)::BIGINT AS late_rows, max(lag)::INTEGER AS max_lag_days FROM (
+  SELECT ticker, date_diff('day', date, CAST(_loaded_at AS DATE)) AS lag FROM raw_prices)
+WHERE lag BETWEEN 2 AND 60 GROUP BY ticker"""
+
+# Tickers named by partial runs (message checked separately: any latest run's may stand).
+LOAD_FAILURE_BY_TICKER_SQL = """
+WITH parts AS (
+  SELECT load_id, started_at, unnest(string_split(error_message, '; ')) AS part
+  FROM load_log WHERE status = 'partial'),
+named AS (
+  SELECT load_id, started_at,
+    CASE WHEN strpos(part, ': ') > 0 THEN part[1:strpos(part, ': ') - 1] ELSE part END AS ticker,
+    CASE WHEN strpos(part, ': ') > 0 THEN part[strpos(part, ': ') + 2:] END AS message
+  FROM parts)
+SELECT ticker, count(DISTINCT load_id)::BIGINT AS failures, max(started_at) AS last_failed_at,
+       arg_max(message, started_at) AS last_message
+FROM named GROUP BY ticker"""
+
+# Clean bars with a negative price or volume.
+NEGATIVE_PRICE_ROWS_SQL = f"""
+SELECT date, ticker, open, high, low, close, adj_close, volume FROM ({CLEAN_DAILY_PRICES_SQL})
+WHERE open < 0 OR high < 0 OR low < 0 OR close < 0 OR adj_close < 0 OR volume < 0"""
+
+# Raw and fact rows dated after 2026-12-31.
+FUTURE_DATED_ROWS_SQL = f"""
+SELECT 'raw_prices' AS relation, date, ticker, _source, _loaded_at FROM raw_prices
+WHERE date > DATE '2026-12-31'
+UNION ALL
+SELECT 'price_fact', date, ticker, _source, _loaded_at FROM ({CLEAN_DAILY_PRICES_SQL})
+WHERE date > DATE '2026-12-31'"""
+
+# Consecutive clean bars more than five days apart.
+TRADING_GAPS_SQL = f"""
+SELECT ticker, prev_date, date, gap_days::INTEGER AS gap_days FROM (
+  SELECT ticker, lag(date) OVER (PARTITION BY ticker ORDER BY date) AS prev_date, date,
+    date_diff('day', lag(date) OVER (PARTITION BY ticker ORDER BY date), date) AS gap_days
+  FROM ({CLEAN_DAILY_PRICES_SQL})) WHERE gap_days > 5"""
+
+# Age of the newest load stamp at 2027-01-01 00:00.
+PRICE_FRESHNESS_SQL = """
+SELECT newest_loaded_at, age_hours,
+  CASE WHEN age_hours > 72 THEN 'error' WHEN age_hours > 24 THEN 'warn' ELSE 'pass' END AS status
+FROM (SELECT max(_loaded_at) AS newest_loaded_at,
+        date_diff('microsecond', max(_loaded_at), TIMESTAMP '2027-01-01 00:00:00') / 3.6e9 AS age_hours
+      FROM raw_prices)"""
