@@ -91,7 +91,10 @@ MONTH = "month"
 
 
 def with_month(df: DataFrame, date_col: str = "date") -> DataFrame:
-    return df.withColumn(MONTH, F.date_format(F.col(date_col), "yyyy-MM"))
+    """Add the ``month`` partition column and sort each task's rows by it,
+    so every task writes one file per month it holds, one at a time."""
+    return (df.withColumn(MONTH, F.date_format(F.col(date_col), "yyyy-MM"))
+            .sortWithinPartitions(MONTH))
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
@@ -141,3 +144,27 @@ def read_fact(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFra
 
 def read_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
     return read_table(spark, path, schema)
+
+
+def replace_keys(spark: SparkSession, target_path: str, batch: DataFrame,
+                 keys: Sequence[str], date_col: str = "date") -> None:
+    """Upsert ``batch`` into a month-partitioned table: its keys replace stored rows.
+
+    Only the months present in the batch are read and rewritten (a short
+    distinct list of months reaches the driver to prune partitions); other
+    months are untouched.  The rewrite is staged in the shared checkpoint
+    folder first, so the table is never read and overwritten at once.
+    """
+    cols = batch.columns
+    batch = with_month(batch, date_col)
+    months = [r[0] for r in batch.select(MONTH).distinct().collect()]
+    if not months:
+        return
+    merged = batch
+    if table_exists(spark, target_path):
+        current = spark.read.parquet(target_path).filter(F.col(MONTH).isin(months)).select(*cols, MONTH)
+        merged = current.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
+    stage = new_run_folder(spark, "replace-stage")
+    write_table(merged, stage, "overwrite", partition_by=(MONTH,))
+    write_table(spark.read.parquet(stage), target_path, "overwrite", partition_by=(MONTH,))
+    remove_own_folder(spark, stage)

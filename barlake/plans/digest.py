@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators import digest as D
+from barlake.operators.history import replace_keys
+from barlake.operators.marts import SIGNAL_NAMES, wide_signals
 from barlake.operators.marts import market_breadth as breadth_of
 from barlake.plans.inputs import clean_bars, full_signal_frame, table
 from barlake.plans.marts import signal_fact
@@ -30,8 +32,29 @@ def signal_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.pivot_signals(_signals(spark, tables_dir))
 
 
+def _wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Freshly computed signals in wide form.
+
+    Pivoting the long fact back gives exactly these rows wherever at least
+    one signal is set, so the screening jobs that compute their signals
+    from the raw log skip the unpivot/pivot round trip and its shuffle.
+    """
+    return wide_signals(full_signal_frame(spark, tables_dir))
+
+
 def _flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.flag_tickers(signal_pivot(spark, tables_dir))
+    return D.flag_tickers(_wide(spark, tables_dir))
+
+
+def _staged_wide(spark: SparkSession, tables_dir: str, out: TableStore, as_of=None) -> DataFrame:
+    """The wide signals (of one date when ``as_of`` is given) written once and read back,
+    so the top list and the breadth figures do not both recompute the windows."""
+    wide = _wide(spark, tables_dir)
+    if as_of is not None:
+        wide = wide.filter(F.col("date") == F.lit(as_of))
+    path = out.path("_staged_wide_signals")
+    wide.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def digest_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,8 +75,10 @@ def digest_top_flagged(spark: SparkSession, tables_dir: str, k: int = 15) -> Dat
 
 def breadth_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Breadth figures of each date of the signal fact."""
-    breadth = breadth_of(full_signal_frame(spark, tables_dir))
-    return D.breadth_context(breadth, _signals(spark, tables_dir).select("date"))
+    out = TableStore.for_run(spark, tables_dir, "breadth-context")
+    wide = _staged_wide(spark, tables_dir, out)
+    has_signal = F.greatest(*[F.col(n).isNotNull() for n in SIGNAL_NAMES])
+    return D.breadth_context(breadth_of(wide), wide.filter(has_signal).select("date"))
 
 
 def headline_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,17 +91,18 @@ def headline_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.headline_volume(table(spark, tables_dir, "news_feed"))
 
 
-def _top_with_context(spark: SparkSession, tables_dir: str, as_of=None,
-                      th: D.ScreenThresholds = D.DEFAULT_THRESHOLDS) -> DataFrame:
-    signals = _signals(spark, tables_dir)
-    if as_of is not None:
-        signals = D.select_date(signals, as_of)
-    wide = D.pivot_signals(signals)
+def screen(wide: DataFrame, news: DataFrame,
+           th: D.ScreenThresholds = D.DEFAULT_THRESHOLDS) -> DataFrame:
+    """Top flagged tickers per date with codes, reason texts, metrics and headlines."""
     flagged = D.flag_tickers(wide, th)
     top = D.top_flagged(flagged.select("*", D.metric_map().alias("metrics"),
                                        D.reason_texts(th).alias("reason_texts")), th.max_tickers)
-    headlines = D.parse_headlines(table(spark, tables_dir, "news_feed"))
-    return D.attach_headlines(top, headlines, th.headlines_per_ticker)
+    return D.attach_headlines(top, D.parse_headlines(news), th.headlines_per_ticker)
+
+
+def _top_with_context(spark: SparkSession, tables_dir: str,
+                      th: D.ScreenThresholds = D.DEFAULT_THRESHOLDS) -> DataFrame:
+    return screen(_wide(spark, tables_dir), table(spark, tables_dir, "news_feed"), th)
 
 
 def headline_attach(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,52 +110,61 @@ def headline_attach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _top_with_context(spark, tables_dir).select("date", "ticker", "headlines")
 
 
-def _breadth_ctx(spark: SparkSession, tables_dir: str, dates: DataFrame) -> DataFrame:
-    return D.breadth_context(breadth_of(full_signal_frame(spark, tables_dir)), dates)
+def _documents_inputs(spark: SparkSession, tables_dir: str, out: TableStore, as_of=None):
+    wide = _staged_wide(spark, tables_dir, out, as_of)
+    top = screen(wide, table(spark, tables_dir, "news_feed"))
+    dates = wide.select("date").distinct()
+    return top, D.breadth_context(breadth_of(wide), dates), dates
 
 
 def narration_fact_sheet(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Plain-text fact sheet per digest date for an outside narrator."""
-    top = _top_with_context(spark, tables_dir, as_of)
-    dates = _signals(spark, tables_dir).select("date").distinct()
-    if as_of is not None:
-        dates = dates.filter(F.col("date") == F.lit(as_of))
-    return D.narration_context(top, _breadth_ctx(spark, tables_dir, dates), dates)
+    out = TableStore.for_run(spark, tables_dir, "fact-sheet")
+    top, breadth, dates = _documents_inputs(spark, tables_dir, out, as_of)
+    return D.narration_context(top, breadth, dates)
+
+
+def write_documents(docs: DataFrame, out: TableStore) -> None:
+    """Write ``(date, markdown)`` rows as one text document per date folder,
+    replacing only the dates being written."""
+    (docs.repartition("date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("date")
+     .text(out.path("digests")))
 
 
 def digest_render(spark: SparkSession, tables_dir: str, as_of=None,
                   narratives: DataFrame | None = None,
                   out: TableStore | None = None) -> DataFrame:
-    """Render and write one Markdown digest per date; returns ``(date, markdown)``.
+    """Render one Markdown digest per date into the ``digest_documents`` table.
 
-    Documents go to ``<store>/digests/date=<date>/``; rewriting a date
-    replaces its document and leaves other dates alone.
+    Documents are rows ``(date, markdown)`` of a table partitioned by
+    month; rendering a date again replaces its row and leaves other dates
+    alone.  Keeping many dates' documents as rows avoids one tiny file and
+    one commit rename per date when a whole history is rendered.
     """
-    top = _top_with_context(spark, tables_dir, as_of)
-    dates = _signals(spark, tables_dir).select("date").distinct()
-    if as_of is not None:
-        dates = dates.filter(F.col("date") == F.lit(as_of))
-    docs = D.render_digests(top, _breadth_ctx(spark, tables_dir, dates), dates, narratives)
     out = out or TableStore.for_run(spark, tables_dir, "digest")
-    (docs.repartition("date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("date")
-     .text(out.path("digests")))
-    return docs
+    top, breadth, dates = _documents_inputs(spark, tables_dir, out, as_of)
+    docs = D.render_digests(top, breadth, dates, narratives)
+    replace_keys(spark, out.path("digest_documents"), docs, ("date",))
+    return spark.read.parquet(out.path("digest_documents")).select("date", "markdown")
 
 
 def daily_digest_run(spark: SparkSession, tables_dir: str, as_of=DIGEST_DATE,
                      out: TableStore | None = None) -> DataFrame:
     """Digest of one date: its top fifteen with reasons, metrics and headlines.
 
-    Publishes the date's Markdown document (with breadth and a narrative
-    placeholder) and returns the ranked rows.
+    The ranked rows are written first; the date's Markdown document (with
+    breadth and a narrative placeholder) is rendered from them, so the
+    signals are computed once.
     """
     out = out or TableStore.for_run(spark, tables_dir, "daily-digest")
-    top = _top_with_context(spark, tables_dir, as_of)
+    wide = _staged_wide(spark, tables_dir, out, as_of)
+    top = screen(wide, table(spark, tables_dir, "news_feed"))
+    top.write.mode("overwrite").parquet(out.path("digest_rows"))
+    top = spark.read.parquet(out.path("digest_rows"))
     dates = spark.createDataFrame([(as_of,)], "date date")
-    docs = D.render_digests(top, _breadth_ctx(spark, tables_dir, dates), dates)
-    (docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").text(out.path("digests")))
+    docs = D.render_digests(top, D.breadth_context(breadth_of(wide), dates), dates)
+    write_documents(docs, out)
     return top.select("date", "position", "ticker", "reasons", "reason_count", "metrics",
                       "headlines")
 
