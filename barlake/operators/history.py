@@ -91,10 +91,16 @@ MONTH = "month"
 
 
 def with_month(df: DataFrame, date_col: str = "date") -> DataFrame:
-    """Add the ``month`` partition column and sort each task's rows by it,
-    so every task writes one file per month it holds, one at a time."""
-    return (df.withColumn(MONTH, F.date_format(F.col(date_col), "yyyy-MM"))
-            .sortWithinPartitions(MONTH))
+    """Add the ``month`` partition column and rebalance rows by it before a write.
+
+    The rebalance is a hash shuffle on month that adaptive execution
+    resizes at run time: small months are packed into one task and a
+    heavy month is split over several, so each month is written as a few
+    well-sized files instead of one small file per task.  Unlike a range
+    partitioning it needs no sampling pass over a costly input.
+    """
+    out = df.withColumn(MONTH, F.date_format(F.col(date_col), "yyyy-MM"))
+    return out.hint("rebalance", MONTH).sortWithinPartitions(MONTH)
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:

@@ -111,7 +111,7 @@ def signal_frame(bars: DataFrame, benchmark_map: DataFrame, p: S.SignalParams =
 def return_fact(bars: DataFrame, benchmark_map: DataFrame, p: S.SignalParams = S.DEFAULT,
                 fallback: str = DEFAULT_BENCHMARK) -> DataFrame:
     """Wide returns, ranks, benchmark and relative returns; warm-up rows kept with NULLs."""
-    rets = S.momentum_ranks(S.returns(bars, p), p)
+    rets = S.momentum_ranks(S.returns(S.by_key(bars, p), p), p)
     rel = relative_strength(rets, bars, benchmark_map, p, fallback)
     return rel.select(
         "date", "ticker",

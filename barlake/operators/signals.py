@@ -49,6 +49,19 @@ class SignalParams:
 DEFAULT = SignalParams()
 
 
+def by_key(bars: DataFrame, p: SignalParams = DEFAULT, partitions: int | None = None) -> DataFrame:
+    """Hash-partition bars by ticker ahead of the per-ticker windows.
+
+    The windows would shuffle by ticker anyway; asking for it explicitly,
+    with the session's shuffle partition count, keeps adaptive execution
+    from coalescing this CPU-heavy stage into a few tasks just because its
+    input is small in bytes.  Each task then holds whole tickers, whose
+    histories are bounded by their trading days.
+    """
+    n = partitions or int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return bars.repartition(n, p.key)
+
+
 def _w(p: SignalParams):
     return Window.partitionBy(p.key).orderBy(p.time)
 
@@ -226,7 +239,7 @@ def wilder_rsi(bars: DataFrame, p: SignalParams = DEFAULT) -> DataFrame:
 
 def per_ticker_signals(bars: DataFrame, p: SignalParams = DEFAULT) -> DataFrame:
     """All per-ticker signal columns on each bar, sharing one shuffle by ticker."""
-    out = returns(bars, p)
+    out = returns(by_key(bars, p), p)
     out = moving_averages(out, p)
     out = trend_and_crosses(out, p)
     out = rsi(out, p)

@@ -114,88 +114,163 @@ def trading_gaps(spark: SparkSession, tables_dir: str, max_days: int = 5) -> Dat
     return Q.trading_gaps(clean_bars(spark, tables_dir), max_days)
 
 
-def test_suite(prices: DataFrame, tickers_current: DataFrame, frame: DataFrame,
-               dimension: DataFrame, returns_fact: DataFrame, signals_long: DataFrame,
-               breadth: DataFrame, benchmark_map: DataFrame, raw: DataFrame,
-               today: dt.date = TODAY) -> list[tuple[str, DataFrame]]:
-    """The forty-four data tests as (name, failing rows) pairs."""
-    nn, uq, rg = Q.check_not_null, Q.check_unique, Q.check_range
-    tests = [
-        ("stg_prices_unique_date_ticker", uq(prices, ["date", "ticker"])),
-        ("stg_prices_not_null_date", nn(prices, "date")),
-        ("stg_prices_not_null_ticker", nn(prices, "ticker")),
-        ("stg_prices_not_null_close", nn(prices, "close")),
-        ("stg_prices_not_null_adj_close", nn(prices, "adj_close")),
-        ("stg_prices_volume_at_least_0", rg(prices, "volume", 0.0)),
-        ("stg_tickers_unique_ticker", uq(tickers_current, ["ticker"])),
-        ("stg_tickers_not_null_ticker", nn(tickers_current, "ticker")),
-        ("returns_unique_date_ticker", uq(frame, ["date", "ticker"])),
-        ("returns_not_null_date", nn(frame, "date")),
-        ("returns_not_null_ticker", nn(frame, "ticker")),
-        ("returns_momentum_rank_21d_0_1", rg(frame, "momentum_rank_21d", 0.0, 1.0)),
-        ("moving_averages_unique_date_ticker", uq(frame, ["date", "ticker"])),
-        ("rsi_0_100", rg(frame, "rsi", 0.0, 100.0)),
-        ("realized_vol_at_least_0", rg(frame, "realized_vol", 0.0)),
-        ("vol_percentile_0_1", rg(frame, "vol_percentile", 0.0, 1.0)),
-        ("volume_ratio_at_least_0", rg(frame, "volume_ratio", 0.0)),
-        ("relative_strength_not_null_benchmark", nn(frame, "benchmark")),
-        ("dim_tickers_unique_ticker", uq(dimension, ["ticker"])),
-        ("dim_tickers_not_null_ticker", nn(dimension, "ticker")),
-        ("dim_tickers_accepted_asset_type", Q.check_values(dimension, "asset_type", ASSET_TYPES)),
-        ("dim_tickers_not_null_benchmark", nn(dimension, "benchmark")),
-        ("dim_tickers_benchmark_in_dimension",
-         Q.check_relationship(dimension, "benchmark", dimension, "ticker")),
-        ("fct_daily_prices_unique_date_ticker", uq(prices, ["date", "ticker"])),
-        ("fct_daily_prices_not_null_date", nn(prices, "date")),
-        ("fct_daily_prices_not_null_ticker", nn(prices, "ticker")),
-        ("fct_daily_prices_ticker_in_dimension", Q.check_relationship(prices, "ticker", dimension, "ticker")),
-        ("fct_daily_prices_not_null_adj_close", nn(prices, "adj_close")),
-        ("fct_returns_unique_date_ticker", uq(returns_fact, ["date", "ticker"])),
-        ("fct_returns_ticker_in_dimension",
-         Q.check_relationship(returns_fact, "ticker", dimension, "ticker")),
-        ("fct_daily_signals_unique_key", uq(signals_long, ["date", "ticker", "signal_name"])),
-        ("fct_daily_signals_ticker_in_dimension",
-         Q.check_relationship(signals_long, "ticker", dimension, "ticker")),
-        ("fct_daily_signals_not_null_signal_name", nn(signals_long, "signal_name")),
-        ("fct_daily_signals_accepted_signal_name",
-         Q.check_values(signals_long, "signal_name", SIGNAL_NAMES)),
-        ("fct_daily_signals_not_null_value", nn(signals_long, "value")),
-        ("fct_market_breadth_unique_date", uq(breadth, ["date"])),
-        ("fct_market_breadth_not_null_date", nn(breadth, "date")),
-        ("fct_market_breadth_pct_above_slow_ma_0_1", rg(breadth, "pct_above_slow_ma", 0.0, 1.0)),
-        ("benchmark_map_unique_ticker", uq(benchmark_map, ["ticker"])),
-        ("benchmark_map_not_null_ticker", nn(benchmark_map, "ticker")),
-        ("benchmark_map_not_null_benchmark", nn(benchmark_map, "benchmark")),
-        ("assert_no_negative_prices", Q.negative_prices(prices)),
-        ("assert_no_future_dated_rows", Q.future_dated({"raw_prices": raw, "price_fact": prices}, today)),
-        ("assert_trading_calendar_gaps", Q.trading_gaps(prices)),
-    ]
-    return tests
-
-
-def suite_report(tests: list[tuple[str, DataFrame]]) -> DataFrame:
-    """``(test_name, failing_rows, status)`` for every test, computed in one job."""
-    parts = [df.agg(F.count(F.lit(1)).cast("long").alias("failing_rows"))
-               .select(F.lit(name).alias("test_name"), "failing_rows") for name, df in tests]
+# The data test suite as specs: (name, relation, kind, argument).  Kinds:
+# not_null(column), range((column, lo, hi)), values((column, allowed)),
+# unique(columns), relationship((column, parent relation, parent key)),
+# negative (any negative price or volume), future (dated after today),
+# gaps (bars more than five days apart).
+SUITE = (
+    ("stg_prices_unique_date_ticker", "prices", "unique", ("date", "ticker")),
+    ("stg_prices_not_null_date", "prices", "not_null", "date"),
+    ("stg_prices_not_null_ticker", "prices", "not_null", "ticker"),
+    ("stg_prices_not_null_close", "prices", "not_null", "close"),
+    ("stg_prices_not_null_adj_close", "prices", "not_null", "adj_close"),
+    ("stg_prices_volume_at_least_0", "prices", "range", ("volume", 0.0, None)),
+    ("stg_tickers_unique_ticker", "tickers", "unique", ("ticker",)),
+    ("stg_tickers_not_null_ticker", "tickers", "not_null", "ticker"),
+    ("returns_unique_date_ticker", "frame", "unique", ("date", "ticker")),
+    ("returns_not_null_date", "frame", "not_null", "date"),
+    ("returns_not_null_ticker", "frame", "not_null", "ticker"),
+    ("returns_momentum_rank_21d_0_1", "frame", "range", ("momentum_rank_21d", 0.0, 1.0)),
+    ("moving_averages_unique_date_ticker", "frame", "unique", ("date", "ticker")),
+    ("rsi_0_100", "frame", "range", ("rsi", 0.0, 100.0)),
+    ("realized_vol_at_least_0", "frame", "range", ("realized_vol", 0.0, None)),
+    ("vol_percentile_0_1", "frame", "range", ("vol_percentile", 0.0, 1.0)),
+    ("volume_ratio_at_least_0", "frame", "range", ("volume_ratio", 0.0, None)),
+    ("relative_strength_not_null_benchmark", "frame", "not_null", "benchmark"),
+    ("dim_tickers_unique_ticker", "dimension", "unique", ("ticker",)),
+    ("dim_tickers_not_null_ticker", "dimension", "not_null", "ticker"),
+    ("dim_tickers_accepted_asset_type", "dimension", "values", ("asset_type", ASSET_TYPES)),
+    ("dim_tickers_not_null_benchmark", "dimension", "not_null", "benchmark"),
+    ("dim_tickers_benchmark_in_dimension", "dimension", "relationship",
+     ("benchmark", "dimension", "ticker")),
+    ("fct_daily_prices_unique_date_ticker", "price_fact", "unique", ("date", "ticker")),
+    ("fct_daily_prices_not_null_date", "price_fact", "not_null", "date"),
+    ("fct_daily_prices_not_null_ticker", "price_fact", "not_null", "ticker"),
+    ("fct_daily_prices_ticker_in_dimension", "price_fact", "relationship",
+     ("ticker", "dimension", "ticker")),
+    ("fct_daily_prices_not_null_adj_close", "price_fact", "not_null", "adj_close"),
+    ("fct_returns_unique_date_ticker", "return_fact", "unique", ("date", "ticker")),
+    ("fct_returns_ticker_in_dimension", "return_fact", "relationship", ("ticker", "dimension", "ticker")),
+    ("fct_daily_signals_unique_key", "signal_fact", "unique", ("date", "ticker", "signal_name")),
+    ("fct_daily_signals_ticker_in_dimension", "signal_fact", "relationship",
+     ("ticker", "dimension", "ticker")),
+    ("fct_daily_signals_not_null_signal_name", "signal_fact", "not_null", "signal_name"),
+    ("fct_daily_signals_accepted_signal_name", "signal_fact", "values", ("signal_name", SIGNAL_NAMES)),
+    ("fct_daily_signals_not_null_value", "signal_fact", "not_null", "value"),
+    ("fct_market_breadth_unique_date", "breadth", "unique", ("date",)),
+    ("fct_market_breadth_not_null_date", "breadth", "not_null", "date"),
+    ("fct_market_breadth_pct_above_slow_ma_0_1", "breadth", "range", ("pct_above_slow_ma", 0.0, 1.0)),
+    ("benchmark_map_unique_ticker", "benchmark_map", "unique", ("ticker",)),
+    ("benchmark_map_not_null_ticker", "benchmark_map", "not_null", "ticker"),
+    ("benchmark_map_not_null_benchmark", "benchmark_map", "not_null", "benchmark"),
+    ("assert_no_negative_prices", "price_fact", "negative", None),
+    ("assert_no_future_dated_rows", "raw+price_fact", "future", None),
+    ("assert_trading_calendar_gaps", "price_fact", "gaps", None),
+)
+
+ROW_KINDS = ("not_null", "range", "values", "negative", "future")
+
+
+def _row_predicate(kind: str, arg, today: dt.date):
+    if kind == "not_null":
+        return F.col(arg).isNull()
+    if kind == "range":
+        c, lo, hi = arg
+        bad = F.lit(False)
+        if lo is not None:
+            bad = bad | (F.col(c) < F.lit(lo))
+        if hi is not None:
+            bad = bad | (F.col(c) > F.lit(hi))
+        return F.coalesce(bad, F.lit(False))
+    if kind == "values":
+        c, allowed = arg
+        return F.col(c).isNotNull() & ~F.col(c).isin(list(allowed))
+    if kind == "negative":
+        cond = F.lit(False)
+        for c in ("open", "high", "low", "close", "adj_close", "volume"):
+            cond = cond | F.coalesce(F.col(c) < 0, F.lit(False))
+        return cond
+    if kind == "future":
+        return F.col("date") > F.lit(today)
+    raise ValueError(kind)
+
+
+def failing_rows(relations: dict[str, DataFrame], spec, today: dt.date = TODAY) -> DataFrame:
+    """The offending rows of one test, for inspection."""
+    name, rel, kind, arg = spec
+    if kind == "future":
+        return Q.future_dated({"raw_prices": relations["raw"], "price_fact": relations["price_fact"]}, today)
+    df = relations[rel]
+    if kind in ROW_KINDS:
+        return df.filter(_row_predicate(kind, arg, today))
+    if kind == "unique":
+        return Q.check_unique(df, list(arg))
+    if kind == "relationship":
+        col, parent, key = arg
+        return Q.check_relationship(df, col, relations[parent], key)
+    if kind == "gaps":
+        return Q.trading_gaps(df)
+    raise ValueError(kind)
+
+
+def suite_report(relations: dict[str, DataFrame], today: dt.date = TODAY) -> DataFrame:
+    """``(test_name, failing_rows, status)`` for every test of ``SUITE``.
+
+    Row-level tests of one relation are counted together in a single
+    aggregation (one scan per relation); key, relationship and gap tests
+    run as their own grouped counts.  Everything is one union, so Spark
+    schedules it as one job.
+    """
+    parts = []
+    by_rel: dict[str, list] = {}
+    for spec in SUITE:
+        name, rel, kind, arg = spec
+        if kind == "future":
+            by_rel.setdefault("raw", []).append((name, _row_predicate(kind, arg, today)))
+            by_rel.setdefault("price_fact", []).append((name, _row_predicate(kind, arg, today)))
+        elif kind in ROW_KINDS:
+            by_rel.setdefault(rel, []).append((name, _row_predicate(kind, arg, today)))
+        else:
+            counted = failing_rows(relations, spec, today).agg(
+                F.count(F.lit(1)).cast("long").alias("failing_rows"))
+            parts.append(counted.select(F.lit(name).alias("test_name"), "failing_rows"))
+    for rel, preds in by_rel.items():
+        names = sorted({n for n, _ in preds})
+        aggs = [F.count(F.when(F.greatest(*[p for n2, p in preds if n2 == n], F.lit(False)), F.lit(1)))
+                .cast("long").alias(n) for n in names]
+        wide = relations[rel].agg(*aggs)
+        parts.append(wide.unpivot([], names, "test_name", "failing_rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("test_name", "failing_rows",
-                      F.when(F.col("failing_rows") == 0, F.lit("pass")).otherwise(F.lit("fail"))
-                      .alias("status"))
+    summed = out.groupBy("test_name").agg(F.sum("failing_rows").cast("long").alias("failing_rows"))
+    return summed.select("test_name", "failing_rows",
+                         F.when(F.col("failing_rows") == 0, F.lit("pass")).otherwise(F.lit("fail"))
+                         .alias("status"))
 
 
 def data_test_suite_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All forty-four data tests over a fresh build, failing rows per test."""
     from barlake.operators.staging import current_tickers
 
+    from barlake.sources.store import TableStore
+
     prices = clean_bars(spark, tables_dir)
-    frame = full_signal_frame(spark, tables_dir)
-    dim = PM.dimension(spark, tables_dir)
-    tests = test_suite(prices, current_tickers(table(spark, tables_dir, "raw_tickers")), frame, dim,
-                       frame, long_signals(wide_signals(frame, DEFAULT)), market_breadth(frame),
-                       table(spark, tables_dir, "benchmark_map"), table(spark, tables_dir, "raw_prices"))
-    return suite_report(tests)
+    out = TableStore.for_run(spark, tables_dir, "data-tests")
+    full_signal_frame(spark, tables_dir).write.parquet(out.path("_staged_signal_frame"))
+    frame = spark.read.parquet(out.path("_staged_signal_frame"))
+    relations = {
+        "prices": prices, "price_fact": prices,
+        "tickers": current_tickers(table(spark, tables_dir, "raw_tickers")),
+        "frame": frame, "return_fact": frame,
+        "dimension": PM.dimension(spark, tables_dir),
+        "signal_fact": long_signals(wide_signals(frame, DEFAULT)),
+        "breadth": market_breadth(frame),
+        "benchmark_map": table(spark, tables_dir, "benchmark_map"),
+        "raw": table(spark, tables_dir, "raw_prices"),
+    }
+    return suite_report(relations)
 
 
 _VALUES = "open, high, low, close, adj_close, volume, dividend, split_ratio"

@@ -138,7 +138,7 @@ SELECT date, position::INTEGER AS position, ticker, volume, avg_volume_prior, vo
 
 
 def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_bars(spark, tables_dir)
+    return S.by_key(clean_bars(spark, tables_dir))
 
 
 def multi_horizon_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
