@@ -66,9 +66,11 @@ def relative_strength(rets: DataFrame, bars: DataFrame, benchmark_map: DataFrame
     equi-join on (date, benchmark) against the benchmark tickers' returns.
     """
     bench_list = benchmark_tickers(benchmark_map, fallback)
-    n_bench = bench_list.limit(MAX_INLINE_BENCHMARKS + 1).count()
+    # Distinct benchmarks are at most the map's rows plus the fallback, so
+    # counting map rows (no shuffle) bounds the per-date map's size.
+    n_bound = benchmark_map.limit(MAX_INLINE_BENCHMARKS).count() + 1
     with_bm = with_benchmark(rets, benchmark_map, fallback)
-    if n_bench > MAX_INLINE_BENCHMARKS:
+    if n_bound > MAX_INLINE_BENCHMARKS:
         return _relative_strength_join(with_bm, bars, bench_list, p)
     flags = F.broadcast(bench_list.select(F.col("ticker").alias("__bench"),
                                           F.lit(True).alias("__is_bench")))

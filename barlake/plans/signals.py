@@ -17,8 +17,13 @@ from barlake.plans.prices import CLEAN_DAILY_PRICES_SQL
 # Every per-bar signal of the clean bars, written for DuckDB: trailing
 # returns, averages, crosses, RSI, z-score, volatility and its percentile,
 # the volume baseline, momentum ranks and relative returns.
-SIGNALS_SQL_BASE = f"""
-WITH clean AS ({CLEAN_DAILY_PRICES_SQL}),
+def signals_sql_base(clean_sql: str = CLEAN_DAILY_PRICES_SQL) -> str:
+    """The ``sig`` CTE chain over the clean bars given by ``clean_sql``."""
+    return _SIGNALS_SQL_TEMPLATE.replace("{clean}", clean_sql)
+
+
+_SIGNALS_SQL_TEMPLATE = """
+WITH clean AS ({clean}),
 s1 AS (
   SELECT date, ticker, adj_close AS p, volume,
     lag(adj_close, 1) OVER w AS p1, lag(adj_close, 5) OVER w AS p5,
@@ -90,6 +95,8 @@ sig AS (
   LEFT JOIN s5 b ON b.date = s.date AND b.ticker = coalesce(m.benchmark, 'BRDX'))
 """
 
+SIGNALS_SQL_BASE = signals_sql_base()
+
 # Trailing simple returns over 1, 5, 21, 63 and 252 bars.
 MULTI_HORIZON_RETURNS_SQL = SIGNALS_SQL_BASE + """
 SELECT date, ticker, return_1d, return_5d, return_21d, return_63d, return_252d FROM sig"""
