@@ -356,3 +356,46 @@ SELECT newest_loaded_at, age_hours,
 FROM (SELECT max(_loaded_at) AS newest_loaded_at,
         date_diff('microsecond', max(_loaded_at), TIMESTAMP '2027-01-01 00:00:00') / 3.6e9 AS age_hours
       FROM raw_prices)"""
+
+
+def price_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker: span, bar count, longest gap and weekday coverage of the clean bars."""
+    return A.price_coverage(clean_bars(spark, tables_dir))
+
+
+def benchmark_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per benchmark: mapped bars on dates the benchmark itself has no bar."""
+    from barlake.operators.marts import benchmark_tickers
+    from barlake.operators.universe import with_benchmark
+
+    bars = clean_bars(spark, tables_dir)
+    bmap = table(spark, tables_dir, "benchmark_map")
+    return A.benchmark_gaps(bars, with_benchmark(bars.select("date", "ticker"), bmap),
+                            benchmark_tickers(bmap))
+
+
+_WEEKDAYS_BEFORE = """(floor(date_diff('day', DATE '1970-01-05', {d}) / 7)::BIGINT * 5
+  + least(((date_diff('day', DATE '1970-01-05', {d}) % 7) + 7) % 7, 5))"""
+
+# Span, bar count, longest gap and weekday coverage per ticker.
+PRICE_COVERAGE_SQL = f"""
+WITH g AS (
+  SELECT ticker, date, date_diff('day', lag(date) OVER (PARTITION BY ticker ORDER BY date), date) AS gap
+  FROM ({CLEAN_DAILY_PRICES_SQL})),
+p AS (SELECT ticker, min(date) AS first_date, max(date) AS last_date, count(*)::BIGINT AS bars,
+             max(gap)::INTEGER AS max_gap_days FROM g GROUP BY ticker)
+SELECT ticker, first_date, last_date, bars, max_gap_days,
+  bars::DOUBLE / nullif({_WEEKDAYS_BEFORE.format(d="(last_date + INTERVAL 1 DAY)::DATE")}
+                        - {_WEEKDAYS_BEFORE.format(d="first_date")}, 0) AS weekday_share
+FROM p"""
+
+# Mapped bars on dates their benchmark has no bar.
+BENCHMARK_GAPS_SQL = f"""
+WITH b AS (SELECT date, ticker FROM ({CLEAN_DAILY_PRICES_SQL})),
+m AS (SELECT b.date, b.ticker, coalesce(bm.benchmark, 'BRDX') AS benchmark
+      FROM b LEFT JOIN benchmark_map bm ON bm.ticker = b.ticker)
+SELECT benchmark, count(*)::BIGINT AS bars_affected, count(DISTINCT date)::BIGINT AS dates_missing,
+       count(DISTINCT ticker)::BIGINT AS tickers_affected, min(date) AS first_missing,
+       max(date) AS last_missing
+FROM m WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.date = m.date AND b.ticker = m.benchmark)
+GROUP BY benchmark"""
