@@ -111,6 +111,15 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+def incremental_cutoff(spark: SparkSession, target_path: str, lookback_days: int = 7,
+                       date_col: str = "date"):
+    """The date from which an incremental run replaces rows, or None for a first run."""
+    if not table_exists(spark, target_path):
+        return None
+    latest = spark.read.parquet(target_path).agg(F.max(date_col)).first()[0]
+    return (latest or dt.date(1900, 1, 1)) - dt.timedelta(days=lookback_days)
+
+
 def merge_incremental(spark: SparkSession, target_path: str, source: DataFrame,
                       keys: Sequence[str], lookback_days: int = 7, date_col: str = "date",
                       full_refresh: bool = False) -> dict:

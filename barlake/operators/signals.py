@@ -49,6 +49,38 @@ class SignalParams:
 DEFAULT = SignalParams()
 
 
+def required_history(p: SignalParams = DEFAULT) -> int:
+    """Rows of a ticker's history that fix every signal on its latest row.
+
+    The deepest chain is the volatility percentile: ``vol_percentile_lookback``
+    volatilities, each over ``vol_window`` log returns, each needing the
+    previous price (272 rows at the defaults).  Returns need the longest
+    horizon plus one row, crosses the slow average of the previous row.
+    """
+    return max(p.vol_window + p.vol_percentile_lookback, max(p.horizons) + 1, p.slow + 1,
+               p.rsi_period + 1, p.zscore_lookback, p.volume_window + 1, p.fast + 1)
+
+
+def bounded_history(bars: DataFrame, start, p: SignalParams = DEFAULT, end=None) -> DataFrame:
+    """The bars that determine every signal exactly on dates from ``start`` (to ``end``).
+
+    Keeps every bar dated ``start`` or later (so each of those dates still
+    has all its tickers for the ranks) plus, per ticker, the
+    ``required_history - 1`` bars just before ``start``.  The per-ticker
+    top-n is a row-number window, which Spark limits before the shuffle.
+    A daily or seven-day run then windows a few hundred rows per ticker
+    instead of its whole history; the values equal the full-history ones.
+    """
+    if end is not None:
+        bars = bars.filter(F.col(p.time) <= F.lit(end))
+    keep = required_history(p) - 1
+    w = Window.partitionBy(p.key).orderBy(F.col(p.time).desc())
+    before = (bars.filter(F.col(p.time) < F.lit(start))
+              .withColumn("__back", F.row_number().over(w))
+              .filter(F.col("__back") <= keep).drop("__back"))
+    return bars.filter(F.col(p.time) >= F.lit(start)).unionByName(before)
+
+
 def by_key(bars: DataFrame, p: SignalParams = DEFAULT, partitions: int | None = None) -> DataFrame:
     """Hash-partition bars by ticker ahead of the per-ticker windows.
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from barlake.operators import digest as D
 from barlake.operators.history import replace_keys
-from barlake.operators.marts import SIGNAL_NAMES, wide_signals
+from barlake.operators.marts import SIGNAL_NAMES, signal_frame, wide_signals
+from barlake.operators.signals import bounded_history
 from barlake.operators.marts import market_breadth as breadth_of
 from barlake.plans.inputs import clean_bars, full_signal_frame, table
 from barlake.plans.marts import signal_fact
@@ -49,9 +50,12 @@ def _flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _staged_wide(spark: SparkSession, tables_dir: str, out: TableStore, as_of=None) -> DataFrame:
     """The wide signals (of one date when ``as_of`` is given) written once and read back,
     so the top list and the breadth figures do not both recompute the windows."""
-    wide = _wide(spark, tables_dir)
-    if as_of is not None:
-        wide = wide.filter(F.col("date") == F.lit(as_of))
+    if as_of is None:
+        wide = _wide(spark, tables_dir)
+    else:
+        bars = bounded_history(clean_bars(spark, tables_dir), as_of, end=as_of)
+        frame = signal_frame(bars, table(spark, tables_dir, "benchmark_map"))
+        wide = wide_signals(frame).filter(F.col("date") == F.lit(as_of))
     path = out.path("_staged_wide_signals")
     wide.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

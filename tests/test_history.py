@@ -74,3 +74,20 @@ def test_replace_keys(spark):
     got = {r["date"]: r["markdown"] for r in spark.read.parquet(path).collect()}
     assert got == {dt.date(2024, 1, 2): "c", dt.date(2024, 2, 2): "b"}
     assert spark.read.parquet(path).select(F.col("month")).distinct().count() == 2
+
+
+def test_bounded_history_gives_full_history_values(spark):
+    import os
+
+    from barlake.operators import marts as M
+    from barlake.operators.signals import bounded_history
+    from barlake.plans.inputs import clean_bars, table
+    from tests.conftest import data_root
+
+    d = os.path.join(data_root(), "sf0.01")
+    bars, bmap = clean_bars(spark, d), table(spark, d, "benchmark_map")
+    start = dt.date(2025, 6, 2)
+    full = M.wide_signals(M.signal_frame(bars, bmap)).filter(F.col("date") >= start)
+    part = M.wide_signals(M.signal_frame(bounded_history(bars, start), bmap)).filter(F.col("date") >= start)
+    assert full.count() == part.count() > 0
+    assert full.exceptAll(part).count() == 0
