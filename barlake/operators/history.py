@@ -18,7 +18,7 @@ from barlake.functions.columns import sorted_groups
 from barlake.operators.staging import latest_version
 from barlake.operators.universe import DEFAULT_BENCHMARK, with_benchmark
 from barlake.session import new_run_folder
-from barlake.sources.tables import read_table, table_exists, write_table
+from barlake.sources.tables import table_exists, write_table
 
 TRACKED = ("name", "sector", "industry", "asset_type", "groups")
 SNAPSHOT_COLUMNS = ("ticker", "name", "sector", "industry", "asset_type", "groups",
@@ -157,9 +157,6 @@ def read_fact(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFra
     return spark.read.parquet(path).select(*columns)
 
 
-def read_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
-    return read_table(spark, path, schema)
-
 
 def replace_keys(spark: SparkSession, target_path: str, batch: DataFrame,
                  keys: Sequence[str], date_col: str = "date") -> None:

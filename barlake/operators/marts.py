@@ -26,9 +26,6 @@ SIGNAL_NAMES = (
     "relative_return_21d", "relative_return_63d",
 )
 
-BOOLEAN_SIGNALS = ("above_slow_ma", "golden_cross", "death_cross", "volume_spike")
-
-
 def signal_names(p: S.SignalParams = S.DEFAULT) -> tuple[str, ...]:
     """Signal names for a parameter set; the defaults give ``SIGNAL_NAMES``."""
     return (tuple(f"return_{h}d" for h in p.horizons)

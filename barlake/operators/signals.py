@@ -15,7 +15,7 @@ are for.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,7 +39,6 @@ class SignalParams:
     key: str = "ticker"
     time: str = "date"
     price: str = "adj_close"
-    extra: dict = field(default_factory=dict)
 
     @property
     def return_horizons(self) -> tuple[int, ...]:
@@ -102,9 +101,9 @@ def _last(p: SignalParams, n: int):
     return _w(p).rowsBetween(-(n - 1), Window.currentRow)
 
 
-def _full_mean(c: str, p: SignalParams, n: int, w=None) -> Column:
+def _full_mean(c: str, p: SignalParams, n: int) -> Column:
     """Mean over the last ``n`` rows, NULL unless all ``n`` values are present."""
-    frame = w if w is not None else _last(p, n)
+    frame = _last(p, n)
     return F.when(F.count(c).over(frame) == n, F.avg(c).over(frame))
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.operators.staging import clean_prices, latest_version, point_in_time_prices
@@ -97,6 +96,3 @@ def typed_price_scan_with_quarantine(spark: SparkSession, tables_dir: str) -> Da
     return typed_price_scan(spark, tables_dir,
                             TableStore.for_run(spark, tables_dir, "quarantine"))
 
-
-def price_columns(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(f.name) for f in schemas.RAW_PRICES.fields])
