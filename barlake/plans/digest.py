@@ -178,3 +178,48 @@ def flag_forward_returns(spark: SparkSession, tables_dir: str, horizon: int = 5)
     flags = _flags(spark, tables_dir)
     fwd = D.forward_returns(clean_bars(spark, tables_dir), horizon)
     return D.flag_performance(flags, fwd, horizon)
+
+
+def _signal_fact_cte() -> str:
+    from barlake.plans.marts import SIGNAL_FACT_BUILD_SQL
+
+    return SIGNAL_FACT_BUILD_SQL
+
+
+_PIVOT_COLUMNS = ",\n  ".join(
+    f"max(CASE WHEN isnan(value) THEN NULL ELSE value END) FILTER (WHERE signal_name = '{n}') AS {n}"
+    for n in SIGNAL_NAMES)
+
+# The long signal fact pivoted back to one row per bar.
+SIGNAL_PIVOT_SQL = f"""
+SELECT date, ticker,
+  {_PIVOT_COLUMNS}
+FROM ({_signal_fact_cte()}) GROUP BY date, ticker"""
+
+# Signal rows of the latest date in the fact.
+SIGNAL_DATE_SELECT_SQL = f"""
+WITH f AS ({_signal_fact_cte()})
+SELECT * FROM f WHERE date = (SELECT max(date) FROM f)"""
+
+_RULES = """list_filter([
+    CASE WHEN golden_cross = 1.0 THEN 'golden_cross' END,
+    CASE WHEN death_cross = 1.0 THEN 'death_cross' END,
+    CASE WHEN abs(zscore) >= 1.5 THEN 'zscore' END,
+    CASE WHEN volume_spike = 1.0 THEN 'volume_spike' END,
+    CASE WHEN momentum_rank_21d >= 0.9 THEN 'momentum_top'
+         WHEN momentum_rank_21d <= 1.0::DOUBLE - 0.9::DOUBLE THEN 'momentum_bottom' END,
+    CASE WHEN vol_percentile >= 0.9 THEN 'vol_percentile' END,
+    CASE WHEN abs(relative_return_21d) >= 0.05 THEN 'relative_return' END], lambda x: x IS NOT NULL)"""
+
+_FLAGS_SQL = f"""
+SELECT date, ticker, reasons, len(reasons)::INTEGER AS reason_count FROM (
+  SELECT date, ticker, {_RULES} AS reasons FROM ({SIGNAL_PIVOT_SQL})) WHERE len(reasons) > 0"""
+
+# Bars where at least one screening rule fires.
+DIGEST_FLAGS_SQL = _FLAGS_SQL
+
+# Top fifteen flagged tickers per date.
+DIGEST_TOP_FLAGGED_SQL = f"""
+SELECT date, position::INTEGER AS position, ticker, reason_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY date ORDER BY reason_count DESC, ticker ASC) AS position
+  FROM ({_FLAGS_SQL})) WHERE position <= 15"""

@@ -217,3 +217,33 @@ SELECT date, group_name, position::INTEGER AS position, ticker, return_21d FROM
          row_number() OVER (PARTITION BY s.date, m.group_name
                             ORDER BY s.return_21d DESC, s.ticker ASC) AS position
   FROM sig s JOIN m ON m.ticker = s.ticker WHERE s.return_21d IS NOT NULL) WHERE position <= 5"""
+
+
+_SNAPSHOT_SQL = """
+WITH v AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ticker, _loaded_at
+      ORDER BY _source DESC, name DESC NULLS LAST, sector DESC NULLS LAST,
+               industry DESC NULLS LAST, asset_type DESC NULLS LAST) AS rn
+    FROM raw_tickers) WHERE rn = 1),
+c AS (
+  SELECT *, list_sort(coalesce(groups, []::VARCHAR[])) AS sg,
+    lag(name) OVER w AS pn, lag(sector) OVER w AS ps, lag(industry) OVER w AS pi,
+    lag(asset_type) OVER w AS pa, lag(list_sort(coalesce(groups, []::VARCHAR[]))) OVER w AS pg,
+    row_number() OVER w AS r
+  FROM v WINDOW w AS (PARTITION BY ticker ORDER BY _loaded_at)),
+o AS (
+  SELECT * FROM c WHERE r = 1 OR name IS DISTINCT FROM pn OR sector IS DISTINCT FROM ps
+    OR industry IS DISTINCT FROM pi OR asset_type IS DISTINCT FROM pa OR sg IS DISTINCT FROM pg)
+SELECT ticker, name, sector, industry, asset_type, groups, _loaded_at AS valid_from,
+       lead(_loaded_at) OVER (PARTITION BY ticker ORDER BY _loaded_at) AS valid_to
+FROM o"""
+
+# SCD2 intervals replayed from the metadata log.
+TICKER_HISTORY_SNAPSHOT_SQL = _SNAPSHOT_SQL
+
+# Live intervals with their mapped benchmark.
+TICKER_DIMENSION_SQL = f"""
+SELECT s.ticker, s.name, s.sector, s.industry, s.asset_type, s.groups,
+       coalesce(m.benchmark, 'BRDX') AS benchmark
+FROM ({_SNAPSHOT_SQL}) s LEFT JOIN benchmark_map m ON m.ticker = s.ticker
+WHERE s.valid_to IS NULL"""
