@@ -14,6 +14,7 @@ from barlake.operators.signals import bounded_history
 from barlake.operators.marts import market_breadth as breadth_of
 from barlake.plans.inputs import clean_bars, full_signal_frame, table
 from barlake.plans.marts import signal_fact
+from barlake.plans.prices import CLEAN_DAILY_PRICES_SQL
 from barlake.sources.store import TableStore
 
 DIGEST_DATE = dt.date(2026, 12, 24)
@@ -223,3 +224,13 @@ DIGEST_TOP_FLAGGED_SQL = f"""
 SELECT date, position::INTEGER AS position, ticker, reason_count FROM (
   SELECT *, row_number() OVER (PARTITION BY date ORDER BY reason_count DESC, ticker ASC) AS position
   FROM ({_FLAGS_SQL})) WHERE position <= 15"""
+
+# How each rule's flagged bars did over the next five bars.
+FLAG_FORWARD_RETURNS_SQL = f"""
+WITH f AS ({_FLAGS_SQL}),
+c AS (SELECT date, ticker, lead(adj_close, 5) OVER (PARTITION BY ticker ORDER BY date) / nullif(adj_close, 0) - 1
+             AS fwd FROM ({{clean}})),
+r AS (SELECT f.date, f.ticker, unnest(f.reasons) AS reason_code FROM f)
+SELECT reason_code, count(*)::BIGINT AS flags, count(fwd)::BIGINT AS with_forward,
+  avg(fwd) AS avg_forward_5d, avg((fwd > 0)::DOUBLE) AS hit_rate
+FROM r LEFT JOIN c USING (date, ticker) GROUP BY reason_code""".replace("{clean}", CLEAN_DAILY_PRICES_SQL)

@@ -247,3 +247,11 @@ SELECT s.ticker, s.name, s.sector, s.industry, s.asset_type, s.groups,
        coalesce(m.benchmark, 'BRDX') AS benchmark
 FROM ({_SNAPSHOT_SQL}) s LEFT JOIN benchmark_map m ON m.ticker = s.ticker
 WHERE s.valid_to IS NULL"""
+
+# Breadth per date and sector of the dimension's tickers.
+SECTOR_BREADTH_SQL = SIGNALS_SQL_BASE + f"""
+SELECT s.date, d.sector, count(*) AS tickers_observed,
+  avg(s.above_slow_ma::DOUBLE) AS pct_above_slow_ma,
+  avg((s.return_21d > 0)::DOUBLE) AS pct_positive_21d
+FROM sig s JOIN ({TICKER_DIMENSION_SQL}) d ON d.ticker = s.ticker
+GROUP BY s.date, d.sector"""

@@ -399,3 +399,63 @@ SELECT benchmark, count(*)::BIGINT AS bars_affected, count(DISTINCT date)::BIGIN
        max(date) AS last_missing
 FROM m WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.date = m.date AND b.ticker = m.benchmark)
 GROUP BY benchmark"""
+
+
+def _dimension_sql() -> str:
+    from barlake.plans.marts import TICKER_DIMENSION_SQL
+
+    return TICKER_DIMENSION_SQL
+
+
+# Dimension rows with an asset type outside the accepted set.
+ASSET_TYPE_VALUES_CHECK_SQL = f"""
+SELECT ticker, asset_type FROM ({_dimension_sql()})
+WHERE asset_type IS NOT NULL AND asset_type NOT IN ('stock', 'etf', 'index', 'mutualfund', 'unknown')"""
+
+
+def _orphan_sql(relation: str, child: str, column: str) -> str:
+    return f"""
+SELECT '{relation}' AS relation, {column} AS value, count(*)::BIGINT AS row_count FROM ({child}) c
+WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT ticker FROM dim) GROUP BY {column}"""
+
+
+def _orphan_reference_sql() -> str:
+    from barlake.plans.marts import SIGNAL_FACT_BUILD_SQL
+
+    clean = CLEAN_DAILY_PRICES_SQL
+    return f"""
+WITH dim AS ({_dimension_sql()})
+{_orphan_sql('price_fact', clean, 'ticker')}
+UNION ALL {_orphan_sql('return_fact', clean, 'ticker')}
+UNION ALL {_orphan_sql('signal_fact', SIGNAL_FACT_BUILD_SQL, 'ticker')}
+UNION ALL {_orphan_sql('dimension_benchmark', 'SELECT * FROM dim', 'benchmark')}"""
+
+
+# Fact tickers and dimension benchmarks without a dimension row.
+ORPHAN_REFERENCE_CHECK_SQL = _orphan_reference_sql()
+
+
+def _signal_range_sql() -> str:
+    from barlake.plans.signals import SIGNALS_SQL_BASE
+
+    checks = [(c, lo, hi) for c, lo, hi in SIGNAL_RANGES]
+    sig_parts = []
+    for c, lo, hi in checks:
+        cond = " OR ".join(x for x in (f"{c} < {lo}" if lo is not None else "",
+                                       f"{c} > {hi}" if hi is not None else "") if x)
+        sig_parts.append(f"SELECT 'signals' AS relation, date, ticker, '{c}' AS column_name, "
+                         f"{c}::DOUBLE AS value FROM sig WHERE {cond}")
+    br_parts = [f"SELECT 'breadth', date, NULL, '{c}', {c} FROM b WHERE {c} < 0 OR {c} > 1"
+                for c, _, _ in BREADTH_RANGES]
+    return SIGNALS_SQL_BASE + f""",
+b AS (SELECT date, avg(above_slow_ma::DOUBLE) AS pct_above_slow_ma,
+        avg((return_21d > 0)::DOUBLE) AS pct_positive_21d, avg(volume_spike::DOUBLE) AS pct_volume_spike
+      FROM sig GROUP BY date)
+SELECT 'prices' AS relation, date, ticker, 'volume' AS column_name, volume::DOUBLE AS value
+FROM clean WHERE volume < 0
+UNION ALL {" UNION ALL ".join(sig_parts)}
+UNION ALL {" UNION ALL ".join(br_parts)}"""
+
+
+# Volume, signal and breadth values outside their ranges.
+SIGNAL_RANGE_CHECK_SQL = _signal_range_sql()
