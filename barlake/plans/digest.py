@@ -234,3 +234,27 @@ r AS (SELECT f.date, f.ticker, unnest(f.reasons) AS reason_code FROM f)
 SELECT reason_code, count(*)::BIGINT AS flags, count(fwd)::BIGINT AS with_forward,
   avg(fwd) AS avg_forward_5d, avg((fwd > 0)::DOUBLE) AS hit_rate
 FROM r LEFT JOIN c USING (date, ticker) GROUP BY reason_code""".replace("{clean}", CLEAN_DAILY_PRICES_SQL)
+
+_PARSED_SQL = """
+SELECT item_id, ticker, fetched_on, feed_pos,
+  CASE WHEN nested THEN payload->>'$.content.title' ELSE payload->>'$.title' END AS title,
+  CASE WHEN nested THEN CASE WHEN json_type(payload, '$.content.provider') = 'OBJECT'
+                             THEN payload->>'$.content.provider.displayName' END
+       ELSE payload->>'$.publisher' END AS publisher,
+  CASE WHEN nested THEN payload->>'$.content.pubDate'
+       WHEN json_type(payload, '$.providerPublishTime') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN strftime(make_timestamp(
+              floor((payload->>'$.providerPublishTime')::DOUBLE)::BIGINT * 1000000),
+            '%Y-%m-%d %H:%M UTC') END AS published
+FROM (SELECT *, coalesce(json_type(payload, '$.content') = 'OBJECT', false) AS nested
+      FROM news_feed WHERE json_valid(payload) AND json_type(payload) = 'OBJECT')"""
+
+# Parsed headlines with a usable title.
+HEADLINE_PARSE_SQL = f"SELECT * FROM ({_PARSED_SQL}) WHERE title IS NOT NULL AND title <> ''"
+
+# Items, parsed items, distinct titles and publishers per ticker and fetch day.
+HEADLINE_VOLUME_SQL = f"""
+SELECT n.ticker, n.fetched_on, count(*)::BIGINT AS items, count(p.item_id)::BIGINT AS parsed_items,
+  count(DISTINCT p.title)::BIGINT AS distinct_titles, count(DISTINCT p.publisher)::BIGINT AS distinct_publishers
+FROM news_feed n LEFT JOIN ({HEADLINE_PARSE_SQL}) p ON p.item_id = n.item_id
+GROUP BY n.ticker, n.fetched_on"""

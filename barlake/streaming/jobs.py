@@ -141,3 +141,21 @@ def streaming_load_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     monitor_loads(store, tables_dir, "load_log.parquet")
     return spark.read.parquet(store.path("load_monitor")).select(
         "mode", "status", "runs", "rows_appended", "last_started_at")
+
+
+# The current-version table after streaming the whole log equals the batch view.
+STREAMING_LATEST_PRICES_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY date, ticker
+    ORDER BY _loaded_at DESC NULLS LAST, _source DESC NULLS LAST, close DESC NULLS LAST,
+             adj_close DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST,
+             low DESC NULLS LAST, volume DESC NULLS LAST, dividend DESC NULLS LAST,
+             split_ratio DESC NULLS LAST) AS rn
+  FROM raw_prices) WHERE rn = 1"""
+
+# Loader run counts per mode and status over the whole audit log.
+STREAMING_LOAD_MONITOR_SQL = """
+SELECT mode, status, count(*)::BIGINT AS runs, sum(rows_appended)::BIGINT AS rows_appended,
+       max(started_at) AS last_started_at
+FROM load_log GROUP BY mode, status"""
