@@ -56,3 +56,12 @@ def share_true(flag: Column) -> Column:
 
 def ordered_desc_nulls_last(columns: Sequence[str]) -> list[Column]:
     return [F.col(c).desc_nulls_last() for c in columns]
+
+
+def ntz(value) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal for a naive datetime (or its text).
+
+    Built from text, so no session or process time zone can shift it.
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barlake.functions.columns import sorted_groups
+from barlake.functions.columns import ntz, sorted_groups
 from barlake.operators.staging import latest_version
 from barlake.operators.universe import DEFAULT_BENCHMARK, with_benchmark
 from barlake.session import new_run_folder
@@ -59,7 +59,7 @@ def apply_snapshot(snapshot: DataFrame, current: DataFrame, at) -> DataFrame:
     ``at`` and a new one opens; tickers absent from ``current`` stay live.
     Closed rows pass through untouched.
     """
-    at_col = F.lit(at).cast("timestamp_ntz")
+    at_col = ntz(at)
     closed = snapshot.filter(F.col("valid_to").isNotNull())
     live = snapshot.filter(F.col("valid_to").isNull())
     cur = current.select("ticker", *TRACKED, _tracked_key().alias("__cur_key"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake import schemas
-from barlake.functions.columns import all_equal_null_safe, classify_asset, nan_to_null, sorted_groups
+from barlake.functions.columns import all_equal_null_safe, classify_asset, nan_to_null, ntz, sorted_groups
 from barlake.functions.joins import broadcast_if_small
 from barlake.operators.staging import latest_version
 
@@ -114,7 +114,7 @@ def stamped(rows: DataFrame, source: str, loaded_at: dt.datetime) -> DataFrame:
     return rows.select(
         *[F.col(f.name) for f in schemas.BARS.fields],
         F.lit(source).alias("_source"),
-        F.lit(loaded_at).cast("timestamp_ntz").alias("_loaded_at"))
+        ntz(loaded_at).alias("_loaded_at"))
 
 
 def sync_metadata(raw_tickers: DataFrame, groups_per_ticker: DataFrame, benchmark_map: DataFrame,
@@ -155,7 +155,7 @@ def sync_metadata(raw_tickers: DataFrame, groups_per_ticker: DataFrame, benchmar
         F.col("groups"),
         F.col("__b").alias("benchmark"),
         F.lit(source).alias("_source"),
-        F.lit(loaded_at).cast("timestamp_ntz").alias("_loaded_at"))
+        ntz(loaded_at).alias("_loaded_at"))
 
 
 def audit_row(spark: SparkSession, mode: str, started_at: dt.datetime, finished_at: dt.datetime,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake import schemas
-from barlake.functions.columns import nan_to_null
+from barlake.functions.columns import nan_to_null, ntz
 
 BAR_KEY = ("date", "ticker")
 
@@ -56,7 +56,7 @@ def clean_prices(raw: DataFrame) -> DataFrame:
 
 def as_known_at(raw: DataFrame, as_of) -> DataFrame:
     """The log restricted to versions loaded at or before ``as_of``."""
-    return raw.filter(F.col("_loaded_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    return raw.filter(F.col("_loaded_at") <= ntz(as_of))
 
 
 def point_in_time_prices(raw: DataFrame, as_of) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake import schemas
-from barlake.functions.columns import classify_asset
+from barlake.functions.columns import classify_asset, ntz
 from barlake.operators import ingest as I
 from barlake.operators import universe as U
 from barlake.plans.inputs import table
@@ -96,7 +96,7 @@ def run_load(store: TableStore, mode: str, today: dt.date = TODAY, since: dt.dat
                         int(counts["a"]), int(counts["u"]))
     store.append("load_log", I.as_load_log(audit))
     return {"appended": store.read_written("raw_prices", schemas.RAW_PRICES)
-            .filter(F.col("_loaded_at") == F.lit(stamp).cast("timestamp_ntz")),
+            .filter(F.col("_loaded_at") == ntz(stamp)),
             "audit": audit, "rows_appended": int(counts["a"]), "rows_unchanged": int(counts["u"])}
 
 

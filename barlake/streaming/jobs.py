@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake import schemas
+from barlake.functions.columns import ntz
 from barlake.operators import ingest as I
 from barlake.operators.history import MONTH, remove_own_folder, with_month
 from barlake.operators.staging import VERSION_ORDER, latest_version
@@ -60,7 +61,7 @@ def append_deliveries(store: TableStore, vendor_folder: str, file_glob: str = "*
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         stamp = _batch_stamp(spark, store, batch_id)
         log = store.read("raw_prices").filter(
-            ~((F.col("_source") == source) & (F.col("_loaded_at") == F.lit(stamp).cast("timestamp_ntz"))))
+            ~((F.col("_source") == source) & (F.col("_loaded_at") == ntz(stamp))))
         marked = I.mark_appends(I.normalize_vendor_bars(batch), log, source)
         rows = I.stamped(marked.filter(F.col("appended")), source, stamp)
         rows.write.mode("overwrite").parquet(store.path(f"raw_prices/batch-{batch_id:08d}"))
