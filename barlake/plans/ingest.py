@@ -64,12 +64,16 @@ def ticker_metadata_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_load(store: TableStore, mode: str, today: dt.date = TODAY, since: dt.date | None = None,
              source: str = SOURCE, stamp: dt.datetime = STAMP,
-             delivery: DataFrame | None = None, sync_tickers: bool = True) -> dict:
-    """One loader run over a store: plan, diff the delivery, append, audit.
-
-    ``delivery`` is vendor-shaped bars (by default the store's
-    ``vendor_bars``).  Returns the appended rows, the audit row and the
-    run's counts.
+             delivery: DataFrame | None = None, sync_tickers: bool = True,
+             fetcher=None, attempts: int = 3, backoff: float = 2.0) -> dict:
+    """One loader run over a store: plan, fetch or read the delivery, diff, append, audit.
+
+    With ``fetcher`` the planned tickers are fetched on the executors (with
+    retries); the fetched rows are written once before use, and tickers
+    whose fetch failed become the audit row's errors, making the run
+    ``partial``.  Otherwise ``delivery`` (by default the store's
+    ``vendor_bars``) is the vendor-shaped input.  Returns the appended
+    rows, the audit row and the run's counts.
     """
     spark = store.spark
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -78,7 +82,16 @@ def run_load(store: TableStore, mode: str, today: dt.date = TODAY, since: dt.dat
     plan = I.plan_loads(tickers, raw, today, since=since, daily=mode == "daily")
     plan_counts = plan.agg(F.count(F.lit(1)).alias("n"),
                            F.count(F.when(F.col("skip"), F.lit(1))).alias("skipped")).first()
-    delivered = delivery if delivery is not None else store.read("vendor_bars")
+    failures: dict[str, str] = {}
+    if fetcher is not None:
+        fetched_path = store.path(f"_fetched_{stamp:%Y%m%d%H%M%S}")
+        I.fetch_bars(plan, fetcher, attempts, backoff).write.mode("overwrite").parquet(fetched_path)
+        fetched = spark.read.parquet(fetched_path)
+        failures = {r["ticker"]: r["error"] for r in
+                    fetched.filter(F.col("error").isNotNull()).select("ticker", "error").collect()}
+        delivered = fetched.filter(F.col("error").isNull()).drop("error")
+    else:
+        delivered = delivery if delivery is not None else store.read("vendor_bars")
     batch = I.planned_batch(I.normalize_vendor_bars(delivered), plan)
     marked = I.mark_appends(batch, raw, source)
     staged = store.path(f"_staged_load_{stamp:%Y%m%d%H%M%S}")
@@ -93,7 +106,7 @@ def run_load(store: TableStore, mode: str, today: dt.date = TODAY, since: dt.dat
     finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     audit = I.audit_row(spark, mode, started, finished, int(plan_counts["n"]),
                         int(plan_counts["n"] - plan_counts["skipped"]), int(plan_counts["skipped"]),
-                        int(counts["a"]), int(counts["u"]))
+                        int(counts["a"]), int(counts["u"]), failures=failures)
     store.append("load_log", I.as_load_log(audit))
     return {"appended": store.read_written("raw_prices", schemas.RAW_PRICES)
             .filter(F.col("_loaded_at") == ntz(stamp)),

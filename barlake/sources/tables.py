@@ -85,3 +85,21 @@ def write_table(df: DataFrame, path: str, mode: str = "append",
         if mode == "overwrite":
             writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
+
+
+def read_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Load a headed CSV seed (benchmark map, sample bars or metadata) with declared types.
+
+    ``FAILFAST`` rejects a malformed or mistyped row instead of reading it
+    as NULLs.  Array columns are written as ``[a, b]`` text and parsed here.
+    """
+    arrays = [f for f in schema.fields if isinstance(f.dataType, T.ArrayType)]
+    text_schema = T.StructType([T.StructField(f.name, T.StringType()) if f in arrays else f
+                                for f in schema.fields])
+    df = spark.read.csv(path, header=True, schema=text_schema, mode="FAILFAST")
+    for f in arrays:
+        inner = F.regexp_replace(F.col(f.name), r"^\s*\[|\]\s*$", "")
+        parsed = F.when(F.col(f.name).isNull(), F.lit(None)).otherwise(
+            F.filter(F.transform(F.split(inner, ","), lambda x: F.trim(x)), lambda x: x != ""))
+        df = df.withColumn(f.name, F.sort_array(parsed).cast(f.dataType))
+    return df

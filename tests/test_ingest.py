@@ -169,3 +169,42 @@ def test_migration_copies_once(spark):
     nothing = migrate(TableStore(spark, new_run_folder(spark, "legacy-none"), None)).collect()[0]
     assert tuple(nothing) == (0, 0, 0, True)
     assert not math.isnan(first["missing_after"])
+
+
+def test_read_seed(spark, tmp_path):
+    # Made-up seed rows for the test.
+    p = tmp_path / "tickers.csv"
+    p.write_text("ticker,name,sector,industry,asset_type,groups,benchmark,_source,_loaded_at\n"
+                 "AAA,Alpha,Tech,,stock,\"[core, b]\",XLK,sample,2024-03-28 00:00:00\n"
+                 "BBB,Beta,,,etf,[],,sample,2024-03-28 00:00:00\n")
+    from barlake.sources.tables import read_seed
+
+    rows = {r["ticker"]: r for r in read_seed(spark, str(p), schemas.RAW_TICKERS).collect()}
+    assert rows["AAA"]["groups"] == ["b", "core"] and rows["BBB"]["groups"] == []
+    assert rows["AAA"]["_loaded_at"] == dt.datetime(2024, 3, 28)
+
+
+def test_fetching_load_with_a_failing_ticker_is_partial(spark):
+    import pandas as pd
+
+    from barlake.plans.ingest import run_load
+    from barlake.session import new_run_folder
+
+    base = new_run_folder(spark, "fetch-load")
+    spark.createDataFrame([("base", "test_group", None, ["FOO", "BAR"])], schemas.UNIVERSE_GROUPS) \
+        .write.parquet(f"{base}/universe_groups.parquet")
+
+    def fetcher(ticker, start, end):
+        if ticker == "BAR":
+            raise ConnectionError("service unavailable")
+        days = pd.bdate_range(start, min(end, dt.date(2024, 1, 5)))
+        return pd.DataFrame({"bar_ts": days, "open": 1.0, "high": 1.0, "low": 1.0, "close": 1.0,
+                             "adj_close": 1.0, "volume": 10.0})
+
+    store = TableStore(spark, new_run_folder(spark, "fetch-load-run"), base)
+    out = run_load(store, "backfill", today=dt.date(2024, 1, 5), since=dt.date(2024, 1, 2),
+                   fetcher=fetcher, backoff=0.0, sync_tickers=False)
+    audit = out["audit"].collect()[0]
+    assert audit["status"] == "partial" and audit["tickers_failed"] == 1
+    assert audit["error_message"].startswith("BAR: ")
+    assert out["rows_appended"] == 4
