@@ -122,7 +122,7 @@ def incremental_cutoff(spark: SparkSession, target_path: str, lookback_days: int
 
 def merge_incremental(spark: SparkSession, target_path: str, source: DataFrame,
                       keys: Sequence[str], lookback_days: int = 7, date_col: str = "date",
-                      full_refresh: bool = False) -> dict:
+                      full_refresh: bool = False, balanced: bool = False) -> dict:
     """Upsert the trailing window of ``source`` into a month-partitioned fact.
 
     The first run (or ``full_refresh``) writes everything.  Later runs take
@@ -132,11 +132,18 @@ def merge_incremental(spark: SparkSession, target_path: str, source: DataFrame,
     batch keep their old rows.  Only months on or after the cutoff's month
     are rewritten; the new content is staged in the shared checkpoint
     folder before it replaces those partitions.
+
+    ``balanced`` says ``source`` already carries ``month`` and was
+    rebalanced by it (for example before an unpivot multiplied its rows),
+    so a full write needs no further shuffle.
     """
-    cols = source.columns
     if full_refresh or not table_exists(spark, target_path):
-        write_table(with_month(source, date_col), target_path, "overwrite", partition_by=(MONTH,))
+        out = source if balanced else with_month(source, date_col)
+        write_table(out, target_path, "overwrite", partition_by=(MONTH,))
         return {"mode": "full", "cutoff": None}
+    if balanced:
+        source = source.drop(MONTH)
+    cols = source.columns
     target = spark.read.parquet(target_path)
     latest = target.agg(F.max(date_col)).first()[0]
     cutoff = (latest or dt.date(1900, 1, 1)) - dt.timedelta(days=lookback_days)

@@ -127,13 +127,15 @@ def wide_signals(frame: DataFrame, p: S.SignalParams = S.DEFAULT) -> DataFrame:
         *[F.col(n).cast("double").alias(n) for n in signal_names(p)])
 
 
-def signal_fact(wide: DataFrame, p: S.SignalParams = S.DEFAULT) -> DataFrame:
+def signal_fact(wide: DataFrame, p: S.SignalParams = S.DEFAULT,
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """Long form ``(date, ticker, signal_name, value)`` of the computable signals.
 
     NULL means "not computable" and gives no row; zeros are kept.  The
-    unpivot is a per-row expansion with no shuffle.
+    unpivot is a per-row expansion with no shuffle; ``keep`` carries extra
+    columns (such as a partition column) through it.
     """
-    long = wide.unpivot(["date", "ticker"], list(signal_names(p)), "signal_name", "value")
+    long = wide.unpivot(["date", "ticker", *keep], list(signal_names(p)), "signal_name", "value")
     return long.filter(F.col("value").isNotNull())
 
 

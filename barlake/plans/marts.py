@@ -73,8 +73,9 @@ def signal_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def signal_fact_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the long signal fact keyed on (date, ticker, signal_name), partitioned by month."""
     out = _run_store(spark, tables_dir, "signal-fact")
-    H.merge_incremental(spark, out.path("fct_daily_signals"), signal_fact(spark, tables_dir),
-                        ("date", "ticker", "signal_name"), full_refresh=True)
+    wide = H.with_month(wide_signal_table(spark, tables_dir))
+    H.merge_incremental(spark, out.path("fct_daily_signals"), M.signal_fact(wide, keep=(H.MONTH,)),
+                        ("date", "ticker", "signal_name"), full_refresh=True, balanced=True)
     return H.read_fact(spark, out.path("fct_daily_signals"),
                        ("date", "ticker", "signal_name", "value"))
 
