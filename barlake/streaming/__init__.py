@@ -1,0 +1 @@
+"""Restartable Structured Streaming jobs over the raw logs."""
