@@ -107,18 +107,107 @@ def _full_mean(c: str, p: SignalParams, n: int) -> Column:
     return F.when(F.count(c).over(frame) == n, F.avg(c).over(frame))
 
 
-def returns(bars: DataFrame, p: SignalParams = DEFAULT) -> DataFrame:
-    """``return_{h}d = price / price h rows earlier - 1``; NULL on a zero base."""
+# Column builders.  Each signal is defined once here; the single-signal
+# functions and ``per_ticker_signals`` select the same expressions, the
+# latter in three window levels so Spark needs only three Window operators.
+
+def _return_cols(p: SignalParams) -> list[Column]:
     px = F.col(p.price)
-    cols = [(F.try_divide(px, F.lag(px, h).over(_w(p))) - F.lit(1.0)).alias(f"return_{h}d")
+    return [(F.try_divide(px, F.lag(px, h).over(_w(p))) - F.lit(1.0)).alias(f"return_{h}d")
             for h in p.return_horizons]
-    return bars.select("*", *cols)
+
+
+def _ma_cols(p: SignalParams) -> list[Column]:
+    return [_full_mean(p.price, p, p.fast).alias("ma_fast"),
+            _full_mean(p.price, p, p.slow).alias("ma_slow")]
+
+
+def _zscore_col(p: SignalParams) -> Column:
+    frame = _last(p, p.zscore_lookback)
+    px = F.col(p.price)
+    sd = F.stddev_samp(px).over(frame)
+    full = F.count(px).over(frame) == p.zscore_lookback
+    return F.when(full & (sd != 0.0), (px - F.avg(px).over(frame)) / sd).alias("zscore")
+
+
+def _volume_base_col(p: SignalParams) -> Column:
+    n = p.volume_window
+    frame = _w(p).rowsBetween(-n, -1)
+    v = F.col("volume")
+    return F.when(F.count(v).over(frame) == n, F.avg(v).over(frame)).alias("avg_volume_prior")
+
+
+def _change_col(p: SignalParams) -> Column:
+    px = F.col(p.price)
+    return (px - F.lag(px).over(_w(p))).alias("__change")
+
+
+def _log_return_col(p: SignalParams) -> Column:
+    px = F.col(p.price)
+    prev = F.lag(px).over(_w(p))
+    return F.when((px > 0) & (prev > 0), F.log(px / prev)).alias("__log_return")
+
+
+def _rsi_col(p: SignalParams) -> Column:
+    c = F.col("__change")
+    frame = _last(p, p.rsi_period)
+    gain = F.avg(F.greatest(c, F.lit(0.0))).over(frame)
+    loss = F.avg(F.greatest(-c, F.lit(0.0))).over(frame)
+    full = F.count(c).over(frame) == p.rsi_period
+    return F.when(full, F.when(loss == 0.0, F.lit(100.0))
+                  .otherwise(F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + gain / loss))).alias("rsi")
+
+
+def _vol_col(p: SignalParams) -> Column:
+    frame = _last(p, p.vol_window)
+    lr = F.col("__log_return")
+    return F.when(F.count(lr).over(frame) == p.vol_window,
+                  F.stddev_samp(lr).over(frame) * F.sqrt(F.lit(float(p.annualisation_days)))
+                  ).alias("realized_vol")
+
+
+def _prev_ma_cols(p: SignalParams) -> list[Column]:
+    return [F.lag("ma_fast").over(_w(p)).alias("__prev_fast"),
+            F.lag("ma_slow").over(_w(p)).alias("__prev_slow")]
+
+
+def _vol_window_col(p: SignalParams) -> Column:
+    n = p.vol_percentile_lookback
+    frame = _last(p, n)
+    rv = F.col("realized_vol")
+    return F.when(F.count(rv).over(frame) == n, F.collect_list(rv).over(frame)).alias("__vol_window")
+
+
+def _trend_cols(p: SignalParams) -> list[Column]:
+    f, s = F.col("ma_fast"), F.col("ma_slow")
+    pf, ps = F.col("__prev_fast"), F.col("__prev_slow")
+    all_four = f.isNotNull() & s.isNotNull() & pf.isNotNull() & ps.isNotNull()
+    return [(F.col(p.price) > s).alias("above_slow_ma"),
+            F.when(all_four, (f > s) & (pf <= ps)).alias("golden_cross"),
+            F.when(all_four, (f < s) & (pf >= ps)).alias("death_cross")]
+
+
+def _vol_percentile_col(p: SignalParams) -> Column:
+    rv = F.col("realized_vol")
+    share = (F.size(F.filter("__vol_window", lambda x: x <= rv)).cast("double")
+             / F.lit(float(p.vol_percentile_lookback)))
+    return F.when(F.col("__vol_window").isNotNull(), share).alias("vol_percentile")
+
+
+def _volume_cols(p: SignalParams) -> list[Column]:
+    v, a = F.col("volume"), F.col("avg_volume_prior")
+    return [F.try_divide(v.cast("double"), a).alias("volume_ratio"),
+            (v >= F.lit(float(p.spike_multiplier)) * a).alias("volume_spike")]
+
+
+def returns(bars: DataFrame, p: SignalParams = DEFAULT) -> DataFrame:
+    """``return_{h}d = price / price h rows earlier - 1``; NULL on a zero base."""
+    return bars.select("*", *_return_cols(p))
 
 
 def moving_averages(bars: DataFrame, p: SignalParams = DEFAULT) -> DataFrame:
     """``ma_fast``, ``ma_slow``: simple means including the current row."""
-    return bars.select("*", _full_mean(p.price, p, p.fast).alias("ma_fast"),
-                       _full_mean(p.price, p, p.slow).alias("ma_slow"))
+    return bars.select("*", *_ma_cols(p))
 
 
 def trend_and_crosses(mas: DataFrame, p: SignalParams = DEFAULT) -> DataFrame:
@@ -127,22 +216,8 @@ def trend_and_crosses(mas: DataFrame, p: SignalParams = DEFAULT) -> DataFrame:
     Crosses are NULL unless both averages exist on this row and on the
     previous one, and compare exactly with no epsilon.
     """
-    f, s = F.col("ma_fast"), F.col("ma_slow")
-    pf, ps = F.lag("ma_fast").over(_w(p)), F.lag("ma_slow").over(_w(p))
-    staged = mas.select("*", pf.alias("__prev_fast"), ps.alias("__prev_slow"))
-    pf, ps = F.col("__prev_fast"), F.col("__prev_slow")
-    all_four = f.isNotNull() & s.isNotNull() & pf.isNotNull() & ps.isNotNull()
-    return (staged.select(
-        "*",
-        (F.col(p.price) > s).alias("above_slow_ma"),
-        F.when(all_four, (f > s) & (pf <= ps)).alias("golden_cross"),
-        F.when(all_four, (f < s) & (pf >= ps)).alias("death_cross"),
-    ).drop("__prev_fast", "__prev_slow"))
-
-
-def _changes(bars: DataFrame, p: SignalParams) -> DataFrame:
-    px = F.col(p.price)
-    return bars.select("*", (px - F.lag(px).over(_w(p))).alias("__change"))
+    staged = mas.select("*", *_prev_ma_cols(p))
+    return staged.select("*", *_trend_cols(p)).drop("__prev_fast", "__prev_slow")
 
 
 def rsi(bars: DataFrame, p: SignalParams = DEFAULT) -> DataFrame:
@@ -152,25 +227,12 @@ def rsi(bars: DataFrame, p: SignalParams = DEFAULT) -> DataFrame:
     window holds ``rsi_period`` changes.  The guard counts changes rather
     than gains because ``greatest(NULL, 0)`` is 0.
     """
-    staged = _changes(bars, p)
-    c = F.col("__change")
-    frame = _last(p, p.rsi_period)
-    gain = F.avg(F.greatest(c, F.lit(0.0))).over(frame)
-    loss = F.avg(F.greatest(-c, F.lit(0.0))).over(frame)
-    full = F.count(c).over(frame) == p.rsi_period
-    value = F.when(full, F.when(loss == 0.0, F.lit(100.0))
-                   .otherwise(F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + gain / loss)))
-    return staged.select("*", value.alias("rsi")).drop("__change")
+    return bars.select("*", _change_col(p)).select("*", _rsi_col(p)).drop("__change")
 
 
 def zscore(bars: DataFrame, p: SignalParams = DEFAULT) -> DataFrame:
     """``(price - mean) / sample stddev`` over the last rows, current included."""
-    frame = _last(p, p.zscore_lookback)
-    px = F.col(p.price)
-    mean = F.avg(px).over(frame)
-    sd = F.stddev_samp(px).over(frame)
-    full = F.count(px).over(frame) == p.zscore_lookback
-    return bars.select("*", F.when(full & (sd != 0.0), (px - mean) / sd).alias("zscore"))
+    return bars.select("*", _zscore_col(p))
 
 
 def realized_volatility(bars: DataFrame, p: SignalParams = DEFAULT) -> DataFrame:
@@ -179,14 +241,7 @@ def realized_volatility(bars: DataFrame, p: SignalParams = DEFAULT) -> DataFrame
     A log return is NULL on a ticker's first row and when either price is
     zero or negative; the volatility needs all ``vol_window`` of them.
     """
-    px = F.col(p.price)
-    prev = F.lag(px).over(_w(p))
-    staged = bars.select("*", F.when((px > 0) & (prev > 0), F.log(px / prev)).alias("__log_return"))
-    frame = _last(p, p.vol_window)
-    lr = F.col("__log_return")
-    vol = F.when(F.count(lr).over(frame) == p.vol_window,
-                 F.stddev_samp(lr).over(frame) * F.sqrt(F.lit(float(p.annualisation_days))))
-    return staged.select("*", vol.alias("realized_vol")).drop("__log_return")
+    return bars.select("*", _log_return_col(p)).select("*", _vol_col(p)).drop("__log_return")
 
 
 def volatility_percentile(vols: DataFrame, p: SignalParams = DEFAULT) -> DataFrame:
@@ -195,15 +250,8 @@ def volatility_percentile(vols: DataFrame, p: SignalParams = DEFAULT) -> DataFra
     All ``lookback`` values must be present, so the result lies in
     ``[1/lookback, 1]``.  The window list is dropped right after use.
     """
-    n = p.vol_percentile_lookback
-    frame = _last(p, n)
-    rv = F.col("realized_vol")
-    window_vals = F.collect_list(rv).over(frame)
-    full = F.count(rv).over(frame) == n
-    staged = vols.select("*", F.when(full, window_vals).alias("__vol_window"))
-    share = F.size(F.filter("__vol_window", lambda x: x <= rv)).cast("double") / F.lit(float(n))
-    return (staged.select("*", F.when(F.col("__vol_window").isNotNull(), share).alias("vol_percentile"))
-            .drop("__vol_window"))
+    staged = vols.select("*", _vol_window_col(p))
+    return staged.select("*", _vol_percentile_col(p)).drop("__vol_window")
 
 
 def volume_stats(bars: DataFrame, p: SignalParams = DEFAULT) -> DataFrame:
@@ -214,17 +262,7 @@ def volume_stats(bars: DataFrame, p: SignalParams = DEFAULT) -> DataFrame:
     zero baseline, but the spike still compares the raw values, so a zero
     baseline with any volume is a spike.
     """
-    n = p.volume_window
-    frame = _w(p).rowsBetween(-n, -1)
-    v = F.col("volume")
-    base = F.when(F.count(v).over(frame) == n, F.avg(v).over(frame))
-    staged = bars.select("*", base.alias("avg_volume_prior"))
-    a = F.col("avg_volume_prior")
-    return staged.select(
-        "*",
-        F.try_divide(v.cast("double"), a).alias("volume_ratio"),
-        (v >= F.lit(float(p.spike_multiplier)) * a).alias("volume_spike"),
-    )
+    return bars.select("*", _volume_base_col(p)).select("*", *_volume_cols(p))
 
 
 def wilder_rsi(bars: DataFrame, p: SignalParams = DEFAULT) -> DataFrame:
@@ -269,16 +307,23 @@ def wilder_rsi(bars: DataFrame, p: SignalParams = DEFAULT) -> DataFrame:
 
 
 def per_ticker_signals(bars: DataFrame, p: SignalParams = DEFAULT) -> DataFrame:
-    """All per-ticker signal columns on each bar, sharing one shuffle by ticker."""
-    out = returns(by_key(bars, p), p)
-    out = moving_averages(out, p)
-    out = trend_and_crosses(out, p)
-    out = rsi(out, p)
-    out = zscore(out, p)
-    out = realized_volatility(out, p)
-    out = volatility_percentile(out, p)
-    out = volume_stats(out, p)
-    return out
+    """All per-ticker signal columns on each bar, sharing one shuffle by ticker.
+
+    Three window levels: lags, means, deviations and the volume baseline
+    over the prices; then RSI, volatility and the previous averages over
+    the first level's changes; then the volatility window.  Columns that
+    need no window are computed in the final projection.
+    """
+    cols = list(bars.columns)
+    level1 = by_key(bars, p).select(
+        "*", *_return_cols(p), *_ma_cols(p), _zscore_col(p), _volume_base_col(p),
+        _change_col(p), _log_return_col(p))
+    level2 = level1.select("*", _rsi_col(p), _vol_col(p), *_prev_ma_cols(p))
+    level3 = level2.select("*", _vol_window_col(p))
+    return level3.select(
+        *cols, *[f"return_{h}d" for h in p.return_horizons], "ma_fast", "ma_slow",
+        *_trend_cols(p), "rsi", "zscore", "realized_vol", _vol_percentile_col(p),
+        "avg_volume_prior", *_volume_cols(p))
 
 
 def momentum_ranks(rets: DataFrame, p: SignalParams = DEFAULT) -> DataFrame:
