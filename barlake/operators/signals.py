@@ -347,14 +347,20 @@ def momentum_ranks(rets: DataFrame, p: SignalParams = DEFAULT) -> DataFrame:
 
 
 def approx_momentum_ranks(rets: DataFrame, p: SignalParams = DEFAULT,
-                          buckets: int = 1000, accuracy: int = 100_000) -> DataFrame:
-    """Momentum ranks within about ``1/buckets`` of the exact ones, without sorting a date.
+                          buckets: int = 400, accuracy: int = 100_000) -> DataFrame:
+    """Momentum ranks within ``2/buckets`` of the exact ones, without sorting a date.
 
     Per date and horizon a quantile sketch (``percentile_approx``) is built
     with map-side partial aggregation, so a date's returns are never
     gathered in one task.  A bar's rank is the share of sketch quantiles
     strictly below its return, rescaled from ``count below / n`` to the
-    exact rank's ``count below / (n - 1)``.
+    exact rank's ``count below / (n - 1)``; the grid error ``1/buckets``
+    at most doubles under that rescaling, so 400 buckets stay within 0.01.
+
+    The sketches (one row per date) join back by date.  Adaptive execution
+    sees the sketch stage's real size once it is materialised and turns the
+    join into a broadcast only when that size is under its threshold, so
+    the sketches are neither computed twice nor broadcast unchecked.
     """
     qs = [i / buckets for i in range(1, buckets)]
     aggs = []
