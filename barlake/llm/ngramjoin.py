@@ -111,17 +111,16 @@ def shared_shingles(docs: DataFrame, shingle: int, similarity: int, buckets: int
             .groupBy("bucket").applyInArrow(gather, "doc_id bigint, n bigint, tokens binary, classes binary"))
 
 
-def index_keys(n: int, tokens: np.ndarray, classes: np.ndarray, similarity: int) -> np.ndarray:
-    """The keys under which a set of ``n`` shingles is indexed.
+def index_keys(n: int, tokens: np.ndarray, classes: np.ndarray, similarity: int, spare: int) -> np.ndarray:
+    """The keys under which a set of ``n`` shingles is indexed when a partner lacks at most ``spare`` of them.
 
-    A partner lacks at most ``spare`` of the shingles.  Own shingles come
+    Own shingles come
     first in order of frequency and can't be shared, so they use up spare ones.
     If no rare shingle of the prefix is shared, more than ``groups`` frequent
     ones are, when the prefix is ``groups`` longer; two of them then fall into
     the same of ``groups`` groups.  ``groups`` depends on the smaller set's
     size, of which the partner's size leaves at most two powers of two open.
     """
-    spare = n - -(-similarity * n // 100)
     own, rare = n - len(tokens), classes <= 8 * np.log2(RARE)
     singles = min(int(rare.sum()), max(0, spare + 1 - own))
     keys = [mix(tokens[:singles])]
@@ -143,34 +142,46 @@ def index_keys(n: int, tokens: np.ndarray, classes: np.ndarray, similarity: int)
 
 
 def _index(sets: DataFrame, similarity: int) -> DataFrame:
+    """``key, doc_id, n, own, small``: every set's keys; ``own`` counts the shingles that only this set has.  ``small`` marks those for partners that are no smaller.
+
+    A partner of at least the same size shares more of a set than one that may
+    be smaller, so a shorter prefix does.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                keys = [index_keys(n.as_py(), np.frombuffer(t.as_py(), "<u8"), np.frombuffer(c.as_py(), np.uint8), similarity)
-                        for n, t, c in zip(part.column("n"), part.column("tokens"), part.column("classes"))]
+                keys, small = [], []
+                for size, t, c in zip(part.column("n"), part.column("tokens"), part.column("classes")):
+                    n, tokens, classes = size.as_py(), np.frombuffer(t.as_py(), "<u8"), np.frombuffer(c.as_py(), np.uint8)
+                    lacks = [n - -(-similarity * n // 100), n - -(-2 * similarity * n // (100 + similarity))]
+                    keys.append(index_keys(n, tokens, classes, similarity, lacks[0]))
+                    small.append(np.isin(keys[-1], index_keys(n, tokens, classes, similarity, lacks[1])))
                 times = [len(k) for k in keys]
+                n = part.column("n").to_numpy()
+                own = n - np.array([len(t.as_py()) // 8 for t in part.column("tokens")])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(keys).view(np.int64))] + [
-                        pa.array(np.repeat(part.column(c).to_numpy(), times)) for c in ("doc_id", "n")], names=["key", "doc_id", "n"])
+                        pa.array(np.repeat(c, times)) for c in (part.column("doc_id").to_numpy(), n, own)] + [
+                        pa.array(np.concatenate(small))], names=["key", "doc_id", "n", "own", "small"])
 
-    return sets.select("doc_id", "n", "tokens", "classes").mapInArrow(run, "key bigint, doc_id bigint, n bigint")
+    return sets.select("doc_id", "n", "tokens", "classes").mapInArrow(run, "key bigint, doc_id bigint, n bigint, own bigint, small boolean")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``a, b, n_both, n_any``: sizes of the pairs' intersections and unions."""
     side = lambda c: sets.select(F.col("doc_id").alias(c), F.col("n").alias(f"n_{c}"), F.col("tokens").alias(f"t_{c}"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y, n, m in zip(*(batch.column(c) for c in ("t_a", "t_b", "n_a", "n_b"))):
-                both = len(np.intersect1d(np.frombuffer(x.as_py(), "<u8"), np.frombuffer(y.as_py(), "<u8"), assume_unique=True))
-                keep.append(100 * both >= similarity * (n.as_py() + m.as_py() - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            both = np.array([len(np.intersect1d(np.frombuffer(x.as_py(), "<u8"), np.frombuffer(y.as_py(), "<u8"), assume_unique=True))
+                             for x, y in zip(batch.column("t_a"), batch.column("t_b"))], np.int64)
+            either = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy() - both
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(both), pa.array(either)],
+                                             names=["a", "b", "n_both", "n_any"])
 
     joined = pairs.join(side("a"), "a").join(side("b"), "b")
-    return joined.select("a", "b", "n_a", "n_b", "t_a", "t_b").mapInArrow(run, "a bigint, b bigint")
+    return joined.select("a", "b", "n_a", "n_b", "t_a", "t_b").mapInArrow(run, "a bigint, b bigint, n_both bigint, n_any bigint")
 
 
 def similar_groups(docs: DataFrame, shingle: int = SHINGLE, similarity: int = SIMILARITY) -> DataFrame:
@@ -194,19 +205,28 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, similarity: int = SI
     member = saved(marked.join(first, ["n", "h", "c"]).select("doc_id", "first"))
     sets = saved(found.join(member.filter("doc_id = first").select("doc_id").distinct(), "doc_id"))
     index = saved(_index(sets, similarity))
-    leaders = index.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("holders")).filter("holders > 1")
-    near = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * similarity
-    stars = index.withColumnRenamed("doc_id", "a").join(leaders, "key").filter("a <> b").select("a", "b").distinct()
-    links = saved(_verified(stars, sets, similarity))
-    group = components(links)
-    named = index.join(leaders.select("key"), "key").join(group, F.col("doc_id") == F.col("node"), "left").select(
-        "key", "doc_id", "n", F.coalesce("component", "doc_id").alias("group"))
+    linked = 100 * F.col("n_both") >= similarity * F.col("n_any")
+    # A key's leader is the text with the smallest share of shingles of its own: the likely original.
+    leaders = index.groupBy("key").agg(F.min_by("doc_id", F.struct(F.col("own") / F.col("n"), "doc_id")).alias("b"), F.count("*").alias("holders"),
+                                       F.max("small").alias("useful")).filter("holders > 1 and useful")
+    held = saved(index.withColumnRenamed("doc_id", "a").join(leaders.select("key", "b"), "key"))
+    stars = saved(_compared(held.filter("a <> b").select("a", "b").distinct(), sets))
+    links = stars.filter(linked).select("a", "b")
+    group = components(links).withColumnRenamed("node", "a")
+    common = F.coalesce("n_both", "n")
+    named = saved(held.join(group, "a", "left").join(stars.drop("n_any"), ["a", "b"], "left").select(
+        "key", "a", "n", "small", F.coalesce("component", "a").alias("group"), common.alias("common"),
+        (F.col("n") - F.col("own") - common).alias("other")))
     split = named.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
     left = saved(named.join(split.select("key"), "key"))
-    side = lambda c: left.select("key", F.col("doc_id").alias(c), F.col("n").alias(f"n_{c}"), F.col("group").alias(f"g_{c}"))
-    rest = side("a").join(side("b"), "key").filter((F.col("a") > F.col("b")) & (F.col("g_a") != F.col("g_b")) & near)
-    rest = rest.select("a", "b").distinct().join(stars, ["a", "b"], "left_anti")
-    all_links = links.unionByName(_verified(rest, sets, similarity)).unionByName(
+    side = lambda c: left.select("key", "small", *[F.col(x).alias(f"{x}_{c}") for x in ("a", "n", "group", "common", "other")])
+    # What two texts share is in their leader too or not: neither part is larger than in either text.
+    most = F.least("common_a", "common_b") + F.least("other_a", "other_b")
+    rest = side("a").filter("small").drop("small").join(side("b").drop("small"), "key").filter(
+        (F.col("n_a") <= F.col("n_b")) & (100 * F.col("n_a") >= similarity * F.col("n_b")) & (F.col("group_a") != F.col("group_b"))
+        & (100 * most >= similarity * (F.col("n_a") + F.col("n_b") - most)))
+    rest = _compared(rest.select(F.col("a_a").alias("a"), F.col("a_b").alias("b")).distinct(), sets).filter(linked).select("a", "b")
+    all_links = links.unionByName(rest).unionByName(
         member.filter("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
     final = components(all_links).withColumnRenamed("node", "doc_id")
     return sizes.join(final, "doc_id", "left").select(
