@@ -209,20 +209,22 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, similarity: int = SI
     # A key's leader is the text with the smallest share of shingles of its own: the likely original.
     leaders = index.groupBy("key").agg(F.min_by("doc_id", F.struct(F.col("own") / F.col("n"), "doc_id")).alias("b"), F.count("*").alias("holders"),
                                        F.max("small").alias("useful")).filter("holders > 1 and useful")
-    held = saved(index.withColumnRenamed("doc_id", "a").join(leaders.select("key", "b"), "key"))
-    stars = saved(_compared(held.filter("a <> b").select("a", "b").distinct(), sets))
+    # Texts that share a key share its leader: from here on leaders stand for the many keys they lead.
+    held = saved(index.withColumnRenamed("doc_id", "a").join(leaders.select("key", "b"), "key").groupBy("a", "b").agg(
+        F.first("n").alias("n"), F.first("own").alias("own"), F.max("small").alias("small")))
+    stars = saved(_compared(held.filter("a <> b").select("a", "b"), sets))
     links = stars.filter(linked).select("a", "b")
     group = components(links).withColumnRenamed("node", "a")
     common = F.coalesce("n_both", "n")
     named = saved(held.join(group, "a", "left").join(stars.drop("n_any"), ["a", "b"], "left").select(
-        "key", "a", "n", "small", F.coalesce("component", "a").alias("group"), common.alias("common"),
+        "b", "a", "n", "small", F.coalesce("component", "a").alias("group"), common.alias("common"),
         (F.col("n") - F.col("own") - common).alias("other")))
-    split = named.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-    left = saved(named.join(split.select("key"), "key"))
-    side = lambda c: left.select("key", "small", *[F.col(x).alias(f"{x}_{c}") for x in ("a", "n", "group", "common", "other")])
+    split = named.groupBy("b").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
+    left = saved(named.join(split.select("b"), "b").withColumnRenamed("b", "leader"))
+    side = lambda c: left.select("leader", "small", *[F.col(x).alias(f"{x}_{c}") for x in ("a", "n", "group", "common", "other")])
     # What two texts share is in their leader too or not: neither part is larger than in either text.
     most = F.least("common_a", "common_b") + F.least("other_a", "other_b")
-    rest = side("a").filter("small").drop("small").join(side("b").drop("small"), "key").filter(
+    rest = side("a").filter("small").drop("small").join(side("b").drop("small"), "leader").filter(
         (F.col("n_a") <= F.col("n_b")) & (100 * F.col("n_a") >= similarity * F.col("n_b")) & (F.col("group_a") != F.col("group_b"))
         & (100 * most >= similarity * (F.col("n_a") + F.col("n_b") - most)))
     rest = _compared(rest.select(F.col("a_a").alias("a"), F.col("a_b").alias("b")).distinct(), sets).filter(linked).select("a", "b")
