@@ -47,7 +47,8 @@ def pack(bucket: np.ndarray, doc: np.ndarray, size: np.ndarray, token: np.ndarra
         out["sizes"].append(size[own].astype("<i4").tobytes())
         out["counts"].append(count[a:b].astype("<i4").tobytes())
         out["tokens"].append(_short(token[lo:hi]))
-        out["classes"].append(kind[lo:hi].astype(np.uint8).tobytes())
+        # First bytes together, then second bytes, and so on: high bytes are mostly zero and compress well.
+        out["classes"].append(np.ascontiguousarray(kind[lo:hi].astype(np.uint8).T).tobytes())
     return pa.RecordBatch.from_arrays([pa.array(out["bucket"], pa.int32())] + [
         pa.array(out[c], pa.binary()) for c in list(out)[1:]], names=list(out))
 
@@ -56,5 +57,7 @@ def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     """Document, its size, token and the bytes of its kind, one entry per token."""
     whole = lambda c: b"".join(v.as_py() for v in table.column(c))
     count = np.frombuffer(whole("counts"), "<i4")
+    kinds = [np.frombuffer(k.as_py(), np.uint8).reshape(-1, len(t.as_py()) // 6).T.ravel()
+             for k, t in zip(table.column("classes"), table.column("tokens")) if len(k.as_py())]
     return (np.repeat(np.frombuffer(whole("docs"), "<i8"), count), np.repeat(np.frombuffer(whole("sizes"), "<i4"), count),
-            _long(whole("tokens")), np.frombuffer(whole("classes"), np.uint8))
+            _long(whole("tokens")), np.concatenate([np.zeros(0, np.uint8), *kinds]))

@@ -22,7 +22,7 @@ from barlake.llm.common import read, saved
 from barlake.llm.packed import PACKED, bucket_of, pack, unpack
 from barlake.llm.tokens import hash_filter, mix, passes, prefix_hashes, range_hashes, text_slices
 
-LENGTH, LEAD = 50, 24
+LENGTH, LEAD = 50, 20
 #: Bytes of text whose marked suffixes one task sorts.
 BUCKET_BYTES = 40_000_000
 _COVERS = "doc_id bigint, starts binary, ends binary, hash bigint"
