@@ -139,7 +139,8 @@ def merge_incremental(spark: SparkSession, target_path: str, source: DataFrame,
     """
     if full_refresh or not table_exists(spark, target_path):
         out = source if balanced else with_month(source, date_col)
-        write_table(out, target_path, "overwrite", partition_by=(MONTH,))
+        # Static mode: months that no longer exist go with the rest of the old table.
+        out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(MONTH).parquet(target_path)
         return {"mode": "full", "cutoff": None}
     if balanced:
         source = source.drop(MONTH)

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.functions.columns import all_equal_null_safe, classify_asset, nan_to_null, ntz, sorted_groups
-from barlake.functions.joins import broadcast_if_small
 from barlake.operators.staging import latest_version
 
 DEFAULT_START = dt.date(2020, 1, 1)
@@ -72,8 +71,8 @@ def plan_loads(tickers: DataFrame, raw: DataFrame, today: dt.date, since: dt.dat
 
 def planned_batch(batch: DataFrame, plan: DataFrame) -> DataFrame:
     """Delivered bars of planned, non-skipped tickers dated inside their plan."""
-    p = broadcast_if_small(plan.filter(~F.col("skip")).select(
-        F.col("ticker").alias("__pt"), "start_date", "end_date"))
+    p = plan.filter(~F.col("skip")).select(
+        F.col("ticker").alias("__pt"), "start_date", "end_date")
     return (batch.join(p, F.col("ticker") == F.col("__pt"), "inner")
             .filter((F.col("date") >= F.col("start_date")) & (F.col("date") <= F.col("end_date")))
             .drop("__pt", "start_date", "end_date"))
@@ -87,7 +86,7 @@ def newest_versions(raw: DataFrame, source: str, bars: DataFrame | None = None)
     """
     log = raw.filter(F.col("_source") == source)
     if bars is not None:
-        keys = broadcast_if_small(bars.select("date", "ticker").distinct())
+        keys = bars.select("date", "ticker").distinct()
         log = log.join(keys, ["date", "ticker"], "left_semi")
     w = Window.partitionBy("date", "ticker").orderBy(F.col("_loaded_at").desc())
     newest = log.withColumn("__r", F.rank().over(w)).filter(F.col("__r") == 1)
@@ -133,8 +132,8 @@ def sync_metadata(raw_tickers: DataFrame, groups_per_ticker: DataFrame, benchmar
         F.col("sector").alias("__l_sector"), F.col("industry").alias("__l_industry"),
         F.col("asset_type").alias("__l_asset_type"),
         sorted_groups("groups").alias("__l_groups"), F.col("benchmark").alias("__l_benchmark"))
-    bm = broadcast_if_small(benchmark_map.select(F.col("ticker").alias("__bt"),
-                                                 F.col("benchmark").alias("__b")))
+    bm = benchmark_map.select(F.col("ticker").alias("__bt"),
+                                                 F.col("benchmark").alias("__b"))
     info = vendor_info.select(F.col("ticker").alias("__it"), "longName", "shortName",
                               F.col("sector").alias("__i_sector"),
                               F.col("industry").alias("__i_industry"), "quoteType")
@@ -161,8 +160,9 @@ def sync_metadata(raw_tickers: DataFrame, groups_per_ticker: DataFrame, benchmar
 def audit_row(spark: SparkSession, mode: str, started_at: dt.datetime, finished_at: dt.datetime,
               universe_size: int, processed: int, skipped: int, appended: int, unchanged: int,
               failures: dict[str, str] | None = None, load_id: str | None = None,
-              status: str | None = None) -> DataFrame:
-    """The audit row of one loader run.
+              status: str | None = None, message: str | None = None,
+              parameters: dict | None = None) -> DataFrame:
+    """The audit row of one loader run; ``parameters`` are kept in its metadata.
 
     Status is ``partial`` when any ticker failed (even all of them), else
     ``success``; an aborted run passes ``status="error"``.  Errors are
@@ -170,8 +170,8 @@ def audit_row(spark: SparkSession, mode: str, started_at: dt.datetime, finished_
     """
     failures = failures or {}
     status = status or ("partial" if failures else "success")
-    message = "; ".join(f"{t}: {m}" for t, m in sorted(failures.items())) or None
-    meta = json.dumps({"mode": mode, "tickers_processed": processed, "tickers_skipped": skipped})
+    message = "; ".join(f"{t}: {m}" for t, m in sorted(failures.items())) or message
+    meta = json.dumps({"mode": mode, "tickers_processed": processed, "tickers_skipped": skipped} | (parameters or {}), default=str)
     row = (load_id or str(uuid.uuid4()), mode, started_at, finished_at, status, universe_size,
            processed, skipped, appended, unchanged, len(failures), message, meta)
     schema = ("load_id string, mode string, started_at timestamp_ntz, finished_at timestamp_ntz, "
@@ -205,10 +205,10 @@ def legacy_price_copy(legacy: DataFrame, raw: DataFrame) -> DataFrame:
 
 def legacy_ticker_copy(legacy: DataFrame, raw_tickers: DataFrame,
                        source: str = "feed_alpha") -> DataFrame:
-    """Legacy metadata rows missing from the log on (ticker, stamp = updated_at)."""
+    """Legacy metadata rows missing from the log on (ticker, stamp = updated_at, or 1970 where that is NULL)."""
     renamed = legacy.select("ticker", "name", "sector", "industry", "asset_type", "groups",
                             "benchmark", F.lit(source).alias("_source"),
-                            F.col("updated_at").alias("_loaded_at"))
+                            F.coalesce("updated_at", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).alias("_loaded_at"))
     present = raw_tickers.select("ticker", "_loaded_at")
     return renamed.join(present, ["ticker", "_loaded_at"], "left_anti").select(
         *[f.name for f in schemas.RAW_TICKERS.fields])
@@ -257,45 +257,27 @@ def fetch_bars(plan: DataFrame, fetcher: Fetcher, attempts: int = 3, backoff: fl
 
     def run(batches):
         for pdf in batches:
-            frames = []
             for row in pdf.itertuples(index=False):
-                ticker, start, end = row.ticker, row.start_date, row.end_date
-                err = None
-                got = None
+                res, err = None, None
                 for attempt in range(1, attempts + 1):
                     try:
-                        got = fetcher(ticker, start, end)
-                        err = None
+                        res, err = fetcher(row.ticker, row.start_date, row.end_date), None
                         break
                     except Exception as exc:
                         err = f"{type(exc).__name__}: {exc}"
                         if attempt < attempts:
                             sleep(backoff * 2 ** (attempt - 1))
-                if err is not None:
-                    frames.append(pd.DataFrame({"ticker": [ticker], "error": [err]}))
-                    continue
-                got = pd.DataFrame(got) if got is not None else pd.DataFrame()
-                if len(got):
-                    got = got.copy()
-                    if isinstance(got.columns, pd.MultiIndex):
-                        got.columns = got.columns.get_level_values(0)
-                    got["ticker"] = ticker
-                    got["error"] = None
-                    frames.append(got)
-            if frames:
-                res = pd.concat(frames, ignore_index=True)
-            else:
-                res = pd.DataFrame(columns=cols + ["error"])
-            for c in cols + ["error"]:
-                if c not in res.columns:
-                    res[c] = None
-            res = res[cols + ["error"]]
-            for c in cols[2:]:
-                res[c] = pd.to_numeric(res[c], errors="coerce").astype("float64")
-            res["bar_ts"] = pd.to_datetime(res["bar_ts"])
-            yield res
+                res = pd.DataFrame({"error": [err]}) if err is not None else pd.DataFrame(res).copy()
+                if isinstance(res.columns, pd.MultiIndex):
+                    res.columns = res.columns.get_level_values(0)
+                res["ticker"] = row.ticker
+                res = res.reindex(columns=cols + ["error"])
+                for c in cols[2:]:
+                    res[c] = pd.to_numeric(res[c], errors="coerce").astype("float64")
+                res["bar_ts"] = pd.to_datetime(res["bar_ts"])
+                res["error"] = res["error"].astype(object).where(res["error"].notna(), None)
+                yield res
 
     todo = plan.filter(~F.col("skip")).select("ticker", "start_date", "end_date")
-    if partitions:
-        todo = todo.repartition(partitions)
+    todo = todo.repartition(partitions or int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions")), "ticker")
     return todo.mapInPandas(run, out_schema)

@@ -8,10 +8,9 @@ date, and only the benchmark returns need a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.joins import broadcast_if_small
 from barlake.operators import signals as S
 from barlake.operators.universe import DEFAULT_BENCHMARK, with_benchmark
 
@@ -43,60 +42,27 @@ def benchmark_tickers(benchmark_map: DataFrame, fallback: str = DEFAULT_BENCHMAR
     return mapped.unionByName(fb).distinct()
 
 
-# Benchmark lists up to this size are looked up inside the per-date stage
-# the ranks already shuffle to; longer lists fall back to an equi-join.
-MAX_INLINE_BENCHMARKS = 256
-
-
 def relative_strength(rets: DataFrame, bars: DataFrame, benchmark_map: DataFrame,
                       p: S.SignalParams = S.DEFAULT,
                       fallback: str = DEFAULT_BENCHMARK) -> DataFrame:
     """Add ``benchmark`` and ``relative_return_{h}d`` to a frame carrying returns.
 
     The benchmark's return is taken from its own bar on the same date
-    (each side lags its own rows); no earlier date fills a gap.
-
-    When the benchmark list is short (checked by a count), each date's
-    benchmark returns are gathered into a small map by a window over the
-    date, which shares the shuffle by date with the momentum ranks: no
-    join and no second pass over the bars.  A longer list uses an
-    equi-join on (date, benchmark) against the benchmark tickers' returns.
+    (each side lags its own rows); no earlier date fills a gap.  Returns are
+    computed for the benchmark tickers alone and joined on (date, benchmark):
+    that side has one row per benchmark and date, however wide the universe.
     """
-    bench_list = benchmark_tickers(benchmark_map, fallback)
-    # Distinct benchmarks are at most the map's rows plus the fallback, so
-    # counting map rows (no shuffle) bounds the per-date map's size.
-    n_bound = benchmark_map.limit(MAX_INLINE_BENCHMARKS).count() + 1
-    with_bm = with_benchmark(rets, benchmark_map, fallback)
-    if n_bound > MAX_INLINE_BENCHMARKS:
-        return _relative_strength_join(with_bm, bars, bench_list, p)
-    flags = F.broadcast(bench_list.select(F.col("ticker").alias("__bench"),
-                                          F.lit(True).alias("__is_bench")))
-    marked = with_bm.join(flags, F.col(p.key) == F.col("__bench"), "left")
-    entry = F.struct(*[F.col(f"return_{h}d").alias(f"r{h}") for h in p.relative_horizons])
-    day_map = F.map_from_entries(F.collect_list(
-        F.when(F.col("__is_bench"), F.struct(F.col(p.key), entry))).over(Window.partitionBy(p.time)))
-    staged = marked.select("*", F.try_element_at(day_map, F.col("benchmark")).alias("__b"))
-    cols = [(F.col(f"return_{h}d") - F.col("__b")[f"r{h}"]).alias(f"relative_return_{h}d")
-            for h in p.relative_horizons]
-    return staged.select("*", *cols).drop("__bench", "__is_bench", "__b")
-
-
-def _relative_strength_join(with_bm: DataFrame, bars: DataFrame, bench_list: DataFrame,
-                            p: S.SignalParams) -> DataFrame:
-    bench_bars = bars.join(broadcast_if_small(bench_list), "ticker", "left_semi")
+    bench_bars = bars.join(benchmark_tickers(benchmark_map, fallback), "ticker", "left_semi")
     bench_rets = S.returns(bench_bars, S.SignalParams(
         horizons=p.relative_horizons, key=p.key, time=p.time, price=p.price))
     right = bench_rets.select(
         F.col(p.time).alias("__b_date"), F.col(p.key).alias("__b_ticker"),
         *[F.col(f"return_{h}d").alias(f"__b_return_{h}d") for h in p.relative_horizons])
-    joined = with_bm.join(
-        right,
-        (F.col(p.time) == F.col("__b_date")) & (F.col("benchmark") == F.col("__b_ticker")),
-        "left")
+    joined = with_benchmark(rets, benchmark_map, fallback).join(
+        right, (F.col(p.time) == F.col("__b_date")) & (F.col("benchmark") == F.col("__b_ticker")), "left")
     cols = [(F.col(f"return_{h}d") - F.col(f"__b_return_{h}d")).alias(f"relative_return_{h}d")
             for h in p.relative_horizons]
-    drop = ["__b_date", "__b_ticker"] + [f"__b_return_{h}d" for h in p.relative_horizons]
-    return joined.select("*", *cols).drop(*drop)
+    return joined.select("*", *cols).drop("__b_date", "__b_ticker", *[f"__b_return_{h}d" for h in p.relative_horizons])
 
 
 def signal_frame(bars: DataFrame, benchmark_map: DataFrame, p: S.SignalParams = S.DEFAULT,
@@ -156,7 +122,7 @@ def market_breadth(frame: DataFrame) -> DataFrame:
 
 def sector_breadth(frame: DataFrame, dimension: DataFrame) -> DataFrame:
     """Breadth per (date, sector) of the dimension; NULL sector is its own group."""
-    dim = broadcast_if_small(dimension.select("ticker", "sector"))
+    dim = dimension.select("ticker", "sector")
     return (frame.join(dim, "ticker", "inner")
             .groupBy("date", "sector").agg(
                 F.count(F.lit(1)).alias("tickers_observed"),

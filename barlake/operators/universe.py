@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.functions.joins import broadcast_if_small
 
 # Broad-market fund that unmapped tickers are measured against.
 DEFAULT_BENCHMARK = "BRDX"
@@ -57,9 +56,8 @@ def ticker_groups(effective: DataFrame, known_tickers: DataFrame | None = None)
 def with_benchmark(df: DataFrame, benchmark_map: DataFrame,
                    fallback: str = DEFAULT_BENCHMARK, ticker_col: str = "ticker") -> DataFrame:
     """Add ``benchmark``: the mapped value verbatim, else ``fallback``."""
-    m = broadcast_if_small(
-        benchmark_map.select(F.col("ticker").alias("__map_ticker"),
-                             F.col("benchmark").alias("__map_benchmark")))
+    m = benchmark_map.select(F.col("ticker").alias("__map_ticker"),
+                             F.col("benchmark").alias("__map_benchmark"))
     return (df.join(m, F.col(ticker_col) == F.col("__map_ticker"), "left")
               .withColumn("benchmark", F.coalesce("__map_benchmark", F.lit(fallback)))
               .drop("__map_ticker", "__map_benchmark"))

@@ -18,6 +18,7 @@ from barlake.functions.columns import classify_asset, ntz
 from barlake.operators import ingest as I
 from barlake.operators import universe as U
 from barlake.plans.inputs import table
+from barlake.session import new_run_folder
 from barlake.sources.store import TableStore
 
 TODAY = dt.date(2026, 12, 31)
@@ -62,7 +63,20 @@ def ticker_metadata_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metadata_versions(TableStore(spark, None, tables_dir))
 
 
-def run_load(store: TableStore, mode: str, today: dt.date = TODAY, since: dt.date | None = None,
+def run_load(store: TableStore, mode: str, today: dt.date = TODAY, since: dt.date | None = None, **options) -> dict:
+    """One loader run (see :func:`_load`); a run that aborts leaves an ``error`` audit row."""
+    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    try:
+        return _load(store, mode, today=today, since=since, **options)
+    except Exception as exc:
+        finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        store.append("load_log", I.as_load_log(I.audit_row(
+            store.spark, mode, started, finished, 0, 0, 0, 0, 0, status="error",
+            message=f"{type(exc).__name__}: {exc}"[:2000], parameters={"since": since, "today": today})))
+        raise
+
+
+def _load(store: TableStore, mode: str, today: dt.date = TODAY, since: dt.date | None = None,
              source: str = SOURCE, stamp: dt.datetime = STAMP,
              delivery: DataFrame | None = None, sync_tickers: bool = True,
              fetcher=None, attempts: int = 3, backoff: float = 2.0) -> dict:
@@ -84,7 +98,7 @@ def run_load(store: TableStore, mode: str, today: dt.date = TODAY, since: dt.dat
                            F.count(F.when(F.col("skip"), F.lit(1))).alias("skipped")).first()
     failures: dict[str, str] = {}
     if fetcher is not None:
-        fetched_path = store.path(f"_fetched_{stamp:%Y%m%d%H%M%S}")
+        fetched_path = new_run_folder(spark, "fetched")
         I.fetch_bars(plan, fetcher, attempts, backoff).write.mode("overwrite").parquet(fetched_path)
         fetched = spark.read.parquet(fetched_path)
         failures = {r["ticker"]: r["error"] for r in
@@ -94,7 +108,7 @@ def run_load(store: TableStore, mode: str, today: dt.date = TODAY, since: dt.dat
         delivered = delivery if delivery is not None else store.read("vendor_bars")
     batch = I.planned_batch(I.normalize_vendor_bars(delivered), plan)
     marked = I.mark_appends(batch, raw, source)
-    staged = store.path(f"_staged_load_{stamp:%Y%m%d%H%M%S}")
+    staged = new_run_folder(spark, "staged-load")
     marked.write.mode("overwrite").parquet(staged)
     marked = spark.read.parquet(staged)
     counts = marked.agg(F.count(F.when(F.col("appended"), F.lit(1))).alias("a"),
@@ -106,11 +120,10 @@ def run_load(store: TableStore, mode: str, today: dt.date = TODAY, since: dt.dat
     finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     audit = I.audit_row(spark, mode, started, finished, int(plan_counts["n"]),
                         int(plan_counts["n"] - plan_counts["skipped"]), int(plan_counts["skipped"]),
-                        int(counts["a"]), int(counts["u"]), failures=failures)
+                        int(counts["a"]), int(counts["u"]), failures=failures,
+                        parameters={"since": since, "today": today})
     store.append("load_log", I.as_load_log(audit))
-    return {"appended": store.read_written("raw_prices", schemas.RAW_PRICES)
-            .filter(F.col("_loaded_at") == ntz(stamp)),
-            "audit": audit, "rows_appended": int(counts["a"]), "rows_unchanged": int(counts["u"])}
+    return {"appended": appended, "audit": audit, "rows_appended": int(counts["a"]), "rows_unchanged": int(counts["u"])}
 
 
 def daily_ingest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +135,7 @@ def daily_ingest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill_ingest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill run from a start date: append restated or new bars, skip identical ones."""
     store = TableStore.for_run(spark, tables_dir, "backfill-load")
-    return run_load(store, "backfill", since=SINCE, sync_tickers=False)["appended"]
+    return run_load(store, "backfill", since=SINCE)["appended"]
 
 
 def ingest_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,9 +294,9 @@ FROM legacy_prices l WHERE NOT EXISTS (
 # Legacy metadata rows not yet in the raw log.
 LEGACY_TICKER_COPY_SQL = """
 SELECT ticker, name, sector, industry, asset_type, groups, benchmark,
-  'feed_alpha' AS _source, updated_at AS _loaded_at
+  'feed_alpha' AS _source, coalesce(updated_at, TIMESTAMP '1970-01-01') AS _loaded_at
 FROM legacy_tickers l WHERE NOT EXISTS (
-  SELECT 1 FROM raw_tickers r WHERE r.ticker = l.ticker AND r._loaded_at = l.updated_at)"""
+  SELECT 1 FROM raw_tickers r WHERE r.ticker = l.ticker AND r._loaded_at = coalesce(l.updated_at, TIMESTAMP '1970-01-01'))"""
 
 # Legacy rows and those still missing from the raw log.
 LEGACY_PARITY_CHECK_SQL = f"""

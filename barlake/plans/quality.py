@@ -383,9 +383,10 @@ WITH g AS (
   SELECT ticker, date, date_diff('day', lag(date) OVER (PARTITION BY ticker ORDER BY date), date) AS gap
   FROM ({CLEAN_DAILY_PRICES_SQL})),
 p AS (SELECT ticker, min(date) AS first_date, max(date) AS last_date, count(*)::BIGINT AS bars,
-             max(gap)::INTEGER AS max_gap_days FROM g GROUP BY ticker)
+             max(gap)::INTEGER AS max_gap_days, count(*) FILTER (isodow(date) < 6) AS weekdays
+      FROM g GROUP BY ticker)
 SELECT ticker, first_date, last_date, bars, max_gap_days,
-  bars::DOUBLE / nullif({_WEEKDAYS_BEFORE.format(d="(last_date + INTERVAL 1 DAY)::DATE")}
+  weekdays::DOUBLE / nullif({_WEEKDAYS_BEFORE.format(d="(last_date + INTERVAL 1 DAY)::DATE")}
                         - {_WEEKDAYS_BEFORE.format(d="first_date")}, 0) AS weekday_share
 FROM p"""
 

@@ -65,9 +65,7 @@ class TableStore:
         """Only what this deployment wrote under ``root``."""
         return read_table(self.spark, self.path(name), schema, recursive=True)
 
-    def append(self, name: str, df: DataFrame, required: Sequence[str] = ()) -> None:
-        write_table(df, self.path(name), "append", required or schemas.REQUIRED.get(name, ()), table=name)
-
-    def overwrite(self, name: str, df: DataFrame, partition_by: Sequence[str] = (),
-                  required: Sequence[str] = ()) -> None:
-        write_table(df, self.path(name), "overwrite", required, partition_by, table=name)
+    def append(self, name: str, df: DataFrame, required: Sequence[str] | None = None) -> None:
+        """Add rows; NULLs in ``required`` columns (by default the table's own, none for ``()``) stop the write."""
+        checked = schemas.REQUIRED.get(name, ()) if required is None else required
+        write_table(df, self.path(name), "append", checked, table=name)

@@ -25,10 +25,15 @@ from barlake.sources.store import TableStore
 from barlake.sources.tables import read_table, table_exists
 
 
-def _stream(spark: SparkSession, folder: str, schema, file_glob: str = "*.parquet") -> DataFrame:
-    """A file stream of the Parquet files in ``folder`` whose names match ``file_glob``."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 64)
-            .option("pathGlobFilter", file_glob).parquet(folder))
+def _stream(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A file stream of a Parquet table: one file, a folder of part files, or a landing folder.
+
+    A run takes everything that is there as one batch, so results don't
+    depend on how many files a delivery came in.
+    """
+    path = path.rstrip("/")
+    # As a pattern, the path may name a single file; a plain path must be a folder.
+    return spark.readStream.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -43,13 +48,12 @@ def _batch_stamp(spark: SparkSession, store: TableStore, batch_id: int) -> dt.da
     path = store.path(f"_batch_stamps/batch={batch_id}")
     if table_exists(spark, path):
         return spark.read.parquet(path).first()["stamp"]
-    stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     spark.createDataFrame([(stamp,)], "stamp timestamp_ntz").write.mode("overwrite").parquet(path)
     return stamp
 
 
-def append_deliveries(store: TableStore, vendor_folder: str, file_glob: str = "*.parquet",
-                      source: str = "feed_alpha") -> None:
+def append_deliveries(store: TableStore, vendor_folder: str, source: str = "feed_alpha") -> None:
     """Stream vendor deliveries into the store's price log as new versions.
 
     Each micro-batch is normalised, compared with the stored log (minus
@@ -66,14 +70,14 @@ def append_deliveries(store: TableStore, vendor_folder: str, file_glob: str = "*
         rows = I.stamped(marked.filter(F.col("appended")), source, stamp)
         rows.write.mode("overwrite").parquet(store.path(f"raw_prices/batch-{batch_id:08d}"))
 
-    writer = _stream(spark, vendor_folder, schemas.VENDOR_BARS, file_glob).writeStream.foreachBatch(per_batch)
+    writer = _stream(spark, vendor_folder, schemas.VENDOR_BARS).writeStream.foreachBatch(per_batch)
     _run(writer, store.path("_checkpoints/price_append"))
 
 
 def streaming_price_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows the delivery stream appended to the price log."""
     store = TableStore.for_run(spark, tables_dir, "stream-append")
-    append_deliveries(store, tables_dir, "vendor_bars.parquet")
+    append_deliveries(store, f"{tables_dir}/vendor_bars.parquet")
     return store.read_written("raw_prices", schemas.RAW_PRICES)
 
 
@@ -101,7 +105,7 @@ def upsert_latest(spark: SparkSession, target: str, batch: DataFrame,
     remove_own_folder(spark, stage)
 
 
-def maintain_latest_prices(store: TableStore, log_folder: str, file_glob: str = "*.parquet") -> None:
+def maintain_latest_prices(store: TableStore, log_folder: str) -> None:
     """Keep ``latest_prices`` equal to the newest version of every bar seen in the log stream."""
     spark = store.spark
     target = store.path("latest_prices")
@@ -109,21 +113,21 @@ def maintain_latest_prices(store: TableStore, log_folder: str, file_glob: str =
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         upsert_latest(spark, target, batch)
 
-    writer = _stream(spark, log_folder, schemas.RAW_PRICES, file_glob).writeStream.foreachBatch(per_batch)
+    writer = _stream(spark, log_folder, schemas.RAW_PRICES).writeStream.foreachBatch(per_batch)
     _run(writer, store.path("_checkpoints/latest_prices"))
 
 
 def streaming_latest_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The maintained current-version table after streaming the whole price log."""
     store = TableStore.for_run(spark, tables_dir, "stream-latest")
-    maintain_latest_prices(store, tables_dir, "raw_prices.parquet")
+    maintain_latest_prices(store, f"{tables_dir}/raw_prices.parquet")
     return read_table(spark, store.path("latest_prices"), schemas.RAW_PRICES)
 
 
-def monitor_loads(store: TableStore, log_folder: str, file_glob: str = "*.parquet") -> None:
+def monitor_loads(store: TableStore, log_folder: str) -> None:
     """Running counts of loader runs by mode and status, rewritten after every batch."""
     spark = store.spark
-    counts = (_stream(spark, log_folder, schemas.LOAD_LOG, file_glob)
+    counts = (_stream(spark, log_folder, schemas.LOAD_LOG)
               .groupBy("mode", "status").agg(
                   F.count(F.lit(1)).alias("runs"),
                   F.sum("rows_appended").cast("long").alias("rows_appended"),
@@ -139,7 +143,7 @@ def monitor_loads(store: TableStore, log_folder: str, file_glob: str = "*.parque
 def streaming_load_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loader run counts per mode and status after streaming the whole audit log."""
     store = TableStore.for_run(spark, tables_dir, "stream-monitor")
-    monitor_loads(store, tables_dir, "load_log.parquet")
+    monitor_loads(store, f"{tables_dir}/load_log.parquet")
     return spark.read.parquet(store.path("load_monitor")).select(
         "mode", "status", "runs", "rows_appended", "last_started_at")
 

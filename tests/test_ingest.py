@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from barlake import schemas
 from barlake.operators import ingest as I
 from barlake.operators import universe as U
+from barlake.operators.audits import price_coverage
+from barlake.operators.history import merge_incremental
+from barlake.plans.ingest import run_load
 from barlake.sources.store import TableStore
 
 DAYS = [dt.date(2024, 1, d) for d in (2, 3, 4, 5)]
@@ -37,23 +40,23 @@ def empty_raw(spark):
 
 
 def test_first_load_rerun_restatement_and_second_source(spark):
-    raw, counts = load(spark, empty_raw(spark), vendor(spark, rising("FOO")))
+    raw, counts = load(spark, empty_raw(spark), vendor(spark, rising("HULL")))
     assert counts == (4, 0)
-    raw, counts = load(spark, raw, vendor(spark, rising("FOO")))
+    raw, counts = load(spark, raw, vendor(spark, rising("HULL")))
     assert counts == (0, 4)
-    restated = rising("FOO")
+    restated = rising("HULL")
     restated[2] = restated[2][:6] + (999.0,) + restated[2][7:]
     raw, counts = load(spark, raw, vendor(spark, restated), stamp=STAMP2)
     assert counts == (1, 3)
     assert raw.filter((F.col("date") == DAYS[2])).count() == 2
     raw, counts = load(spark, raw, vendor(spark, restated), stamp=STAMP2)
     assert counts == (0, 4)
-    raw, counts = load(spark, raw, vendor(spark, rising("FOO", DAYS[:2])), source="feed_beta")
+    raw, counts = load(spark, raw, vendor(spark, rising("HULL", DAYS[:2])), source="feed_beta")
     assert counts == (2, 0)
 
 
 def test_a_b_a_appends_the_second_a(spark):
-    a = rising("FOO", DAYS[:1])
+    a = rising("HULL", DAYS[:1])
     b = [a[0][:5] + (555.0,) + a[0][6:]]
     raw, c1 = load(spark, empty_raw(spark), vendor(spark, a), stamp=dt.datetime(2024, 1, 6))
     raw, c2 = load(spark, raw, vendor(spark, b), stamp=dt.datetime(2024, 1, 7))
@@ -63,7 +66,7 @@ def test_a_b_a_appends_the_second_a(spark):
 
 
 def test_same_stamp_versions_match_either(spark):
-    a = rising("FOO", DAYS[:1])
+    a = rising("HULL", DAYS[:1])
     b = [a[0][:5] + (555.0,) + a[0][6:]]
     raw = I.stamped(I.normalize_vendor_bars(vendor(spark, a + b)), "feed_alpha", STAMP1)
     _, counts = load(spark, raw, vendor(spark, b), stamp=STAMP2)
@@ -74,8 +77,8 @@ def test_same_stamp_versions_match_either(spark):
 
 def test_normalize_nan_and_missing_actions(spark):
     nan = float("nan")
-    rows = [("FOO", dt.datetime(2024, 1, 2, 4), 1.0, 1.0, 1.0, nan, 1.0, nan, None, None),
-            ("FOO", dt.datetime(2024, 1, 2, 4), 1.0, 1.0, 1.0, 2.0, 1.0, 1234.0, 0.5, 0.0)]
+    rows = [("HULL", dt.datetime(2024, 1, 2, 4), 1.0, 1.0, 1.0, nan, 1.0, nan, None, None),
+            ("HULL", dt.datetime(2024, 1, 2, 4), 1.0, 1.0, 1.0, 2.0, 1.0, 1234.0, 0.5, 0.0)]
     out = I.normalize_vendor_bars(vendor(spark, rows)).collect()
     assert len(out) == 2
     assert out[0]["date"] == dt.date(2024, 1, 2)
@@ -86,13 +89,13 @@ def test_normalize_nan_and_missing_actions(spark):
 
 
 def test_plans(spark):
-    raw = I.stamped(I.normalize_vendor_bars(vendor(spark, rising("FOO"))), "feed_alpha", STAMP1)
-    tickers = spark.createDataFrame([("FOO",), ("BAR",)], "ticker string")
+    raw = I.stamped(I.normalize_vendor_bars(vendor(spark, rising("HULL"))), "feed_alpha", STAMP1)
+    tickers = spark.createDataFrame([("HULL",), ("OARS",)], "ticker string")
     daily = {r["ticker"]: r for r in I.plan_loads(tickers, raw, dt.date(2024, 1, 5), daily=True).collect()}
-    assert daily["FOO"]["skip"] is True and daily["FOO"]["start_date"] == dt.date(2024, 1, 6)
-    assert daily["BAR"]["start_date"] == I.DEFAULT_START and daily["BAR"]["skip"] is False
+    assert daily["HULL"]["skip"] is True and daily["HULL"]["start_date"] == dt.date(2024, 1, 6)
+    assert daily["OARS"]["start_date"] == I.DEFAULT_START and daily["OARS"]["skip"] is False
     later = {r["ticker"]: r for r in I.plan_loads(tickers, raw, dt.date(2024, 1, 12), daily=True).collect()}
-    assert later["FOO"]["skip"] is False and later["FOO"]["start_date"] == dt.date(2024, 1, 6)
+    assert later["HULL"]["skip"] is False and later["HULL"]["start_date"] == dt.date(2024, 1, 6)
     back = I.plan_loads(tickers, raw, dt.date(2024, 1, 12), since=dt.date(2024, 1, 1)).collect()
     assert {r["start_date"] for r in back} == {dt.date(2024, 1, 1)}
     with pytest.raises(ValueError):
@@ -123,30 +126,30 @@ def test_fetch_retries_and_error_rows(spark):
 
 
 def test_metadata_sync(spark):
-    groups = spark.createDataFrame([("base", "test_group", None, ["FOO", "BAR"]), ("base", "holdings", None, ["FOO"])],
+    groups = spark.createDataFrame([("base", "watch_energy", None, ["HULL", "OARS"]), ("base", "core_book", None, ["HULL"])],
                                    schemas.UNIVERSE_GROUPS)
     per_ticker = U.ticker_groups(U.overlay(groups))
-    bmap = spark.createDataFrame([("FOO", "QQQ")], schemas.BENCHMARK_MAP)
-    info = spark.createDataFrame([("FOO", "", "Foo Short", "Tech", "Software", "EQUITY"),
-                                  ("BAR", None, None, None, None, None)], schemas.VENDOR_INFO)
+    bmap = spark.createDataFrame([("HULL", "SXTK")], schemas.BENCHMARK_MAP)
+    info = spark.createDataFrame([("HULL", "", "Foo Short", "Tech", "Software", "EQUITY"),
+                                  ("OARS", None, None, None, None, None)], schemas.VENDOR_INFO)
     empty = spark.createDataFrame([], schemas.RAW_TICKERS)
     first = {r["ticker"]: r for r in I.sync_metadata(empty, per_ticker, bmap, info, "feed_alpha", STAMP1).collect()}
-    assert first["FOO"]["name"] == "Foo Short" and first["FOO"]["asset_type"] == "stock"
-    assert first["FOO"]["groups"] == ["holdings", "test_group"] and first["FOO"]["benchmark"] == "QQQ"
-    assert first["BAR"]["asset_type"] == "unknown" and first["BAR"]["benchmark"] is None
+    assert first["HULL"]["name"] == "Foo Short" and first["HULL"]["asset_type"] == "stock"
+    assert first["HULL"]["groups"] == ["core_book", "watch_energy"] and first["HULL"]["benchmark"] == "SXTK"
+    assert first["OARS"]["asset_type"] == "unknown" and first["OARS"]["benchmark"] is None
     stored = spark.createDataFrame([tuple(r) for r in first.values()], schemas.RAW_TICKERS)
     assert I.sync_metadata(stored, per_ticker, bmap, info, "feed_alpha", STAMP2).count() == 0
-    regrouped = U.ticker_groups(U.overlay(groups.filter("group_name = 'test_group'")))
+    regrouped = U.ticker_groups(U.overlay(groups.filter("group_name = 'watch_energy'")))
     again = I.sync_metadata(stored, regrouped, bmap, info, "feed_alpha", STAMP2).collect()
-    assert [r["ticker"] for r in again] == ["FOO"] and again[0]["name"] == "Foo Short"
+    assert [r["ticker"] for r in again] == ["HULL"] and again[0]["name"] == "Foo Short"
 
 
 def test_audit_row_status(spark):
     ok = I.audit_row(spark, "daily", STAMP1, STAMP2, 2, 2, 0, 8, 0).collect()[0]
     assert ok["status"] == "success" and ok["tickers_failed"] == 0 and ok["error_message"] is None
     bad = I.audit_row(spark, "backfill", STAMP1, STAMP2, 2, 2, 0, 4, 0,
-                      failures={"BAR": "down", "AAA": "timeout"}).collect()[0]
-    assert bad["status"] == "partial" and bad["error_message"] == "AAA: timeout; BAR: down"
+                      failures={"OARS": "down", "AAA": "timeout"}).collect()[0]
+    assert bad["status"] == "partial" and bad["error_message"] == "AAA: timeout; OARS: down"
 
 
 def test_migration_copies_once(spark):
@@ -191,11 +194,11 @@ def test_fetching_load_with_a_failing_ticker_is_partial(spark):
     from barlake.session import new_run_folder
 
     base = new_run_folder(spark, "fetch-load")
-    spark.createDataFrame([("base", "test_group", None, ["FOO", "BAR"])], schemas.UNIVERSE_GROUPS) \
+    spark.createDataFrame([("base", "watch_energy", None, ["HULL", "OARS"])], schemas.UNIVERSE_GROUPS) \
         .write.parquet(f"{base}/universe_groups.parquet")
 
     def fetcher(ticker, start, end):
-        if ticker == "BAR":
+        if ticker == "OARS":
             raise ConnectionError("service unavailable")
         days = pd.bdate_range(start, min(end, dt.date(2024, 1, 5)))
         return pd.DataFrame({"bar_ts": days, "open": 1.0, "high": 1.0, "low": 1.0, "close": 1.0,
@@ -206,5 +209,34 @@ def test_fetching_load_with_a_failing_ticker_is_partial(spark):
                    fetcher=fetcher, backoff=0.0, sync_tickers=False)
     audit = out["audit"].collect()[0]
     assert audit["status"] == "partial" and audit["tickers_failed"] == 1
-    assert audit["error_message"].startswith("BAR: ")
+    assert audit["error_message"].startswith("OARS: ")
     assert out["rows_appended"] == 4
+
+
+def test_aborted_run_leaves_one_error_row(spark, sf0001):
+    store = TableStore.for_run(spark, sf0001, "abort-test")
+    with pytest.raises(Exception):
+        run_load(store, "backfill", delivery="not a table")
+    rows = store.read_written("load_log", schemas.LOAD_LOG).collect()
+    assert [r["status"] for r in rows] == ["error"] and rows[0]["error_message"]
+
+
+def test_second_run_with_the_same_stamp_returns_nothing(spark, sf0001):
+    store = TableStore.for_run(spark, sf0001, "rerun-test")
+    assert run_load(store, "daily")["appended"].count() > 0
+    assert run_load(store, "daily")["appended"].count() == 0
+
+
+def test_full_refresh_drops_vanished_months(spark, tmp_path):
+    path = str(tmp_path / "fact")
+    rows = spark.createDataFrame([(dt.date(2025, 3, 4), "HULL", 1.0), (dt.date(2025, 5, 6), "HULL", 2.0)],
+                                 "date date, ticker string, value double")
+    merge_incremental(spark, path, rows, ["date", "ticker"])
+    merge_incremental(spark, path, rows.filter("value = 2"), ["date", "ticker"], full_refresh=True)
+    assert [r["value"] for r in spark.read.parquet(path).collect()] == [2.0]
+
+
+def test_weekend_bars_do_not_count_as_weekday_coverage(spark):
+    days = [dt.date(2025, 8, 1), dt.date(2025, 8, 2), dt.date(2025, 8, 3)]  # Friday to Sunday
+    bars = spark.createDataFrame([(d, "HULL") for d in days], "date date, ticker string")
+    assert price_coverage(bars).first()["weekday_share"] == 1.0

@@ -1,21 +1,17 @@
-"""Signals on a small hand-built panel whose values follow from plain arithmetic.
-
-Three tickers over the 62 weekdays from 2024-01-02 to 2024-03-27 with
-prices from a fixed formula; AAA is measured against BBB and the others
-fall back to CCC.  Expected values were worked out by hand from the
-definitions.
-"""
+"""Signals on generated price walks, against the definitions written out in plain Python."""
 
 import datetime as dt
+import math
+import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
 from barlake.operators import marts as M
 from barlake.operators import signals as S
-from barlake.operators.staging import clean_prices
 
-BASES = {"AAA": 98.0, "BBB": 138.0, "CCC": 178.0}
+WALKS = {"KITE": 41.0, "MOSS": 7.5, "FERN": 260.0, "BASE": 120.0}
 
 
 def weekdays(start, n):
@@ -27,74 +23,57 @@ def weekdays(start, n):
     return out
 
 
-@pytest.fixture(scope="module")
-def panel(spark):
-    days = weekdays(dt.date(2024, 1, 2), 62)
-    rows = []
-    stamp = dt.datetime(2024, 3, 28)
-    for ticker, base in BASES.items():
-        for i, d in enumerate(days):
-            o = base + 0.5 * i + 0.8 * (i % 5)
-            close = o + 0.4
-            vol = 1_000_000 + 50_000 * (i % 11)
-            if i == 40:
-                vol *= 4
-            rows.append((d, ticker, o, o + 1.4, o - 0.6, close, 0.98 * close, vol, 0.0, 0.0,
-                         "sample", stamp))
-    raw = spark.createDataFrame(rows, "date date, ticker string, open double, high double, low double, "
-                                "close double, adj_close double, volume bigint, dividend double, "
-                                "split_ratio double, _source string, _loaded_at timestamp_ntz")
-    bmap = spark.createDataFrame([("AAA", "BBB")], "ticker string, benchmark string")
-    bars = clean_prices(raw)
-    frame = M.signal_frame(bars, bmap, fallback="CCC")
-    return {r["date"].isoformat() + "|" + r["ticker"]: r.asDict() for r in frame.collect()}, frame
-
-
-def test_last_day_values(panel):
-    rows, _ = panel
-    r = rows["2024-03-27|AAA"]
-    assert r["return_5d"] == pytest.approx(0.019654, abs=1e-6)
-    assert r["return_21d"] == pytest.approx(0.095439, abs=1e-6)
-    assert r["relative_return_21d"] == pytest.approx(0.024101, abs=1e-6)
-    assert r["ma_fast"] == pytest.approx(115.885, abs=1e-9)
-    assert r["rsi"] == pytest.approx(63.839286, abs=1e-6)
-    assert r["zscore"] == pytest.approx(1.298383, abs=1e-6)
-    assert r["realized_vol"] == pytest.approx(0.207324, abs=1e-6)
-    assert r["ma_slow"] is None and r["above_slow_ma"] is None
-    assert r["golden_cross"] is None and r["death_cross"] is None
-
-
-def test_volume_spike_day(panel):
-    rows, _ = panel
-    for t in BASES:
-        r = rows[f"2024-02-27|{t}"]
-        assert r["avg_volume_prior"] == pytest.approx(1_237_500.0)
-        assert r["volume_ratio"] == pytest.approx(4.363636, abs=1e-6)
-        assert r["volume_spike"] is True
-
-
-def test_signal_row_counts(panel):
-    _, frame = panel
-    long = M.signal_fact(M.wide_signals(frame))
-    counts = {(r["ticker"], r["signal_name"]): r["n"]
-              for r in long.groupBy("ticker", "signal_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    for t in BASES:
-        assert counts[(t, "return_5d")] == 57 and counts[(t, "momentum_rank_5d")] == 57
-        assert counts[(t, "return_21d")] == 41 and counts[(t, "momentum_rank_21d")] == 41
-        assert counts[(t, "relative_return_21d")] == 41
-        assert counts[(t, "rsi")] == 48 and counts[(t, "zscore")] == 43
-        for name in ("realized_vol", "volume_ratio", "volume_spike"):
-            assert counts[(t, name)] == 42
-        for name in ("return_63d", "return_252d", "above_slow_ma", "golden_cross", "vol_percentile"):
-            assert (t, name) not in counts
-    assert long.count() == 454 * 3
-
-
-def test_breadth_of_panel(panel):
-    _, frame = panel
-    b = M.market_breadth(frame).collect()
-    assert len(b) == 62
-    assert all(r["tickers_observed"] == 3 and r["pct_above_slow_ma"] is None for r in b)
+def walk(seed, start, n=75):
+    """Made-up closes and volumes of ``n`` days."""
+    rng, price, out = random.Random(seed), start, []
+    for _ in range(n):
+        price *= math.exp(rng.gauss(0.0005, 0.02))
+        out.append((round(price, 4), rng.randrange(5_000, 60_000)))
+    return out
+
+
+def expected(closes, volumes, i):
+    """Signals of day ``i`` from the definitions; None while a window isn't full."""
+    back = lambda h: closes[i] / closes[i - h] - 1 if i >= h else None
+    moves = [b - a for a, b in zip(closes, closes[1:])][max(0, i - 14):i]
+    up, down = sum(m for m in moves if m > 0), -sum(m for m in moves if m < 0)
+    last = closes[i - 19:i + 1] if i >= 19 else None
+    logs = [math.log(b / a) for a, b in zip(closes[i - 20:i], closes[i - 19:i + 1])] if i >= 20 else None
+    usual = sum(volumes[i - 20:i]) / 20 if i >= 20 else None
+    return {
+        "return_5d": back(5), "return_21d": back(21), "return_63d": back(63),
+        "ma_fast": sum(closes[i - 49:i + 1]) / 50 if i >= 49 else None,
+        "rsi": (100.0 if down == 0 else 100 - 100 / (1 + up / down)) if i >= 14 else None,
+        "zscore": (closes[i] - statistics.fmean(last)) / statistics.stdev(last) if last else None,
+        "realized_vol": statistics.stdev(logs) * math.sqrt(252) if logs else None,
+        "volume_ratio": volumes[i] / usual if usual else None,
+    }
+
+
+def test_every_signal_matches_its_definition(spark):
+    days = weekdays(dt.date(2023, 5, 8), 75)
+    walks = {t: walk(t, start) for t, start in WALKS.items()}
+    bars = _bars(spark, [(d, t, p, v) for t, w in walks.items() for d, (p, v) in zip(days, w)])
+    mapped = spark.createDataFrame([("KITE", "FERN")], "ticker string, benchmark string")
+    got = {(r["ticker"], r["date"]): r for r in M.signal_frame(bars, mapped, fallback="BASE").collect()}
+    assert len(got) == 4 * 75
+    want = {(t, d): expected([p for p, _ in w], [v for _, v in w], i)
+            for t, w in walks.items() for i, d in enumerate(days)}
+    for key, values in want.items():
+        for name, value in values.items():
+            assert got[key][name] == (None if value is None else pytest.approx(value, rel=1e-7, abs=1e-9)), (key, name)
+        own, other = values["return_21d"], want["FERN" if key[0] == "KITE" else "BASE", key[1]]["return_21d"]
+        relative = got[key]["relative_return_21d"]
+        assert relative == (None if own is None else pytest.approx(own - other, abs=1e-9))
+
+
+@pytest.mark.parametrize("mapped", [3, 600])
+def test_relative_strength_has_one_plan_for_any_map(spark, mapped):
+    days = weekdays(dt.date(2023, 5, 8), 3)
+    bars = _bars(spark, [(d, "KITE", 10.0, 5) for d in days])
+    names = spark.createDataFrame([(f"T{i}", f"B{i}") for i in range(mapped)], "ticker string, benchmark string")
+    plan = M.signal_frame(bars, names, fallback="BASE")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 3 and "collect_list" not in plan.split("__b_date")[0]
 
 
 def _bars(spark, rows):
@@ -174,16 +153,3 @@ def test_benchmark_without_bar_gives_null(spark):
     assert out[(days[25], "AAA")]["relative_return_21d"] is None
     assert out[(days[24], "AAA")]["relative_return_21d"] is not None
     assert out[(days[24], "BBB")]["relative_return_21d"] == 0.0
-
-
-def test_inline_and_join_benchmark_lookups_agree(spark, monkeypatch):
-    days = weekdays(dt.date(2022, 1, 3), 40)
-    rows = [(d, t, 10.0 + i * k, 100) for k, t in enumerate(["A", "B", "C", "D"], 1)
-            for i, d in enumerate(days) if not (t == "C" and i % 9 == 0)]
-    bars = _bars(spark, rows)
-    bmap = spark.createDataFrame([("A", "C"), ("B", "C"), ("D", None)], "ticker string, benchmark string")
-    cols = ["date", "ticker", "benchmark", "relative_return_21d"]
-    inline = M.signal_frame(bars, bmap, fallback="B").select(*cols)
-    monkeypatch.setattr(M, "MAX_INLINE_BENCHMARKS", 0)
-    joined = M.signal_frame(bars, bmap, fallback="B").select(*cols)
-    assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
