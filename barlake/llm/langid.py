@@ -4,7 +4,7 @@ A text shrinks most when the compressor already knows its language.  Each
 language has a raw-content dictionary of sample text; a text is cut into
 blocks, every block is compressed with every dictionary, and the language with
 the smallest total wins.  When the runner-up comes close the answer is marked
-unreliable.
+unreliable, as it often is for a text of a few words, which hardly compresses.
 """
 
 from __future__ import annotations

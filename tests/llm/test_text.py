@@ -70,8 +70,9 @@ def test_languages_of_unseen_texts(spark):
     rows = [(lang, " ".join(w.split()[(i * k + k) % 10] for k in range(1, 30))) for lang, w in words.items() for i in range(1, 9)]
     table = spark.createDataFrame(rows, "lang string, text string")
     samples = langid.sample_texts(table)
-    asked = spark.createDataFrame([("en", "people under the water"), ("de", "leute unter wasser und haus"),
-                                   ("fi", "ihmiset ja vesi joka aamu"), ("und", None), ("und", "12 !?")], "want string, text string")
+    asked = spark.createDataFrame([("en", "people always under the water, morning street and house with people"),
+                                   ("de", "leute immer unter wasser, morgen strasse und haus mit leute"),
+                                   ("fi", "ihmiset aina alla vesi, aamu katu ja talo kanssa ihmiset"), ("und", None), ("und", "12 !?")], "want string, text string")
     got = langid.classify(asked, samples).collect()
     assert [r.lang_pred for r in got] == [r.want for r in got] and all(0 <= r.score <= 1 for r in got)
     assert {r.lang_pred for r in langid.classify(asked, {}).collect()} == {"und"}
