@@ -306,6 +306,50 @@ def wilder_rsi(bars: DataFrame, p: SignalParams = DEFAULT) -> DataFrame:
             .select(time, key, F.nanvl("rsi_wilder", F.lit(None).cast("double")).alias("rsi_wilder")))
 
 
+def directional_index(bars: DataFrame, period: int = 14) -> DataFrame:
+    """Wilder's average directional index: ``(date, ticker, plus_di, minus_di, adx)``.
+
+    Bars without a high or low, or with a zero close, are left out.  Prices are
+    scaled by ``adj_close / close`` so splits and dividends are no moves.  Each
+    smoothed series starts as the mean of its first ``period`` values and then
+    takes in ``1 / period`` of every new one: a recursion, so a ticker's history
+    goes through one grouped-map call, as for :func:`wilder_rsi`.
+    """
+    import numpy as np
+    import pandas as pd
+
+    def smoothed(x: np.ndarray) -> np.ndarray:
+        out = np.full(len(x), np.nan)
+        if len(x) >= period:
+            seeded = pd.Series(np.r_[x[:period].mean(), x[period:]])
+            out[period - 1:] = seeded.ewm(alpha=1 / period, adjust=False).mean()
+        return out
+
+    def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+        return np.where(whole == 0, 0.0, 100 * part / np.where(whole == 0, 1.0, whole)) + 0 * whole
+
+    def per_ticker(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date", kind="stable")
+        high, low, close = (pdf[c].to_numpy("float64") * (pdf["adj_close"] / pdf["close"]).to_numpy("float64")
+                            for c in ("high", "low", "close"))
+        spread = np.maximum.reduce([high[1:] - low[1:], abs(high[1:] - close[:-1]), abs(low[1:] - close[:-1])])
+        up, down = np.diff(high), -np.diff(low)
+        spread, plus, minus = map(smoothed, (spread, np.where((up > down) & (up > 0), up, 0.0),
+                                             np.where((down > up) & (down > 0), down, 0.0)))
+        plus, minus = share(plus, spread), share(minus, spread)
+        adx = np.r_[np.full(min(period - 1, len(plus)), np.nan),
+                    smoothed(share(abs(plus - minus), plus + minus)[period - 1:])]
+        first = np.full(1, np.nan)
+        return pd.DataFrame({"date": pdf["date"].to_numpy(), "ticker": pdf["ticker"].to_numpy(),
+                             "plus_di": np.r_[first, plus], "minus_di": np.r_[first, minus], "adx": np.r_[first, adx]})
+
+    usable = bars.filter(F.col("high").isNotNull() & F.col("low").isNotNull() & (F.col("close") != 0))
+    made = usable.select("date", "ticker", "high", "low", "close", "adj_close").groupBy("ticker").applyInPandas(
+        per_ticker, "date date, ticker string, plus_di double, minus_di double, adx double")
+    return made.select("date", "ticker", *[F.nanvl(c, F.lit(None).cast("double")).alias(c)
+                                           for c in ("plus_di", "minus_di", "adx")])
+
+
 def per_ticker_signals(bars: DataFrame, p: SignalParams = DEFAULT) -> DataFrame:
     """All per-ticker signal columns on each bar, sharing one shuffle by ticker.
 

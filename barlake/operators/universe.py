@@ -61,3 +61,8 @@ def with_benchmark(df: DataFrame, benchmark_map: DataFrame,
     return (df.join(m, F.col(ticker_col) == F.col("__map_ticker"), "left")
               .withColumn("benchmark", F.coalesce("__map_benchmark", F.lit(fallback)))
               .drop("__map_ticker", "__map_benchmark"))
+
+
+def benchmark_overlay(base: DataFrame, overrides: DataFrame) -> DataFrame:
+    """``base`` with the entries of ``overrides`` in place of its own, per ticker; NULL benchmarks override too."""
+    return overrides.unionByName(base.join(overrides.select("ticker"), "ticker", "left_anti"))

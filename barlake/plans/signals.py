@@ -193,6 +193,11 @@ def wilder_rsi(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.wilder_rsi(_bars(spark, tables_dir)).select("date", "ticker", "rsi_wilder")
 
 
+def average_directional_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend strength of every ticker by Wilder's directional index over 14 bars."""
+    return S.directional_index(_bars(spark, tables_dir))
+
+
 def price_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Z-score of the adjusted close against its last 20 bars."""
     return S.zscore(_bars(spark, tables_dir)).select("date", "ticker", "zscore")

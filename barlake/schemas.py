@@ -145,6 +145,7 @@ TABLES = {
     "vendor_info": VENDOR_INFO,
     "universe_groups": UNIVERSE_GROUPS,
     "benchmark_map": BENCHMARK_MAP,
+    "benchmark_overrides": BENCHMARK_MAP,
     "legacy_prices": LEGACY_PRICES,
     "legacy_tickers": LEGACY_TICKERS,
     "news_feed": NEWS_FEED,

@@ -153,3 +153,29 @@ def test_benchmark_without_bar_gives_null(spark):
     assert out[(days[25], "AAA")]["relative_return_21d"] is None
     assert out[(days[24], "AAA")]["relative_return_21d"] is not None
     assert out[(days[24], "BBB")]["relative_return_21d"] == 0.0
+
+
+def test_directional_index_by_plain_recursion(spark):
+    days, rng = weekdays(dt.date(2023, 5, 8), 60), random.Random(11)
+    rows = [(d, "KITE", p, p + rng.random(), p - rng.random(), p, p / 2, 5, 0.0, 1.0)
+            for d, (p, _) in zip(days, walk("adx", 50.0, 60))]
+    bars = spark.createDataFrame(rows, "date date, ticker string, open double, high double, "
+                                 "low double, close double, adj_close double, volume bigint, dividend double, split_ratio double")
+
+    def smooth(values):
+        out = [None] * len(values)
+        for i in range(13, len(values)):
+            out[i] = statistics.fmean(values[:14]) if i == 13 else (13 * out[i - 1] + values[i]) / 14
+        return out
+
+    h, lo, c = ([r[k] / 2 for r in rows] for k in (3, 4, 5))
+    moves = [(h[i] - h[i - 1], lo[i - 1] - lo[i], max(h[i] - lo[i], abs(h[i] - c[i - 1]), abs(lo[i] - c[i - 1]))) for i in range(1, 60)]
+    t = smooth([m[2] for m in moves])
+    plus = [100 * p / q if q else None for p, q in zip(smooth([u if u > d and u > 0 else 0.0 for u, d, _ in moves]), t)]
+    minus = [100 * p / q if q else None for p, q in zip(smooth([d if d > u and d > 0 else 0.0 for u, d, _ in moves]), t)]
+    adx = [None] * 13 + smooth([100 * abs(p - m) / (p + m) for p, m in zip(plus[13:], minus[13:])])
+    got = S.directional_index(bars).orderBy("date").collect()
+    for i, r in enumerate(got[1:]):
+        for name, want in (("plus_di", plus[i]), ("minus_di", minus[i]), ("adx", adx[i])):
+            assert r[name] == (None if want is None else pytest.approx(want, rel=1e-9)), (i, name)
+    assert got[0]["adx"] is None and got[27]["adx"] is not None and got[26]["adx"] is None
