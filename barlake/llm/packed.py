@@ -29,6 +29,18 @@ def _long(data: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes, and so on: high bytes are mostly zero and compress well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+
+
+def _whole(column: pa.ChunkedArray, kind: str) -> np.ndarray:
+    """The numbers of a column of planes, row after row."""
+    width = np.dtype(kind).itemsize
+    parts = [np.frombuffer(v.as_py(), np.uint8).reshape(width, -1).T.ravel() for v in column]
+    return np.concatenate([np.zeros(0, np.uint8), *parts]).view(kind)
+
+
 def pack(bucket: np.ndarray, doc: np.ndarray, size: np.ndarray, token: np.ndarray, kind: np.ndarray) -> pa.RecordBatch:
     """One row per bucket with its tokens, document by document.
 
@@ -43,21 +55,19 @@ def pack(bucket: np.ndarray, doc: np.ndarray, size: np.ndarray, token: np.ndarra
     for a, b in zip(start, stop) if len(edge) else ():
         own, lo, hi = edge[a:b], edge[a], edge[b] if b < len(edge) else len(doc)
         out["bucket"].append(int(bucket[lo]))
-        out["docs"].append(doc[own].astype("<i8").tobytes())
-        out["sizes"].append(size[own].astype("<i4").tobytes())
-        out["counts"].append(count[a:b].astype("<i4").tobytes())
+        out["docs"].append(_planes(doc[own].astype("<i8")))
+        out["sizes"].append(_planes(size[own].astype("<i4")))
+        out["counts"].append(_planes(count[a:b].astype("<i4")))
         out["tokens"].append(_short(token[lo:hi]))
-        # First bytes together, then second bytes, and so on: high bytes are mostly zero and compress well.
-        out["classes"].append(np.ascontiguousarray(kind[lo:hi].astype(np.uint8).T).tobytes())
+        out["classes"].append(_planes(kind[lo:hi].astype(np.uint8)) if len(kind) else b"")
     return pa.RecordBatch.from_arrays([pa.array(out["bucket"], pa.int32())] + [
         pa.array(out[c], pa.binary()) for c in list(out)[1:]], names=list(out))
 
 
 def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Document, its size, token and the bytes of its kind, one entry per token."""
-    whole = lambda c: b"".join(v.as_py() for v in table.column(c))
-    count = np.frombuffer(whole("counts"), "<i4")
+    count = _whole(table.column("counts"), "<i4")
     kinds = [np.frombuffer(k.as_py(), np.uint8).reshape(-1, len(t.as_py()) // 6).T.ravel()
              for k, t in zip(table.column("classes"), table.column("tokens")) if len(k.as_py())]
-    return (np.repeat(np.frombuffer(whole("docs"), "<i8"), count), np.repeat(np.frombuffer(whole("sizes"), "<i4"), count),
-            _long(whole("tokens")), np.concatenate([np.zeros(0, np.uint8), *kinds]))
+    return (np.repeat(_whole(table.column("docs"), "<i8"), count), np.repeat(_whole(table.column("sizes"), "<i4"), count),
+            _long(b"".join(v.as_py() for v in table.column("tokens"))), np.concatenate([np.zeros(0, np.uint8), *kinds]))

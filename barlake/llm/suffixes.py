@@ -24,7 +24,7 @@ from barlake.llm.tokens import hash_filter, mix, passes, prefix_hashes, range_ha
 
 LENGTH, LEAD = 50, 20
 #: Bytes of text whose marked suffixes one task sorts.
-BUCKET_BYTES = 40_000_000
+BUCKET_BYTES = 16_000_000
 _COVERS = "doc_id bigint, starts binary, ends binary, hash bigint"
 
 
