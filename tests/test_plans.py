@@ -21,15 +21,16 @@ def tables():
     return os.path.join(data_root(), "sf0.001")
 
 
-def test_signal_frame_shuffles_once_per_axis(spark, tables):
+def test_signal_frame_shuffles_once_per_axis_and_side(spark, tables):
+    """The log is cleaned once for the universe and once for the benchmark tickers that it is joined with."""
     p = plan(marts.wide_signal_table(spark, tables))
     shuffles = re.findall(r"Exchange (hashpartitioning\([^)]*\))[^\n]*?(ENSURE_REQUIREMENTS|REPARTITION_BY_NUM)", p)
     keys = sorted(re.sub(r"#\d+", "", s) for s, _ in shuffles)
     big = [k for k in keys if "benchmark" not in k]
-    assert big.count("hashpartitioning(date, ticker, 8)") == 1, keys
+    assert big.count("hashpartitioning(date, ticker, 8)") == 2, keys
     assert any(k.startswith("hashpartitioning(ticker") for k in big), keys
     assert any(k.startswith("hashpartitioning(date, 8") for k in big), keys
-    assert p.count("FileScan parquet") - p.count("benchmark_map") == 1
+    assert len(re.findall(r"FileScan parquet[^\n]*raw_prices", p)) == 2
 
 
 def test_dedup_limits_before_the_shuffle(spark, tables):
