@@ -4,7 +4,7 @@ Sorting every suffix of a corpus would multiply its size, so only some are
 sorted.  In each string of ``LENGTH`` bytes the suffix whose first ``LEAD`` bytes
 hash lowest is marked; equal strings mark the same place, so a repeat always
 brings two marked suffixes with the same lead together.  Marked suffixes are
-partitioned by ranges of their leading token and sorted within a partition key by
+partitioned by ranges of their leading token, cut where a sample says, and sorted within a partition key by
 key: first by lead, then, among equals, by the bytes around it, then by document.
 """
 
@@ -23,8 +23,8 @@ from barlake.llm.packed import PACKED, bucket_of, pack, unpack
 from barlake.llm.tokens import hash_filter, mix, passes, prefix_hashes, range_hashes, text_slices
 
 LENGTH, LEAD = 50, 20
-#: Bytes of text whose marked suffixes one task sorts.
-BUCKET_BYTES = 16_000_000
+#: Bytes of text whose marked suffixes one task sorts, and bytes sampled for each such task.
+BUCKET_BYTES, SAMPLE_BYTES = 16_000_000, 160_000
 _COVERS = "doc_id bigint, starts binary, ends binary, hash bigint"
 
 
@@ -100,17 +100,42 @@ def _groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(new), np.cumsum(new) - 1
 
 
-def marked_repeats(docs: DataFrame, buckets: int) -> DataFrame:
+def _ordinal(token: np.ndarray) -> np.ndarray:
+    """Tokens as signed numbers in the same order."""
+    return (token >> np.uint64(1)).astype(np.int64)
+
+
+def splitters(docs: DataFrame, buckets: int, total: int) -> np.ndarray:
+    """Leading tokens that cut the marked suffixes into about ``buckets`` equal ranges.
+
+    Marked suffixes have low tokens, so ranges of equal width would put nearly half
+    of them into the first.  The cuts come from a sample of documents; they decide
+    which task sorts a suffix, never what is found.  The driver gets 8 bytes for
+    every ``BUCKET_BYTES`` of text.
+    """
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in text_slices(batch):
+                yield pa.RecordBatch.from_arrays([pa.array(_ordinal(Suffixes(data, offsets).token))], names=["token"])
+
+    sample = docs.select("text").sample(min(1.0, buckets * SAMPLE_BYTES / max(total, 1)), seed=1)
+    shares = [i / buckets for i in range(1, buckets)]
+    cuts = sample.mapInArrow(tokens, "token bigint").agg(F.percentile_approx("token", shares, 20 * buckets)).first()[0]
+    return np.unique(np.array(cuts or [], np.int64))
+
+
+def marked_repeats(docs: DataFrame, cuts: np.ndarray) -> DataFrame:
     """Ranges around marked suffixes that an earlier document has with the same surroundings.
 
-    Rows with a ``hash`` name suffixes whose lead an earlier document has too,
-    but with other surroundings; which strings they share is left open.
+    One task sorts the suffixes between two neighbours of ``cuts``.  Rows with a
+    ``hash`` name suffixes whose lead an earlier document has too, but with other
+    surroundings; which strings they share is left open.
     """
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, offsets in text_slices(batch):
                 s, ids = Suffixes(data, offsets), part.column("doc_id").to_numpy()
-                bucket = bucket_of(s.token, buckets)
+                bucket = np.searchsorted(cuts, _ordinal(s.token), "right")
                 order = np.argsort(bucket, kind="stable")
                 row = s.row[order]
                 # The context's reach left and right follows from the place and the text's length.
@@ -179,7 +204,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
         F.col("doc_id").cast("bigint"), "text")
     total = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 8 + total // BUCKET_BYTES
-    marked = saved(marked_repeats(known, buckets))
+    marked = saved(marked_repeats(known, splitters(known, buckets, total)))
     single = single_repeats(known, marked.filter("hash is not null").select("hash"), buckets)
     covers = marked.filter("doc_id is not null").unionByName(single).groupBy("doc_id").agg(
         F.collect_list(F.struct("starts", "ends")).alias("covers"))
