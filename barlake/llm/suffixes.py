@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 
 from barlake.llm.common import read, saved
 from barlake.llm.packed import PACKED, bucket_of, pack, unpack
-from barlake.llm.tokens import hash_filter, mix, passes, prefix_hashes, range_hashes, text_slices
+from barlake.llm.tokens import mix, prefix_hashes, range_hashes, text_slices
 
 LENGTH, LEAD = 50, 20
 #: Bytes of text whose marked suffixes one task sorts, and bytes sampled for each such task.
 BUCKET_BYTES, SAMPLE_BYTES = 16_000_000, 160_000
-_COVERS = "doc_id bigint, starts binary, ends binary, hash bigint"
+_RANGES = "doc_id bigint, starts binary, ends binary, open boolean"
+#: Bytes of the most a string reaches past its lead, and of the half that one side of it always has.
+REACH = LENGTH - LEAD
+HALF = REACH // 2
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -40,30 +43,26 @@ class Suffixes:
     """Marked suffixes of several texts: place, row, lead token and a hash of the bytes around."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        self.prefix, self.offsets = prefix_hashes(data), offsets
-        reach = LENGTH - LEAD
+        prefix = prefix_hashes(data)
         if len(data) < LENGTH:
             self.at = np.zeros(0, np.int64)
         else:
             every = np.arange(len(data) - LEAD + 1)
-            lead = range_hashes(self.prefix, every, every + LEAD) | np.uint64(1)
-            lowest = _sliding(lead, reach + 1, np.minimum)
+            lead = range_hashes(prefix, every, every + LEAD) | np.uint64(1)
+            lowest = _sliding(lead, REACH + 1, np.minimum)
             # A string that would run over the end of its text marks nothing.
             ends = np.repeat(offsets[1:], np.diff(offsets))[:len(lowest)]
             lowest[np.arange(len(lowest)) + LENGTH > ends] = 0
-            edge = np.zeros(reach, np.uint64)
-            self.at = np.flatnonzero(_sliding(np.concatenate([edge, lowest, edge]), reach + 1, np.maximum) == lead)
+            edge = np.zeros(REACH, np.uint64)
+            self.at = np.flatnonzero(_sliding(np.concatenate([edge, lowest, edge]), REACH + 1, np.maximum) == lead)
         self.row = np.searchsorted(offsets, self.at, "right") - 1
-        self.token = range_hashes(self.prefix, self.at, self.at + LEAD)
-        self.low = np.maximum(offsets[self.row], self.at - reach)
-        around = range_hashes(self.prefix, self.low, np.minimum(offsets[self.row + 1], self.at + LENGTH))
-        self.around = (mix(around + (self.at - self.low).astype(np.uint64)) & np.uint64(0xFFFFFFFF)).astype("<u4")
-
-
-def _key(token: np.ndarray, around: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """What names one document's occurrence of a suffix with its surroundings in the filter."""
-    short = token & np.uint64(0xFFFFFFFFFFFF)
-    return mix(mix(short + (around.astype(np.uint64) << np.uint64(32))) + doc.astype(np.uint64)).view(np.int64)
+        self.token = range_hashes(prefix, self.at, self.at + LEAD)
+        low = np.maximum(offsets[self.row], self.at - REACH)
+        around = range_hashes(prefix, low, np.minimum(offsets[self.row + 1], self.at + LENGTH))
+        self.around = (mix(around + (self.at - low).astype(np.uint64)) & np.uint64(0xFFFFFFFF)).astype("<u4")
+        before = range_hashes(prefix, np.maximum(offsets[self.row], self.at - HALF), self.at + LEAD)
+        after = range_hashes(prefix, self.at, np.minimum(offsets[self.row + 1], self.at + LEAD + HALF))
+        self.sides = (before >> np.uint64(48) << np.uint64(16) | after >> np.uint64(48)).astype("<u4")
 
 
 def _bytes_of(*columns: np.ndarray) -> np.ndarray:
@@ -71,24 +70,37 @@ def _bytes_of(*columns: np.ndarray) -> np.ndarray:
     return np.stack(columns, axis=1).astype("<u4").view(np.uint8).reshape(len(columns[0]), 4 * len(columns))
 
 
-def _covers(doc: np.ndarray, start: np.ndarray, end: np.ndarray, keys: np.ndarray) -> pa.Table:
-    """A row per document with its covered ranges, merged, and a row per key."""
-    order = np.lexsort((start, doc))
+def _ranges(doc: np.ndarray, start: np.ndarray, end: np.ndarray, open_: bool) -> pa.Table:
+    """A row per document with its ranges, merged where they meet."""
+    order = np.lexsort((end, start, doc))
     doc, start, end = doc[order], start[order], end[order]
     new = np.ones(len(doc), bool)
-    # Ranges of one kind are about equally long, so each reaches furthest to its right.
+    # Ranges of one kind are equally long but for the edges of the text, so each reaches furthest to its right.
     new[1:] = (doc[1:] != doc[:-1]) | (start[1:] > end[:-1])
     first = np.flatnonzero(new)
     last = np.r_[first[1:], len(doc)] - 1 if len(first) else first
     doc, start, end = doc[first], start[first].astype("<u4"), end[last].astype("<u4")
     cut = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]]) if len(doc) else []
     stop = np.r_[cut[1:], len(doc)].astype(int) if len(doc) else []
-    empty = [None] * len(keys)
     return pa.table({
-        "doc_id": pa.array([int(doc[a]) for a in cut] + empty, pa.int64()),
-        "starts": pa.array([start[a:b].tobytes() for a, b in zip(cut, stop)] + empty, pa.binary()),
-        "ends": pa.array([end[a:b].tobytes() for a, b in zip(cut, stop)] + empty, pa.binary()),
-        "hash": pa.array([None] * len(cut) + keys.tolist(), pa.int64())})
+        "doc_id": pa.array([int(doc[a]) for a in cut], pa.int64()),
+        "starts": pa.array([start[a:b].tobytes() for a, b in zip(cut, stop)], pa.binary()),
+        "ends": pa.array([end[a:b].tobytes() for a, b in zip(cut, stop)], pa.binary()),
+        "open": pa.array([open_] * len(cut), pa.bool_())})
+
+
+def _within(part: pa.RecordBatch, offsets: np.ndarray) -> np.ndarray:
+    """Whether each byte of the texts lies in one of its row's ``ranges``."""
+    steps = np.zeros(offsets[-1] + 1, np.int64)
+    for i, ranges in enumerate(part.column("ranges").to_pylist()):
+        for r in ranges or ():
+            for side, step in (("starts", 1), ("ends", -1)):
+                np.add.at(steps, np.minimum(np.frombuffer(r[side], "<u4") + offsets[i], offsets[i + 1]), step)
+    return np.cumsum(steps)[:-1] > 0
+
+
+def _by_document(ranges: DataFrame) -> DataFrame:
+    return ranges.groupBy("doc_id").agg(F.collect_list(F.struct("starts", "ends")).alias("ranges"))
 
 
 def _groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,12 +136,23 @@ def splitters(docs: DataFrame, buckets: int, total: int) -> np.ndarray:
     return np.unique(np.array(cuts or [], np.int64))
 
 
+def _disputed(doc: np.ndarray, token: np.ndarray, side: np.ndarray) -> np.ndarray:
+    """Entries whose token and side another document has as well."""
+    if not len(doc):
+        return np.zeros(0, bool)
+    order = np.lexsort((side, token))
+    start, group = _groups(token[order], side[order])
+    out = np.zeros(len(doc), bool)
+    out[order] = (np.minimum.reduceat(doc[order], start) != np.maximum.reduceat(doc[order], start))[group]
+    return out
+
+
 def marked_repeats(docs: DataFrame, cuts: np.ndarray) -> DataFrame:
     """Ranges around marked suffixes that an earlier document has with the same surroundings.
 
-    One task sorts the suffixes between two neighbours of ``cuts``.  Rows with a
-    ``hash`` name suffixes whose lead an earlier document has too, but with other
-    surroundings; which strings they share is left open.
+    One task sorts the suffixes between two neighbours of ``cuts``.  Where another
+    document has the lead and the nearer half of one side, but other surroundings,
+    ``open`` rows name the places where a shared string may start.
     """
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,47 +162,42 @@ def marked_repeats(docs: DataFrame, cuts: np.ndarray) -> DataFrame:
                 order = np.argsort(bucket, kind="stable")
                 row = s.row[order]
                 # The context's reach left and right follows from the place and the text's length.
-                kind = _bytes_of(s.around, s.at - offsets[s.row])[order]
+                kind = _bytes_of(s.around, s.at - offsets[s.row], s.sides)[order]
                 yield pack(bucket[order], ids[row], np.diff(offsets)[row], s.token[order], kind)
 
     def resolve(table: pa.Table) -> pa.Table:
         doc, size, token, kind = unpack(table)
-        around, at = kind.view("<u4").reshape(-1, 2).T
+        around, at, sides = kind.view("<u4").reshape(-1, 3).T
         order = np.lexsort((doc, around, token))
         doc, size, token, around, at = doc[order], size[order], token[order], around[order], at[order].astype(np.int64)
         start, group = _groups(token, around)
         first = doc[start][group]
         later = doc > first
-        low = np.maximum(0, at - (LENGTH - LEAD))[later]
-        high = np.minimum(size, at + LENGTH)[later]
+        covered = _ranges(doc[later], np.maximum(0, at - REACH)[later], np.minimum(size, at + LENGTH)[later], False)
         # Surroundings that differ: every variant's first document has to compare single strings.
-        lead, variant = _groups(token[start])
-        several = np.minimum.reduceat(doc[start], lead) != np.maximum.reduceat(doc[start], lead) if len(lead) else lead
-        open_ = start[several[variant]] if len(start) else start
-        return _covers(doc[later], low, high, _key(token[open_], around[open_], doc[open_]))
+        doc, size, token, at, sides = (x[start] for x in (doc, size, token, at, sides[order]))
+        before, after = _disputed(doc, token, sides >> 16), _disputed(doc, token, sides & 0xFFFF)
+        low = np.maximum(0, np.r_[at[before] - REACH, at[after] - (REACH - HALF)])
+        high = np.minimum(np.r_[size[before], size[after]] - LENGTH, np.r_[at[before] - HALF, at[after]]) + 1
+        some = low < high
+        return pa.concat_tables([covered, _ranges(np.r_[doc[before], doc[after]][some], low[some], high[some], True)])
 
-    return docs.mapInArrow(scatter, PACKED).groupBy("bucket").applyInArrow(resolve, _COVERS)
+    return docs.mapInArrow(scatter, PACKED).groupBy("bucket").applyInArrow(resolve, _RANGES)
 
 
-def single_repeats(docs: DataFrame, open_keys: DataFrame, buckets: int) -> DataFrame:
-    """Strings near the suffixes left open that an earlier document has as well."""
-    bitmap = docs.sparkSession.sparkContext.broadcast(hash_filter(open_keys))
-
+def single_repeats(docs: DataFrame, buckets: int) -> DataFrame:
+    """Strings that start in the ``ranges`` of a document and in those of an earlier one."""
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, offsets in text_slices(batch):
-                s, ids = Suffixes(data, offsets), part.column("doc_id").to_numpy()
-                hit = passes(bitmap.value, _key(s.token, s.around, ids[s.row]))
-                low, high = s.low[hit], np.minimum(s.at[hit], offsets[s.row[hit] + 1] - LENGTH)
-                marks = np.zeros(len(data) + 1, np.int64)
-                np.add.at(marks, low, 1)
-                np.add.at(marks, high + 1, -1)
-                at = np.flatnonzero(np.cumsum(marks) > 0)
-                token = range_hashes(s.prefix, at, at + LENGTH)
+                at = np.flatnonzero(_within(part, offsets))
+                row = np.searchsorted(offsets, at, "right") - 1
+                at, row = (x[at + LENGTH <= offsets[row + 1]] for x in (at, row))
+                token = range_hashes(prefix_hashes(data), at, at + LENGTH)
                 bucket = bucket_of(token, buckets)
                 order = np.argsort(bucket, kind="stable")
-                row = (np.searchsorted(offsets, at, "right") - 1)[order]
-                yield pack(bucket[order], ids[row], row, token[order], _bytes_of(at[order] - offsets[row]))
+                row, ids = row[order], part.column("doc_id").fill_null(0).to_numpy()
+                yield pack(bucket[order], ids[row], np.zeros(len(row)), token[order], _bytes_of(at[order] - offsets[row]))
 
     def resolve(table: pa.Table) -> pa.Table:
         doc, _, token, kind = unpack(table)
@@ -187,9 +205,9 @@ def single_repeats(docs: DataFrame, open_keys: DataFrame, buckets: int) -> DataF
         doc, token, at = doc[order], token[order], kind.view("<u4")[order].astype(np.int64)
         start, group = _groups(token)
         later = doc > doc[start][group]
-        return _covers(doc[later], at[later], at[later] + LENGTH, np.zeros(0, np.int64))
+        return _ranges(doc[later], at[later], at[later] + LENGTH, False)
 
-    return docs.mapInArrow(scatter, PACKED).groupBy("bucket").applyInArrow(resolve, _COVERS)
+    return docs.mapInArrow(scatter, PACKED).groupBy("bucket").applyInArrow(resolve, _RANGES)
 
 
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:
@@ -205,32 +223,28 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     total = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 8 + total // BUCKET_BYTES
     marked = saved(marked_repeats(known, splitters(known, buckets, total)))
-    single = single_repeats(known, marked.filter("hash is not null").select("hash"), buckets)
-    covers = marked.filter("doc_id is not null").unionByName(single).groupBy("doc_id").agg(
-        F.collect_list(F.struct("starts", "ends")).alias("covers"))
     made = {"kept": "binary", "n_bytes": "bigint", "n_removed": "bigint", "spans": "array<struct<start:bigint,end:bigint>>"}
-    kept = [c for c in docs.columns if c not in ("text", "covers", *made)]
+    kept = [c for c in docs.columns if c not in ("text", "ranges", *made)]
     schema = docs.select(*kept, *[F.lit(None).cast(t).alias(c) for c, t in made.items()]).schema
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, offsets in text_slices(batch):
-                rows = []
-                for i, covers in enumerate(part.column("covers")):
-                    text = data[offsets[i]:offsets[i + 1]]
-                    marks = np.zeros(len(text) + 1, np.int64)
-                    for c in covers.as_py() or ():
-                        np.add.at(marks, np.frombuffer(c["starts"], "<u4"), 1)
-                        np.add.at(marks, np.frombuffer(c["ends"], "<u4"), -1)
-                    gone = np.cumsum(marks)[:-1] > 0
+                rows, within = [], _within(part, offsets)
+                for a, b in zip(offsets[:-1], offsets[1:]):
+                    text, gone = data[a:b], within[a:b]
                     edges = np.flatnonzero(np.diff(np.r_[False, gone, False].astype(np.int8)))
                     rows.append((text[~gone].tobytes(), len(text), int(gone.sum()),
                                  [{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()]))
                 yield pa.RecordBatch.from_arrays([part.column(c) for c in kept] + [pa.array([r[j] for r in rows], t) for j, t in enumerate(
                     (pa.binary(), pa.int64(), pa.int64(), span))], names=[*kept, *made])
 
-    return docs.select(*kept, "text").join(covers, "doc_id", "left").select(*kept, "text", "covers").mapInArrow(cut, schema)
+    # Both joins deal the texts by document alike, so Spark ships them once.
+    texts = docs.select(*kept, "text")
+    open_ = texts.join(_by_document(marked.filter("open")), "doc_id", "left").select("doc_id", "text", "ranges")
+    covers = _by_document(marked.filter("not open").unionByName(single_repeats(open_, buckets)))
+    return texts.join(covers, "doc_id", "left").select(*kept, "text", "ranges").mapInArrow(cut, schema)
 
 
 def repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
