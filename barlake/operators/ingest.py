@@ -233,6 +233,19 @@ def parity_check(legacy: DataFrame, raw: DataFrame) -> DataFrame:
                           (F.col("missing_rows") == 0).alias("passed"))
 
 
+def fetch_outcomes(tickers: DataFrame, log: DataFrame, attempts: int = 3) -> DataFrame:
+    """``ticker, attempts, failed, error``: how fetching each ticker went, by the log of attempts.
+
+    Attempts are made until one succeeds.  One fails when the log holds an
+    error for it, even an empty one; ``error`` is the last one's, if all failed.
+    """
+    errors = [F.max(F.when(F.col("attempt") == k, F.col("error"))).alias(f"e{k}") for k in range(1, attempts + 1)]
+    known = tickers.join(log.filter("error is not null").groupBy("ticker").agg(*errors), "ticker", "left")
+    answered = F.coalesce(*[F.when(F.col(f"e{k}").isNull(), F.lit(k)) for k in range(1, attempts + 1)])
+    return known.select("ticker", F.coalesce(answered, F.lit(attempts)).alias("attempts"), answered.isNull().alias("failed"),
+                        F.when(answered.isNull(), F.col(f"e{attempts}")).alias("error"))
+
+
 Fetcher = Callable[[str, dt.date, dt.date], "object"]
 
 

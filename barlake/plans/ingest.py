@@ -69,13 +69,17 @@ def run_load(store: TableStore, mode: str, today: dt.date = TODAY, since: dt.dat
     try:
         return _load(store, mode, today=today, since=since, **options)
     except Exception as exc:
-        finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        store.append("load_log", I.as_load_log(I.audit_row(
-            store.spark, mode, started, finished, 0, 0, 0, 0, 0, status="error",
-            message=f"{type(exc).__name__}: {exc}"[:2000], parameters={"since": since, "today": today})))
+        _log_abort(store, mode, started, exc, {"since": since, "today": today})
         raise
 
 
+def _log_abort(store: TableStore, mode: str, started: dt.datetime, exc: Exception, parameters: dict) -> None:
+    finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    store.append("load_log", I.as_load_log(I.audit_row(
+        store.spark, mode, started, finished, 0, 0, 0, 0, 0, status="error",
+        message=f"{type(exc).__name__}: {exc}"[:2000], parameters=parameters)))
+
+
 def _load(store: TableStore, mode: str, today: dt.date = TODAY, since: dt.date | None = None,
              source: str = SOURCE, stamp: dt.datetime = STAMP,
              delivery: DataFrame | None = None, sync_tickers: bool = True,
@@ -138,6 +142,54 @@ def backfill_ingest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_load(store, "backfill", since=SINCE)["appended"]
 
 
+def backfill_through_outage(store: TableStore, since: dt.date, today: dt.date = TODAY, source: str = SOURCE,
+                            stamp: dt.datetime = STAMP, attempts: int = 3) -> DataFrame:
+    """Backfill from a feed that failed at times; one row per universe ticker with its outcome.
+
+    ``delivery_attempts`` says which fetches failed.  A ticker whose every
+    attempt failed gets no bars and no metadata version and makes the run
+    ``partial``; the others load as usual.  Running it again appends nothing.
+    """
+    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    parameters = {"since": since, "today": today}
+    try:
+        tickers = U.memberships(_universe(store)).select("ticker").filter("ticker is not null").distinct()
+        outcomes = I.fetch_outcomes(tickers, store.read("delivery_attempts"), attempts)
+        plan = outcomes.select("ticker", F.lit(since).alias("start_date"), F.lit(today).alias("end_date"),
+                               F.col("failed").alias("skip"))
+        batch = I.planned_batch(I.normalize_vendor_bars(store.read("vendor_bars")), plan)
+        staged = new_run_folder(store.spark, "staged-load")
+        I.mark_appends(batch, store.read("raw_prices"), source).write.parquet(staged)
+        marked = store.spark.read.parquet(staged)
+        counts = marked.groupBy("ticker").agg(F.count_if("appended").alias("rows_appended"),
+                                              F.count_if(~F.col("appended")).alias("rows_unchanged"))
+        report = outcomes.join(counts, "ticker", "left").select(
+            "ticker", "attempts", "failed", F.coalesce("rows_appended", F.lit(0)).alias("rows_appended"),
+            F.coalesce("rows_unchanged", F.lit(0)).alias("rows_unchanged"), "error")
+        store.append("raw_prices", I.stamped(marked.filter("appended"), source, stamp))
+        reached = outcomes.filter("not failed").select("ticker")
+        store.append("raw_tickers", metadata_versions(store, source, stamp).join(reached, "ticker", "left_semi"))
+        failure = F.when(F.col("failed"), F.concat("ticker", F.lit(": "), "error"))
+        total = report.agg(
+            F.sort_array(F.collect_list("ticker")).alias("tickers"), F.count_if("failed").alias("failed"),
+            F.concat_ws("; ", F.sort_array(F.collect_list(failure))).alias("message"),
+            F.sum("rows_appended").alias("appended"), F.sum("rows_unchanged").alias("unchanged")).first()
+        finished, n = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), len(total["tickers"])
+        audit = I.audit_row(store.spark, "backfill", started, finished, n, n, 0, total["appended"] or 0,
+                            total["unchanged"] or 0, status="partial" if total["failed"] else "success",
+                            message=total["message"] or None, parameters=parameters | {"tickers": total["tickers"]})
+        store.append("load_log", I.as_load_log(audit.withColumn("tickers_failed", F.lit(total["failed"]).cast("int"))))
+        return report
+    except Exception as exc:
+        _log_abort(store, "backfill", started, exc, parameters)
+        raise
+
+
+def feed_outage_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome per ticker of a backfill since 2020 from a feed that fails at times."""
+    return backfill_through_outage(TableStore.for_run(spark, tables_dir, "outage-backfill"), I.DEFAULT_START)
+
+
 def ingest_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The audit row of a daily run, with processed and skipped ticker counts."""
     store = TableStore.for_run(spark, tables_dir, "daily-load")
@@ -329,3 +381,20 @@ LEFT JOIN vendor_info i ON i.ticker = u.ticker
 WHERE l.ticker IS NULL
    OR u.groups IS DISTINCT FROM list_sort(coalesce(l.groups, []::VARCHAR[]))
    OR bm.benchmark IS DISTINCT FROM l.benchmark"""
+
+# Outcome per ticker of a backfill from 2020 with at most three attempts.
+FEED_OUTAGE_BACKFILL_SQL = f"""
+WITH o AS (
+  SELECT u.ticker, max(CASE WHEN attempt = 1 THEN error END) AS e1,
+    max(CASE WHEN attempt = 2 THEN error END) AS e2, max(CASE WHEN attempt = 3 THEN error END) AS e3
+  FROM ({_UNIVERSE_TICKERS_SQL}) u LEFT JOIN delivery_attempts a ON a.ticker = u.ticker GROUP BY u.ticker),
+m AS (
+  SELECT ticker, count(*) FILTER (WHERE appended) AS a, count(*) FILTER (WHERE NOT appended) AS k
+  FROM ({_marked_sql(VENDOR_BAR_NORMALIZE_SQL)})
+  WHERE date BETWEEN DATE '2020-01-01' AND DATE '2026-12-31' GROUP BY ticker),
+f AS (SELECT *, e1 IS NOT NULL AND e2 IS NOT NULL AND e3 IS NOT NULL AS failed FROM o)
+SELECT f.ticker, (CASE WHEN e1 IS NULL THEN 1 WHEN e2 IS NULL THEN 2 ELSE 3 END)::INT AS attempts, failed,
+  CASE WHEN failed THEN 0 ELSE coalesce(a, 0) END::BIGINT AS rows_appended,
+  CASE WHEN failed THEN 0 ELSE coalesce(k, 0) END::BIGINT AS rows_unchanged,
+  CASE WHEN failed THEN e3 END AS error
+FROM f LEFT JOIN m ON m.ticker = f.ticker"""

@@ -138,7 +138,15 @@ BREADTH = T.StructType([
     T.StructField("pct_volume_spike", T.DoubleType()),
 ])
 
+DELIVERY_ATTEMPTS = T.StructType([
+    T.StructField("ticker", T.StringType()),
+    T.StructField("attempt", T.LongType()),
+    T.StructField("attempted_at", T.TimestampNTZType()),
+    T.StructField("error", T.StringType()),
+])
+
 TABLES = {
+    "delivery_attempts": DELIVERY_ATTEMPTS,
     "raw_prices": RAW_PRICES,
     "raw_tickers": RAW_TICKERS,
     "vendor_bars": VENDOR_BARS,

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ("raw_prices", "raw_tickers", "vendor_bars", "vendor_info", "universe_groups",
-          "benchmark_map", "benchmark_overrides", "legacy_prices", "legacy_tickers", "news_feed", "load_log")
+          "benchmark_map", "benchmark_overrides", "legacy_prices", "legacy_tickers", "news_feed", "load_log", "delivery_attempts")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
