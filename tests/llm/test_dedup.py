@@ -93,3 +93,19 @@ def test_empty_tables(no_docs):
     assert units.remove_repeats(no_docs).count() == 0
     assert suffixes.remove_repeated_strings(no_docs).count() == 0
     assert ngramjoin.similar_groups(no_docs).count() == 0
+
+
+def test_repeats_at_the_edges_of_texts(spark):
+    words = [f"{w}{i}" for i in range(40) for w in ("amber", "birch", "cedar")]
+    shared = [" ".join(words[k:k + 20])[:50 + k] for k in range(0, 40, 2)]
+    rows = [(2 * k, s + f" ends here {k}") for k, s in enumerate(shared)] + [(2 * k + 1, s) for k, s in enumerate(shared)]
+    rows += [(100 + k, f"{k} begins " + s) for k, s in enumerate(shared)]
+    first, want = {}, {}
+    for i, t in sorted(rows):
+        marks = [False] * len(t)
+        for p in range(len(t) - 49):
+            if first.setdefault(t[p:p + 50], i) < i:
+                marks[p:p + 50] = [True] * 50
+        want[i] = "".join(c for c, m in zip(t, marks) if not m)
+    got = suffixes.remove_repeated_strings(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in got} == want
