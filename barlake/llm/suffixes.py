@@ -174,8 +174,8 @@ def marked_repeats(docs: DataFrame, cuts: np.ndarray) -> DataFrame:
         first = doc[start][group]
         later = doc > first
         covered = _ranges(doc[later], np.maximum(0, at - REACH)[later], np.minimum(size, at + LENGTH)[later], False)
-        # Surroundings that differ: every variant's first document has to compare single strings.
-        doc, size, token, at, sides = (x[start] for x in (doc, size, token, at, sides[order]))
+        # Surroundings that differ: every variant's first document has to compare single strings, at each place it has the variant.
+        doc, size, token, at, sides = (x[~later] for x in (doc, size, token, at, sides[order]))
         before, after = _disputed(doc, token, sides >> 16), _disputed(doc, token, sides & 0xFFFF)
         low = np.maximum(0, np.r_[at[before] - REACH, at[after] - (REACH - HALF)])
         high = np.minimum(np.r_[size[before], size[after]] - LENGTH, np.r_[at[before] - HALF, at[after]]) + 1

@@ -109,3 +109,13 @@ def test_repeats_at_the_edges_of_texts(spark):
         want[i] = "".join(c for c, m in zip(t, marks) if not m)
     got = suffixes.remove_repeated_strings(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert {r.doc_id: bytes(r.kept).decode() for r in got} == want
+
+
+def test_a_repeat_goes_from_every_place_of_a_document(spark):
+    phrase = "the copper bridge over the quiet river opened again last winter"
+    line = f"In a letter to the market she wrote that {phrase}, though nobody there had asked her about it."
+    rows = [(1, f"Seven lamps later {phrase} and thunder followed."), (2, f"{line}\n{line}\n{line}")]
+    got = suffixes.remove_repeated_strings(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    kept = {r.doc_id: bytes(r.kept).decode() for r in got}
+    shared = f" {phrase}"
+    assert kept == {1: rows[0][1], 2: rows[1][1].replace(shared, "")}
