@@ -1,8 +1,9 @@
-"""Removal of lines or paragraphs that repeat across documents.
+"""Removal of lines, paragraphs and passages that repeat across documents.
 
 Units are compared by a digest of their normalised text.  The earliest ranked
 occurrence of a unit stays; every other one is removed, and its place in the
-original text is reported.
+original text is reported.  Passages are runs of words wherever they begin and
+end, so one is also found inside a line that is otherwise new.
 """
 
 from __future__ import annotations
@@ -11,15 +12,22 @@ import hashlib
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm.common import read, sha256_text
+from barlake.llm.common import read, saved, sha256_text
+from barlake.llm.suffixes import remove_repeated_strings
 
 LINE, PARAGRAPH = r"\n", r"\n[^\S\n]*\n\s*"
 _NOISE = re.compile(r"[\W_]+")
 SPANS = "array<struct<start:bigint,end:bigint>>"
+#: A word of letters and digits, or one character of a script that puts no blanks between words.
+_ALONE = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[^\W_{_ALONE}]+|[{_ALONE}]")
+#: What goes with the word before it: closing punctuation and blanks, but no line break.
+_TAIL = re.compile(r"(?:[^\s\w]|_)*[^\S\n]*")
 
 
 def unit_digests(docs: DataFrame, separator: str = LINE, min_words: int = 8) -> DataFrame:
@@ -79,9 +87,71 @@ def remove_repeats(docs: DataFrame, separator: str = LINE, min_words: int = 8) -
         removed.alias("removed"))
 
 
+def _words(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` with the lower-case words of each text, one blank between them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            plain = [" ".join(_WORD.findall(t.as_py())).lower() for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(plain, pa.string())], names=["doc_id", "text"])
+
+    return docs.filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
+        F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, text string")
+
+
+def _places(text: str, runs: list[dict]) -> list[tuple[int, int]]:
+    """Spans of ``text`` whose words lie whole in ``runs``, byte ranges of what ``_words`` makes of it."""
+    found = [m.span() for m in _WORD.finditer(text)]
+    sizes = np.array([len(text[a:b].lower().encode()) for a, b in found], np.int64)
+    ends = np.cumsum(sizes + 1) - 1
+    starts, out = ends - sizes, []
+    for run in runs:
+        first, last = np.searchsorted(starts, run["start"]), np.searchsorted(ends, run["end"], "right") - 1
+        if first <= last:
+            start, end = found[first][0], _TAIL.match(text, found[last][1]).end()
+            whole = text[end:end + 1] == "\n" and text[:start][-1:] in ("", "\n")
+            out.append((start, end + whole))
+    return out
+
+
+def remove_passages(docs: DataFrame, min_words: int = 1) -> DataFrame:
+    """``docs`` with repeated lines and passages cut from ``text`` and their original offsets in ``removed``.
+
+    A line of at least ``min_words`` words goes when it stands earlier.  So does
+    every run of words that an earlier document has, wherever it lies in a line,
+    when the words with single blanks between them take ``suffixes.LENGTH`` bytes
+    or more.  Case, punctuation and white space don't count.  Rows that repeat a
+    ``doc_id`` are treated alike; documents without an id or text keep what they have.
+    """
+    lines = repeated_spans(saved(unit_digests(docs, LINE, min_words)))
+    runs = remove_repeated_strings(_words(docs)).filter(F.size("spans") > 0).groupBy("doc_id").agg(
+        F.first("spans").alias("_runs"))
+    joined = docs.drop("removed").join(lines, "doc_id", "left").join(runs, "doc_id", "left")
+    kept = [c for c in docs.columns if c not in ("text", "removed")]
+    span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, removed = [], []
+            for text, units, runs in zip(*(batch.column(c).to_pylist() for c in ("text", "removed", "_runs"))):
+                spans: list[dict] = []
+                for a, b in sorted([(u["start"], u["end"]) for u in units or ()] + (_places(text, runs) if runs else [])):
+                    if spans and a < spans[-1]["end"]:
+                        spans[-1]["end"] = max(b, spans[-1]["end"])
+                    else:
+                        spans.append({"start": a, "end": b})
+                edges = [0, *(x for s in spans for x in (s["start"], s["end"])), None]
+                texts.append("".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])) if spans else text)
+                removed.append(spans)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(texts, pa.string()), pa.array(removed, span)],
+                                             names=[*kept, "text", "removed"])
+
+    schema = docs.select(*kept, "text", F.lit(None).cast(SPANS).alias("removed")).schema
+    return joined.select(*kept, "text", "removed", "_runs").mapInArrow(cut, schema)
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where every document repeats a line of an earlier one, and what is left of it."""
+    """Where every document repeats a line or passage of an earlier one, and what is left of it."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text", F.length("text").cast("long").alias("n_chars"))
-    return remove_repeats(docs).select(
+    return remove_passages(docs).select(
         "doc_id", "n_chars", F.size("removed").cast("long").alias("n_removed"), "removed",
         F.length("text").cast("long").alias("kept_chars"), sha256_text(F.coalesce("text", F.lit(""))).alias("kept_sha256"))

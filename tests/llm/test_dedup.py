@@ -119,3 +119,20 @@ def test_a_repeat_goes_from_every_place_of_a_document(spark):
     kept = {r.doc_id: bytes(r.kept).decode() for r in got}
     shared = f" {phrase}"
     assert kept == {1: rows[0][1], 2: rows[1][1].replace(shared, "")}
+
+
+def test_passages_go_from_inside_new_lines(spark, docs, no_docs, texts):
+    passage = "the copper bridge over the quiet river opened again last winter and nobody came"
+    rows = [(1, f"Seven lamps. {passage}\nshort line\nİstanbul 河上的銅橋去年冬天又開放了沒有人來看它"),
+            (2, f"Later she wrote: {passage.title().replace(' Over', ', over')}! \"Thunder\" followed.\nSHORT line.\nİ say 河上的銅橋去年冬天又開放了沒有人來看它吧\nend"),
+            (3, None), (None, passage)]
+    got = {r.doc_id: r for r in units.remove_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert [got[i].text for i in (1, 3, None)] == [rows[0][1], None, passage]
+    assert got[2].text == 'Later she wrote: "Thunder" followed.\nİ say 吧\nend'
+    assert units.remove_passages(no_docs).count() == 0
+    lines = {r.doc_id: r.removed for r in units.remove_repeats(docs).collect()}
+    for row in units.remove_passages(docs).collect():
+        inside = lambda s: any(r.start <= s.start and s.end <= r.end for r in row.removed)
+        assert row.digest == "own" and all(map(inside, lines[row.doc_id]))
+        text = texts[row.doc_id] or ""
+        assert (row.text or "") == "".join(c for j, c in enumerate(text) if not any(r.start <= j < r.end for r in row.removed))
