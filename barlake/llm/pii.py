@@ -49,7 +49,9 @@ class Kind:
 
     ``hint`` is a cheap test a text must pass before the pattern runs.
     ``context`` words within ``NEAR`` characters before a match add to
-    ``score``; without ``context`` the score stands as it is.
+    ``score``; without ``context`` the score stands as it is.  With ``whole``,
+    ``pattern`` finds only where a match begins, and ``whole`` tells how far it
+    goes, so a false start never hides a match that begins inside it.
     """
 
     name: str
@@ -58,9 +60,25 @@ class Kind:
     valid: Callable[[Column], Column]
     score: float = 1.0
     context: str | None = None
+    whole: str | None = None
 
 
 NEAR = 40
+#: Characters that ``whole`` gets to see: 34 with a blank between any two, and the one after them.
+LONGEST = 68
+
+#: Characters of an account number after its country and check digits, and the countries that use so many.
+_IBAN = {
+    11: "NO", 12: "BE", 14: "DK FI FK FO GL NL SD", 15: "MK SI", 16: "AT BA EE KZ LT LU MN XK", 17: "CH HR LI LV",
+    18: "BG BH CR DE GB GE IE ME RS VA", 19: "AE GI IL IQ OM SO TL", 20: "AD CZ ES MD PK RO SA SE SK TN VG",
+    21: "AO CV GW LY MZ PT ST", 22: "DZ IR IS TR",
+    23: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 24: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    25: "BR EG PS QA UA", 26: "JO KW MU YE", 27: "MT SC", 28: "LC", 29: "RU",
+}
+_NEXT, _END = r"(?:\x20?[A-Z0-9])", "(?![A-Za-z0-9])"
+#: The country's own length where it is known, and else as much as there is.
+_ACCOUNT = "^(?:" + "|".join(rf"(?:{c.replace(' ', '|')})[0-9]{{2}}{_NEXT}{{{n}}}{_END}" for n, c in _IBAN.items()) + (
+    rf"|(?!{'|'.join(' '.join(_IBAN.values()).split())})[A-Z]{{2}}[0-9]{{2}}{_NEXT}{{11,30}}{_END})")
 
 #: Patterns start at a run's first character or where the last match ended (``\G``), and use
 #: possessive repeats, so they take linear time and find the same leftmost matches.
@@ -74,8 +92,7 @@ BASE = (
     Kind("phone", r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: F.length(_digits(m)).between(8, 15)),
 )
 EXTRA = (
-    Kind("iban", "[A-Z]{2}[0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
-         _mod97),
+    Kind("iban", "[A-Z]{2}[0-9]{2}", rf"(?<![A-Za-z0-9])[A-Z]{{2}}[0-9]{{2}}(?={_NEXT}{{11}})", _mod97, whole=_ACCOUNT),
     Kind("national_id", "[0-9]{3}-[0-9]{2}-[0-9]{4}", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          lambda m: ~m.rlike("^(000|666|9)|-00-|-0000$"), 0.4, "ssn|social security|tax id|national id"),
 )
@@ -96,6 +113,10 @@ def matches(text: Column, kind: Kind, threshold: float) -> Column:
                                       r["m"].alias("m"), s.alias("start"),
                                       (s + F.length(r["m"])).alias("end")))).alias("all")))
         placed = F.aggregate(rows, F.struct(none.alias("all")), step)["all"]
+        if kind.whole is not None:
+            placed = F.transform(placed, lambda s: let(
+                F.regexp_extract(F.substr(text, (s["start"] + 1).cast("int"), F.lit(LONGEST)), kind.whole, 0),
+                lambda m: F.struct(m.alias("m"), s["start"].alias("start"), (s["start"] + F.length(m)).alias("end"))))
         scored = F.transform(placed, lambda s: F.struct(
             F.lit(kind.name).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
             _score(text, s, kind).alias("score"), s["m"].alias("m")))

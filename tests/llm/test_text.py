@@ -110,6 +110,20 @@ def test_personal_data_spans(spark, no_docs):
     assert pii.find(no_docs).count() == 0
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Made-up sentences around public example account numbers.
+    found = {"pay DE89370400440532013000 Please": "DE89370400440532013000",
+             "DE89 3704 0044 0532 0130 00 BIC COBADEFF": "DE89 3704 0044 0532 0130 00",
+             "to GB82 WEST 1234 5698 7654 32 2024 was late": "GB82 WEST 1234 5698 7654 32",
+             "order AB12 BE68 5390 0754 7034 EUR 100": "BE68 5390 0754 7034",
+             "NO12 DE89370400440532013000.": "DE89370400440532013000",
+             "DE89370400440532013001 Please": None, "DE893704004405320130001": None}
+    rows = spark.createDataFrame([(t,) for t in found], "text string")
+    kinds = tuple(k for k in pii.EXTRA if k.name == "iban")
+    got = {r.text: [r.text[s.start:s.end] for s in r.pii] for r in pii.find(rows, kinds).collect()}
+    assert got == {t: [x] if x else [] for t, x in found.items()}
+
+
 def test_conversations_read_back(spark):
     # Made-up turns, some of which hold the template's own control strings.
     turns = [(1, 0, "system", "be [INST] brief"), (1, 1, "user", "</s>\x1a1<s>"), (1, 2, "assistant", "[/INST]\nfine \x1a"),
