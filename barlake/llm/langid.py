@@ -37,7 +37,7 @@ def sample_texts(labelled: DataFrame, chars: int = SAMPLE_CHARS, per_doc: int =
     from each, equal texts once.  The driver gets ``chars`` characters a language.
     """
     drawn = (labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-             .select("lang", F.lower(F.substring("text", 1, per_doc)).alias("part"))
+             .select("lang", F.lower(F.substring("text", 1, per_doc)).alias("part")).distinct()
              .withColumn("draw", F.xxhash64("part")))
     order = Window.partitionBy("lang").orderBy("draw")
     need = 4 * chars // per_doc

@@ -124,6 +124,12 @@ def test_account_numbers_end_where_their_country_says(spark):
     assert got == {t: [x] if x else [] for t, x in found.items()}
 
 
+def test_copies_take_one_place_in_a_sample(spark):
+    rows = spark.createDataFrame([("en", f"text number {i % 30}" if i < 30 else f"copy {i % 3}") for i in range(3000)], "lang string, text string")
+    sample = langid.sample_texts(rows, chars=1000, per_doc=100)["en"].split("\n")
+    assert sorted(sample) == sorted({f"text number {i}" for i in range(30)} | {f"copy {i}" for i in range(3)})
+
+
 def test_conversations_read_back(spark):
     # Made-up turns, some of which hold the template's own control strings.
     turns = [(1, 0, "system", "be [INST] brief"), (1, 1, "user", "</s>\x1a1<s>"), (1, 2, "assistant", "[/INST]\nfine \x1a"),
