@@ -8,7 +8,7 @@ never costs an earlier stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm import decontaminate, linedex, ngramjoin, quality, segment
@@ -16,10 +16,15 @@ from barlake.llm.common import read
 from barlake.session import new_run_folder
 
 
+def _key() -> Column:
+    """What names a document in a join: its id, or without one its text, as verdicts depend on nothing else."""
+    return F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.sha2("text", 256)).alias("text"))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    rejected = quality.judge(docs.select("doc_id", "text")).filter("not kept").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    rejected = quality.judge(docs.select(_key().alias("_key"), "text")).filter("not kept").select("_key")
+    return docs.withColumn("_key", _key()).join(rejected, "_key", "left_anti").select(docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,8 +41,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    found = decontaminate.find_items(docs.select("doc_id", "text"), read(spark, tables_dir, "benchmark"))
-    return docs.join(found.filter("n_hit > 0").select("doc_id"), "doc_id", "left_anti")
+    found = decontaminate.find_items(docs.select(_key().alias("doc_id"), "text"), read(spark, tables_dir, "benchmark"))
+    hit = found.filter("n_hit > 0").select(F.col("doc_id").alias("_key"))
+    return docs.withColumn("_key", _key()).join(hit, "_key", "left_anti").select(docs.columns)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

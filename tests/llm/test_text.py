@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from barlake.llm import chat, decontaminate, langid, pii, quality, segment
 
 
@@ -146,3 +147,14 @@ def test_best_reply_path(spark):
                                   "tree bigint, node bigint, parent bigint, score double")
     got = sorted((r.tree, r.depth, r.node) for r in chat.best_paths(nodes).collect())
     assert got == [(1, 0, 1), (1, 1, 3), (1, 2, 4), (2, 0, 9)]
+
+
+def test_documents_without_an_id_are_judged_too(spark, texts, tmp_path):
+    good, item = texts[1] + " " + texts[41], " ".join(texts[53].split()[20:45])
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(1, good), (None, good), (2, "too short"), (None, "too short"), (None, None), (3, f"{good} {item}"), (None, f"{good} {item}")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = lambda stage: sorted(((r.doc_id or 0, r.text or "") for r in stage(spark, table, str(tmp_path)).collect()))
+    named = lambda keep: sorted((i or 0, t or "") for i, t in rows if keep(t or ""))
+    assert left(corpus_pipeline.good_documents) == named(lambda t: good in t)
+    assert left(corpus_pipeline.uncontaminated) == named(lambda t: item not in t)
