@@ -29,8 +29,6 @@ SPACE = "▁"
 BYTE_PENALTY = 10.0
 #: Segmented words that a task remembers; the table starts anew when full.
 CACHE_WORDS = 400_000
-#: Characters searched as one lattice; a longer word is cut, which only very long unbroken text is.
-MAX_WORD = 2000
 _LETTER, _MARK = "[A-Za-zÀ-ÖØ-öø-ɏ]", r"[!-&(-/:-@\[-^`{-~]"
 
 
@@ -56,7 +54,7 @@ class Segmenter:
         #: Every beginning of a piece; the value is empty when it isn't a piece itself.
         self.starts: dict[str, tuple] = {p[:i]: () for p in self.pieces for i in range(1, len(p))} | self.pieces
         self.byte_score = min(s for s, _ in self.pieces.values()) - BYTE_PENALTY
-        self.cut = re.compile(f"\n|{SPACE}*{_LETTER}{{1,{MAX_WORD}}}(?={_MARK}|[{SPACE}\n]|$)|{SPACE}*[^{SPACE}\n]{{1,{MAX_WORD}}}|{SPACE}{{1,{MAX_WORD}}}")
+        self.cut = re.compile(f"\n|{SPACE}*{_LETTER}+(?={_MARK}|[{SPACE}\n]|$)|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
         self.known: dict[str, tuple[float, float, bytes]] = {}
 
     def edges(self, word: str, start: int) -> list[tuple[int, float, int | tuple[int, ...]]]:
@@ -123,10 +121,16 @@ class Segmenter:
                 found.append((-cost, ids.tobytes()))
                 continue
             for start, score, piece in into[at]:
-                order += 1
+                # Among equals the newest goes first, so a long word with many ties is still walked straight through.
+                order -= 1
                 heapq.heappush(heap, (-(reach[start] + score + behind), order, start, score + behind, (piece, path)))
         return found
 
+    def ranked(self, word: str) -> list[tuple[float, bytes]]:
+        """What ``search`` finds, led by the segmentation that ``viterbi`` chose among equals."""
+        score, _, ids = self.known[word]
+        return [(score, ids), *[f for f in self.search(word) if f[1] != ids][:self.best - 1]]
+
     def encode(self, text: str) -> tuple[np.ndarray, float, list[dict]]:
         """Ids and score of the best segmentation, and the others as changes to it, best first."""
         if not text:
@@ -145,7 +149,7 @@ class Segmenter:
         for i in sorted(loose):
             combos = heapq.nsmallest(self.best, [
                 (lost + rows[i][0] - s, picks + ((i, other),) if j else picks)
-                for lost, picks in combos for j, (s, other) in enumerate(self.search(words[i]))])
+                for lost, picks in combos for j, (s, other) in enumerate(self.ranked(words[i]))])
         starts = np.cumsum([0] + [len(r[2]) // 4 for r in rows])
         return ids, score, [{"score": score - lost, "changes": [
             {"start": int(starts[i]), "end": int(starts[i + 1]), "ids": np.frombuffer(other, np.int32)}

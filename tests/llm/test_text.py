@@ -57,6 +57,19 @@ def test_best_segmentations_are_those_of_an_exhaustive_search(model):
         assert [o["score"] for o in others] == [b[0] for b in best[1:]]
 
 
+@pytest.mark.parametrize("unit, more", [("internationalised", 2), ("河上的銅橋", 0), ("x", 2)])
+def test_long_unbroken_text_is_one_lattice(model, unit, more):
+    s = segment.Segmenter(model)
+    text = (unit * 5000)[:5000]
+    word, best = "▁" + text, [0.0]
+    for end in range(1, len(word) + 1):
+        known = [best[a] + s.pieces[word[a:end]][0] for a in range(max(0, end - 40), end) if word[a:end] in s.pieces]
+        best.append(max(known + [best[-1] + s.byte_score * len(word[end - 1].encode())] * (word[end - 1] not in s.pieces)))
+    ids, score, others = s.encode(text)
+    assert score == pytest.approx(best[-1], abs=1e-6) and s.decode(ids) == text
+    assert len(others) == more and all(o["score"] <= score for o in others)
+
+
 def test_texts_survive_encoding(docs, no_docs, model):
     got = segment.encode_texts(docs, model).collect()
     assert all(r.round_trip for r in got) and {r.digest for r in got} == {"own"}
