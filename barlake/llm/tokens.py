@@ -83,6 +83,22 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[p
         at = end
 
 
+def spelled(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words of several texts as they are: their bytes without what is between them, their sizes, and each row's range of words."""
+    inside = kind[data]
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True
+    before, after = np.r_[False, inside[:-1]], np.r_[inside[1:], False]
+    starts = np.flatnonzero(inside & (~before | edge[:-1]))
+    sizes = np.flatnonzero(inside & (~after | edge[1:])) + 1 - starts
+    return data[inside], sizes, np.searchsorted(starts, offsets)
+
+
+def as_strings(letters: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The words that ``spelled`` found, one value each."""
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(np.r_[0, np.cumsum(sizes)]), pa.py_buffer(letters)])
+
+
 @dataclass
 class Words:
     """Words of several texts: byte ranges, hashes, and each row's range of words in ``rows``."""
