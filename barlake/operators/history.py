@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from barlake.functions.columns import ntz, sorted_groups
 from barlake.operators.staging import latest_version
 from barlake.operators.universe import DEFAULT_BENCHMARK, with_benchmark
-from barlake.session import new_run_folder
-from barlake.sources.tables import table_exists, write_table
+from barlake.sources.commits import MONTH, MonthlyTable
 
 TRACKED = ("name", "sector", "industry", "asset_type", "groups")
 SNAPSHOT_COLUMNS = ("ticker", "name", "sector", "industry", "asset_type", "groups",
@@ -87,9 +86,6 @@ def ticker_dimension(snapshot: DataFrame, benchmark_map: DataFrame,
         "ticker", "name", "sector", "industry", "asset_type", "groups", "benchmark")
 
 
-MONTH = "month"
-
-
 def with_month(df: DataFrame, date_col: str = "date") -> DataFrame:
     """Add the ``month`` partition column and rebalance rows by it before a write.
 
@@ -103,20 +99,13 @@ def with_month(df: DataFrame, date_col: str = "date") -> DataFrame:
     return out.hint("rebalance", MONTH).sortWithinPartitions(MONTH)
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
-
-
 def incremental_cutoff(spark: SparkSession, target_path: str, lookback_days: int = 7,
                        date_col: str = "date"):
     """The date from which an incremental run replaces rows, or None for a first run."""
-    if not table_exists(spark, target_path):
+    table = MonthlyTable(spark, target_path)
+    if not table.exists():
         return None
-    latest = spark.read.parquet(target_path).agg(F.max(date_col)).first()[0]
+    latest = table.read().agg(F.max(date_col)).first()[0]
     return (latest or dt.date(1900, 1, 1)) - dt.timedelta(days=lookback_days)
 
 
@@ -130,40 +119,30 @@ def merge_incremental(spark: SparkSession, target_path: str, source: DataFrame,
     target), replace or add ``source`` rows dated on or after it by key,
     and leave every other stored row as it was, so keys missing from the
     batch keep their old rows.  Only months on or after the cutoff's month
-    are rewritten; the new content is staged in the shared checkpoint
-    folder before it replaces those partitions.
+    are rewritten, and a run that stops midway leaves the fact as it was.
 
     ``balanced`` says ``source`` already carries ``month`` and was
     rebalanced by it (for example before an unpivot multiplied its rows),
     so a full write needs no further shuffle.
     """
-    if full_refresh or not table_exists(spark, target_path):
-        out = source if balanced else with_month(source, date_col)
-        # Static mode: months that no longer exist go with the rest of the old table.
-        out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(MONTH).parquet(target_path)
+    table = MonthlyTable(spark, target_path)
+    if full_refresh or not table.exists():
+        table.replace(source if balanced else with_month(source, date_col))
         return {"mode": "full", "cutoff": None}
     if balanced:
         source = source.drop(MONTH)
     cols = source.columns
-    target = spark.read.parquet(target_path)
-    latest = target.agg(F.max(date_col)).first()[0]
-    cutoff = (latest or dt.date(1900, 1, 1)) - dt.timedelta(days=lookback_days)
-    cutoff_month = cutoff.strftime("%Y-%m")
+    cutoff = incremental_cutoff(spark, target_path, lookback_days, date_col)
     delta = source.filter(F.col(date_col) >= F.lit(cutoff))
-    touched = target.filter(F.col(MONTH) >= F.lit(cutoff_month)).select(*cols)
-    kept = touched.join(delta.select(*keys), list(keys), "left_anti")
-    staged_path = new_run_folder(spark, "merge-stage")
-    write_table(with_month(kept.unionByName(delta.select(*cols)), date_col), staged_path,
-                "overwrite", partition_by=(MONTH,))
-    staged = spark.read.parquet(staged_path)
-    write_table(staged, target_path, "overwrite", partition_by=(MONTH,))
-    remove_own_folder(spark, staged_path)
+    touched = table.read().filter(F.col(MONTH) >= F.lit(cutoff.strftime("%Y-%m")))
+    kept = touched.select(*cols).join(delta.select(*keys), list(keys), "left_anti")
+    months = {r[0] for r in touched.select(MONTH).distinct().collect()}
+    table.replace(with_month(kept.unionByName(delta.select(*cols)), date_col), months)
     return {"mode": "incremental", "cutoff": cutoff}
 
 
 def read_fact(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
-
+    return MonthlyTable(spark, path).read().select(*columns)
 
 
 def replace_keys(spark: SparkSession, target_path: str, batch: DataFrame,
@@ -172,19 +151,14 @@ def replace_keys(spark: SparkSession, target_path: str, batch: DataFrame,
 
     Only the months present in the batch are read and rewritten (a short
     distinct list of months reaches the driver to prune partitions); other
-    months are untouched.  The rewrite is staged in the shared checkpoint
-    folder first, so the table is never read and overwritten at once.
+    months are untouched.
     """
-    cols = batch.columns
+    table, cols = MonthlyTable(spark, target_path), batch.columns
     batch = with_month(batch, date_col)
-    months = [r[0] for r in batch.select(MONTH).distinct().collect()]
-    if not months:
+    if not table.exists():
+        table.replace(batch)
         return
-    merged = batch
-    if table_exists(spark, target_path):
-        current = spark.read.parquet(target_path).filter(F.col(MONTH).isin(months)).select(*cols, MONTH)
-        merged = current.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-    stage = new_run_folder(spark, "replace-stage")
-    write_table(merged, stage, "overwrite", partition_by=(MONTH,))
-    write_table(spark.read.parquet(stage), target_path, "overwrite", partition_by=(MONTH,))
-    remove_own_folder(spark, stage)
+    months = [r[0] for r in batch.select(MONTH).distinct().collect()]
+    if months:
+        current = table.read().filter(F.col(MONTH).isin(months)).select(*cols, MONTH)
+        table.replace(current.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch), months)

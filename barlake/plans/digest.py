@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators import digest as D
-from barlake.operators.history import replace_keys
+from barlake.operators.history import read_fact, replace_keys
 from barlake.operators.marts import SIGNAL_NAMES, signal_frame, wide_signals
 from barlake.operators.signals import bounded_history
 from barlake.operators.marts import market_breadth as breadth_of
@@ -151,7 +151,7 @@ def digest_render(spark: SparkSession, tables_dir: str, as_of=None,
     top, breadth, dates = _documents_inputs(spark, tables_dir, out, as_of)
     docs = D.render_digests(top, breadth, dates, narratives)
     replace_keys(spark, out.path("digest_documents"), docs, ("date",))
-    return spark.read.parquet(out.path("digest_documents")).select("date", "markdown")
+    return read_fact(spark, out.path("digest_documents"), ("date", "markdown"))
 
 
 def daily_digest_run(spark: SparkSession, tables_dir: str, as_of=DIGEST_DATE,

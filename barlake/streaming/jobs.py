@@ -18,22 +18,26 @@ from pyspark.sql import functions as F
 from barlake import schemas
 from barlake.functions.columns import ntz
 from barlake.operators import ingest as I
-from barlake.operators.history import MONTH, remove_own_folder, with_month
+from barlake.operators.history import read_fact, with_month
 from barlake.operators.staging import VERSION_ORDER, latest_version
-from barlake.session import new_run_folder
+from barlake.sources.commits import MONTH, MonthlyTable
 from barlake.sources.store import TableStore
-from barlake.sources.tables import read_table, table_exists
+from barlake.sources.tables import table_exists
 
 
-def _stream(spark: SparkSession, path: str, schema) -> DataFrame:
+def _stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """A file stream of a Parquet table: one file, a folder of part files, or a landing folder.
 
     A run takes everything that is there as one batch, so results don't
-    depend on how many files a delivery came in.
+    depend on how many files a delivery came in.  Jobs whose results don't
+    depend on it anyway may take ``files_per_batch`` at once.
     """
     path = path.rstrip("/")
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a pattern, the path may name a single file; a plain path must be a folder.
-    return spark.readStream.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -68,7 +72,7 @@ def append_deliveries(store: TableStore, vendor_folder: str, source: str = "feed
             ~((F.col("_source") == source) & (F.col("_loaded_at") == ntz(stamp))))
         marked = I.mark_appends(I.normalize_vendor_bars(batch), log, source)
         rows = I.stamped(marked.filter(F.col("appended")), source, stamp)
-        rows.write.mode("overwrite").parquet(store.path(f"raw_prices/batch-{batch_id:08d}"))
+        rows.write.mode("overwrite").parquet(f"{store.log_path('raw_prices')}/batch-{batch_id:08d}")
 
     writer = _stream(spark, vendor_folder, schemas.VENDOR_BARS).writeStream.foreachBatch(per_batch)
     _run(writer, store.path("_checkpoints/price_append"))
@@ -86,34 +90,31 @@ def upsert_latest(spark: SparkSession, target: str, batch: DataFrame,
     """Merge ``batch`` into a month-partitioned latest-version table.
 
     Only the months the batch touches are read, re-ranked together with
-    the batch, staged and written back with dynamic partition overwrite.
-    Re-applying a batch gives the same table.
+    the batch and replaced together.  Re-applying a batch gives the same
+    table, so one that was stopped anywhere is simply run again.
     """
-    batch = with_month(batch)
-    months = [r[0] for r in batch.select(MONTH).distinct().collect()]
-    if not months:
+    table, batch = MonthlyTable(spark, target), with_month(batch)
+    if not table.exists():
+        table.replace(latest_version(batch, keys, order))
         return
-    if table_exists(spark, target):
-        current = spark.read.parquet(target).filter(F.col(MONTH).isin(months))
-        merged = latest_version(current.unionByName(batch), keys, order)
-    else:
-        merged = latest_version(batch, keys, order)
-    stage = new_run_folder(spark, "latest-stage")
-    merged.write.mode("overwrite").partitionBy(MONTH).parquet(stage)
-    (spark.read.parquet(stage).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(target))
-    remove_own_folder(spark, stage)
-
-
-def maintain_latest_prices(store: TableStore, log_folder: str) -> None:
-    """Keep ``latest_prices`` equal to the newest version of every bar seen in the log stream."""
+    months = [r[0] for r in batch.select(MONTH).distinct().collect()]
+    if months:
+        current = table.read().filter(F.col(MONTH).isin(months))
+        table.replace(latest_version(current.unionByName(batch), keys, order), months)
+
+
+def maintain_latest_prices(store: TableStore, log_folder: str, files_per_batch: int | None = None) -> None:
+    """Keep ``latest_prices`` equal to the newest version of every bar seen in the log stream.
+
+    ``files_per_batch`` bounds how much of a long log a first run takes at once.
+    """
     spark = store.spark
     target = store.path("latest_prices")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         upsert_latest(spark, target, batch)
 
-    writer = _stream(spark, log_folder, schemas.RAW_PRICES).writeStream.foreachBatch(per_batch)
+    writer = _stream(spark, log_folder, schemas.RAW_PRICES, files_per_batch).writeStream.foreachBatch(per_batch)
     _run(writer, store.path("_checkpoints/latest_prices"))
 
 
@@ -121,7 +122,7 @@ def streaming_latest_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The maintained current-version table after streaming the whole price log."""
     store = TableStore.for_run(spark, tables_dir, "stream-latest")
     maintain_latest_prices(store, f"{tables_dir}/raw_prices.parquet")
-    return read_table(spark, store.path("latest_prices"), schemas.RAW_PRICES)
+    return read_fact(spark, store.path("latest_prices"), schemas.RAW_PRICES.names)
 
 
 def monitor_loads(store: TableStore, log_folder: str) -> None:

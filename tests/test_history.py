@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from barlake import schemas
 from barlake.operators import history as H
 from barlake.session import new_run_folder
+from barlake.sources.commits import MonthlyTable
 
 T = [dt.datetime(2024, 1, d) for d in range(1, 8)]
 
@@ -55,13 +56,13 @@ def test_merge_incremental_window(spark):
                                    "date date, ticker string, value double")
     info = H.merge_incremental(spark, path, source, ("date", "ticker"))
     assert info["cutoff"] == d(13)
-    got = {r["date"]: r["value"] for r in spark.read.parquet(path).collect()}
+    got = {r["date"]: r["value"] for r in MonthlyTable(spark, path).read().collect()}
     assert got[d(12)] == 12.0
     assert got[d(13)] == 113.0 and got[d(14)] == 114.0 and got[d(20)] == 120.0
     assert got[d(15)] == 15.0 and got[d(25)] == 1.0
     assert len(got) == 21
     H.merge_incremental(spark, path, source, ("date", "ticker"))
-    assert {r["date"]: r["value"] for r in spark.read.parquet(path).collect()} == got
+    assert {r["date"]: r["value"] for r in MonthlyTable(spark, path).read().collect()} == got
 
 
 def test_replace_keys(spark):
@@ -71,9 +72,9 @@ def test_replace_keys(spark):
     H.replace_keys(spark, path, docs, ("date",))
     H.replace_keys(spark, path, spark.createDataFrame([(dt.date(2024, 1, 2), "c")], "date date, markdown string"),
                    ("date",))
-    got = {r["date"]: r["markdown"] for r in spark.read.parquet(path).collect()}
+    got = {r["date"]: r["markdown"] for r in MonthlyTable(spark, path).read().collect()}
     assert got == {dt.date(2024, 1, 2): "c", dt.date(2024, 2, 2): "b"}
-    assert spark.read.parquet(path).select(F.col("month")).distinct().count() == 2
+    assert MonthlyTable(spark, path).read().select(F.col("month")).distinct().count() == 2
 
 
 def test_bounded_history_gives_full_history_values(spark):

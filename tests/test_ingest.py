@@ -10,7 +10,7 @@ from barlake import schemas
 from barlake.operators import ingest as I
 from barlake.operators import universe as U
 from barlake.operators.audits import price_coverage
-from barlake.operators.history import merge_incremental
+from barlake.operators.history import merge_incremental, read_fact
 from barlake.plans.ingest import run_load
 from barlake.sources.store import TableStore
 
@@ -233,7 +233,7 @@ def test_full_refresh_drops_vanished_months(spark, tmp_path):
                                  "date date, ticker string, value double")
     merge_incremental(spark, path, rows, ["date", "ticker"])
     merge_incremental(spark, path, rows.filter("value = 2"), ["date", "ticker"], full_refresh=True)
-    assert [r["value"] for r in spark.read.parquet(path).collect()] == [2.0]
+    assert [r["value"] for r in read_fact(spark, path, ["value"]).collect()] == [2.0]
 
 
 def test_weekend_bars_do_not_count_as_weekday_coverage(spark):
