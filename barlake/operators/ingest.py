@@ -181,6 +181,30 @@ def audit_row(spark: SparkSession, mode: str, started_at: dt.datetime, finished_
     return spark.createDataFrame([row], schema)
 
 
+def audit_of(outcomes: DataFrame, mode: str, started_at: dt.datetime, finished_at: dt.datetime, skipped: int,
+             appended: int, unchanged: int, parameters: dict | None = None) -> DataFrame:
+    """The audit row of a run from how each universe ticker went: ``ticker, error``, NULL where nothing failed.
+
+    Like :func:`audit_row`, with the run's tickers in the metadata.  The row
+    is put together by Spark, so no ticker passes through the driver.
+    """
+    message = F.when(F.col("error").isNotNull(), F.concat("ticker", F.lit(": "), "error"))
+    total = outcomes.agg(
+        F.count("*").cast("int").alias("universe_size"), F.count("error").cast("int").alias("tickers_failed"),
+        F.nullif(F.concat_ws("; ", F.sort_array(F.collect_list(message))), F.lit("")).alias("error_message"),
+        F.sort_array(F.collect_list("ticker")).alias("tickers"))
+    plain = {"mode": mode} | {k: None if v is None else str(v) for k, v in (parameters or {}).items()}
+    processed = F.col("universe_size") - F.lit(skipped)
+    return total.select(
+        F.lit(str(uuid.uuid4())).alias("load_id"), F.lit(mode).alias("mode"), ntz(started_at).alias("started_at"),
+        ntz(finished_at).alias("finished_at"),
+        F.when(F.col("tickers_failed") > 0, F.lit("partial")).otherwise(F.lit("success")).alias("status"), "universe_size",
+        processed.alias("tickers_processed"), F.lit(skipped).alias("tickers_skipped"), F.lit(appended).cast("int").alias("rows_appended"),
+        F.lit(unchanged).cast("int").alias("rows_unchanged"), "tickers_failed", "error_message",
+        F.to_json(F.struct(*[F.lit(v).cast("string").alias(k) for k, v in plain.items()], processed.alias("tickers_processed"),
+                           F.lit(skipped).alias("tickers_skipped"), "tickers")).alias("metadata"))
+
+
 def as_load_log(audit: DataFrame) -> DataFrame:
     """The stored columns of an audit row."""
     return audit.select(*[f.name for f in schemas.LOAD_LOG.fields])

@@ -89,24 +89,23 @@ def _load(store: TableStore, mode: str, today: dt.date = TODAY, since: dt.date |
     With ``fetcher`` the planned tickers are fetched on the executors (with
     retries); the fetched rows are written once before use, and tickers
     whose fetch failed become the audit row's errors, making the run
-    ``partial``.  Otherwise ``delivery`` (by default the store's
-    ``vendor_bars``) is the vendor-shaped input.  Returns the appended
-    rows, the audit row and the run's counts.
+    ``partial``, and get no metadata version.  Otherwise ``delivery`` (by
+    default the store's ``vendor_bars``) is the vendor-shaped input.
+    Returns the appended rows, the audit row and the run's counts.
     """
     spark = store.spark
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     raw = store.read("raw_prices")
     tickers = U.memberships(_universe(store)).select("ticker").distinct()
     plan = I.plan_loads(tickers, raw, today, since=since, daily=mode == "daily")
-    plan_counts = plan.agg(F.count(F.lit(1)).alias("n"),
-                           F.count(F.when(F.col("skip"), F.lit(1))).alias("skipped")).first()
-    failures: dict[str, str] = {}
+    plan_counts = plan.agg(F.count(F.when(F.col("skip"), F.lit(1))).alias("skipped")).first()
+    outcomes = plan.select("ticker", F.lit(None).cast("string").alias("error"))
     if fetcher is not None:
         fetched_path = new_run_folder(spark, "fetched")
         I.fetch_bars(plan, fetcher, attempts, backoff).write.mode("overwrite").parquet(fetched_path)
         fetched = spark.read.parquet(fetched_path)
-        failures = {r["ticker"]: r["error"] for r in
-                    fetched.filter(F.col("error").isNotNull()).select("ticker", "error").collect()}
+        failed = fetched.filter(F.col("error").isNotNull()).select("ticker", "error")
+        outcomes = plan.select("ticker").join(failed, "ticker", "left")
         delivered = fetched.filter(F.col("error").isNull()).drop("error")
     else:
         delivered = delivery if delivery is not None else store.read("vendor_bars")
@@ -120,12 +119,11 @@ def _load(store: TableStore, mode: str, today: dt.date = TODAY, since: dt.date |
     appended = I.stamped(marked.filter(F.col("appended")), source, stamp)
     store.append("raw_prices", appended)
     if sync_tickers:
-        store.append("raw_tickers", metadata_versions(store, source, stamp))
+        reached = outcomes.filter(F.col("error").isNull()).select("ticker")
+        store.append("raw_tickers", metadata_versions(store, source, stamp).join(reached, "ticker", "left_semi"))
     finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    audit = I.audit_row(spark, mode, started, finished, int(plan_counts["n"]),
-                        int(plan_counts["n"] - plan_counts["skipped"]), int(plan_counts["skipped"]),
-                        int(counts["a"]), int(counts["u"]), failures=failures,
-                        parameters={"since": since, "today": today})
+    audit = I.audit_of(outcomes, mode, started, finished, int(plan_counts["skipped"]), int(counts["a"]), int(counts["u"]),
+                       {"since": since, "today": today})
     store.append("load_log", I.as_load_log(audit))
     return {"appended": appended, "audit": audit, "rows_appended": int(counts["a"]), "rows_unchanged": int(counts["u"])}
 
@@ -169,16 +167,11 @@ def backfill_through_outage(store: TableStore, since: dt.date, today: dt.date =
         store.append("raw_prices", I.stamped(marked.filter("appended"), source, stamp))
         reached = outcomes.filter("not failed").select("ticker")
         store.append("raw_tickers", metadata_versions(store, source, stamp).join(reached, "ticker", "left_semi"))
-        failure = F.when(F.col("failed"), F.concat("ticker", F.lit(": "), "error"))
-        total = report.agg(
-            F.sort_array(F.collect_list("ticker")).alias("tickers"), F.count_if("failed").alias("failed"),
-            F.concat_ws("; ", F.sort_array(F.collect_list(failure))).alias("message"),
-            F.sum("rows_appended").alias("appended"), F.sum("rows_unchanged").alias("unchanged")).first()
-        finished, n = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), len(total["tickers"])
-        audit = I.audit_row(store.spark, "backfill", started, finished, n, n, 0, total["appended"] or 0,
-                            total["unchanged"] or 0, status="partial" if total["failed"] else "success",
-                            message=total["message"] or None, parameters=parameters | {"tickers": total["tickers"]})
-        store.append("load_log", I.as_load_log(audit.withColumn("tickers_failed", F.lit(total["failed"]).cast("int"))))
+        total = report.agg(F.sum("rows_appended").alias("appended"), F.sum("rows_unchanged").alias("unchanged")).first()
+        finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        errors = outcomes.select("ticker", F.when(F.col("failed"), F.coalesce("error", F.lit(""))).alias("error"))
+        store.append("load_log", I.as_load_log(I.audit_of(
+            errors, "backfill", started, finished, 0, total["appended"] or 0, total["unchanged"] or 0, parameters)))
         return report
     except Exception as exc:
         _log_abort(store, "backfill", started, exc, parameters)

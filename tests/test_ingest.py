@@ -1,6 +1,7 @@
 """Loader scenarios on small hand-made logs and deliveries."""
 
 import datetime as dt
+import json
 import math
 
 import pytest
@@ -206,8 +207,10 @@ def test_fetching_load_with_a_failing_ticker_is_partial(spark):
 
     store = TableStore(spark, new_run_folder(spark, "fetch-load-run"), base)
     out = run_load(store, "backfill", today=dt.date(2024, 1, 5), since=dt.date(2024, 1, 2),
-                   fetcher=fetcher, backoff=0.0, sync_tickers=False)
+                   fetcher=fetcher, backoff=0.0)
     audit = out["audit"].collect()[0]
+    assert [r["ticker"] for r in store.read_written("raw_tickers", schemas.RAW_TICKERS).collect()] == ["HULL"]
+    assert json.loads(audit["metadata"])["tickers"] == ["HULL", "OARS"]
     assert audit["status"] == "partial" and audit["tickers_failed"] == 1
     assert audit["error_message"].startswith("OARS: ")
     assert out["rows_appended"] == 4
