@@ -1,5 +1,6 @@
 """Duplicate removal against plain Python versions of the same definitions."""
 
+import random
 import re
 
 import numpy as np
@@ -136,3 +137,55 @@ def test_passages_go_from_inside_new_lines(spark, docs, no_docs, texts):
         assert row.digest == "own" and all(map(inside, lines[row.doc_id]))
         text = texts[row.doc_id] or ""
         assert (row.text or "") == "".join(c for j, c in enumerate(text) if not any(r.start <= j < r.end for r in row.removed))
+
+
+def without_repeats(texts):
+    """What is left of each text, string by string."""
+    first, out = {}, {}
+    for i, t in sorted(texts.items()):
+        data = t.encode()
+        gone = bytearray(len(data))
+        for p in range(len(data) - 49):
+            if first.setdefault(data[p:p + 50], i) < i:
+                gone[p:p + 50] = b"\1" * 50
+        out[i] = bytes(b for b, g in zip(data, gone) if not g)
+    return out
+
+
+@pytest.mark.parametrize("gathered", [1, 400_000])
+def test_frequent_phrases_are_no_repeats_by_themselves(spark, monkeypatch, gathered):
+    monkeypatch.setattr(suffixes, "GATHERED", gathered)
+    rng = random.Random(11)
+
+    def noise(n):
+        return "".join(rng.choice("abcdefghijklmnop ") for _ in range(n))
+
+    # A phrase of 24 characters stands in every text, a longer passage in a few.
+    phrase, passage = noise(24), noise(70)
+    texts = {i: noise(rng.randrange(60)) + phrase + noise(rng.randrange(60)) for i in range(3000)}
+    for i in range(0, 3000, 500):
+        texts[i] += passage[i // 500:] + phrase
+    got = suffixes.remove_repeated_strings(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(3))
+    assert {r.doc_id: bytes(r.kept) for r in got.collect()} == without_repeats(texts)
+    cuts, often = suffixes.splitters(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"), 8, 1)
+    assert len(often) and len(cuts)
+
+
+def test_repeats_in_texts_of_few_letters(spark):
+    rng = random.Random(12)
+    texts = {i: "".join(rng.choice("ab") * rng.randrange(1, 40) for _ in range(rng.randrange(30))) for i in range(150)}
+    rows = [(i, t, 1, 2, 3) for i, t in texts.items()] + [(None, texts[140] or "b", 1, 2, 3)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, marks int, covers int, copy int")
+    got = suffixes.remove_repeated_strings(docs).collect()
+    assert {r.doc_id: bytes(r.kept) for r in got if r.doc_id is not None} == without_repeats(texts)
+    assert all((r.marks, r.covers, r.copy) == (1, 2, 3) for r in got)
+    assert [r.n_removed for r in got if r.doc_id is None] == [0]
+
+
+def test_sorts_strings_key_by_key():
+    rows = np.random.default_rng(4).integers(0, 2, (500, 24), dtype=np.uint8)
+    rows[:, :20] = rows[:, :1]
+    order, same = suffixes.sort_strings(rows)
+    strings = [bytes(r) for r in rows[order]]
+    assert strings == sorted(strings)
+    assert same.tolist() == [False] + [a == b for a, b in zip(strings, strings[1:])]
