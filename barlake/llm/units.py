@@ -1,9 +1,10 @@
-"""Removal of lines, paragraphs and passages that repeat across documents.
+"""Removal of lines, paragraphs and sentences that repeat across documents.
 
 Units are compared by a digest of their normalised text.  The earliest ranked
 occurrence of a unit stays; every other one is removed, and its place in the
-original text is reported.  Passages are runs of words wherever they begin and
-end, so one is also found inside a line that is otherwise new.
+original text is reported.  Units may be cut further, lines into sentences for
+example: a part goes on its own where the unit around it is new, so a passage is also
+found in the middle of a line.
 """
 
 from __future__ import annotations
@@ -12,70 +13,84 @@ import hashlib
 import re
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm.common import read, saved, sha256_text
-from barlake.llm.suffixes import remove_repeated_strings
 
 LINE, PARAGRAPH = r"\n", r"\n[^\S\n]*\n\s*"
-_NOISE = re.compile(r"[\W_]+")
-SPANS = "array<struct<start:bigint,end:bigint>>"
+SENTENCE = r"[.!?]+[^\S\n]+|[\u3002\uff01\uff1f]+"
+#: Shorter sentences, and lines like them, are common phrases rather than copies.
+MIN_WORDS = 5
 #: A word of letters and digits, or one character of a script that puts no blanks between words.
 _ALONE = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 _WORD = re.compile(rf"[^\W_{_ALONE}]+|[{_ALONE}]")
-#: What goes with the word before it: closing punctuation and blanks, but no line break.
-_TAIL = re.compile(r"(?:[^\s\w]|_)*[^\S\n]*")
+SPANS = "array<struct<start:bigint,end:bigint>>"
 
 
-def unit_digests(docs: DataFrame, separator: str = LINE, min_words: int = 8) -> DataFrame:
-    """``doc_id, start, end, digest`` of every unit of at least ``min_words`` words.
+def unit_digests(docs: DataFrame, separator: str = LINE, min_words: int = 8, inner: str | None = None) -> DataFrame:
+    """``doc_id, unit, part, start, end, digest`` of every unit of at least ``min_words`` words, and of its parts.
 
     Case, punctuation and white space don't count.  ``start`` and ``end`` are
     code point offsets; ``end`` includes the separator after the unit, so
-    cutting a span leaves no empty unit behind.
+    cutting a span leaves no empty unit behind.  ``inner`` separates the parts of a
+    unit; ``part`` tells them from whole units, and ``unit`` is where the unit starts.
     """
-    cut = re.compile(separator)
+    cut, parts = re.compile(separator), re.compile(inner) if inner else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, starts, ends, digests = [], [], [], []
-            for doc_id, value in zip(batch.column("doc_id"), batch.column("text")):
-                text, start = value.as_py() or "", 0
-                stops = [(m.start(), m.end()) for m in cut.finditer(text)] + [(len(text), len(text))]
-                for stop, end in stops:
-                    words = _NOISE.sub(" ", text[start:stop].lower()).split()
-                    if len(words) >= min_words:
-                        ids.append(doc_id.as_py())
-                        starts.append(start)
-                        ends.append(end)
-                        digests.append(hashlib.md5(" ".join(words).encode()).digest())
+            rows: list[tuple] = []
+            for doc_id, value in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                start = 0
+                for stop, end in [*(m.span() for m in cut.finditer(value)), (len(value), len(value))]:
+                    ends = [m.span() for m in parts.finditer(value, start, stop)] if parts else []
+                    found, at = [], start
+                    for left, right in [*ends, (stop, stop)]:
+                        found.append((at, right, _WORD.findall(value[at:left].lower())))
+                        at = right
+                    whole = [w for _, _, words in found for w in words]
+                    for i, (a, b, words) in enumerate([(start, end, whole), *(found if len(found) > 1 else [])]):
+                        if len(words) >= min_words:
+                            rows.append((doc_id, start, i > 0, a, b, hashlib.md5(" ".join(words).encode()).digest()))
                     start = end
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(starts, pa.int64()), pa.array(ends, pa.int64()),
-                 pa.array(digests, pa.binary())], names=["doc_id", "start", "end", "digest"])
+            kinds = {"doc_id": pa.int64(), "unit": pa.int64(), "part": pa.bool_(), "start": pa.int64(), "end": pa.int64(), "digest": pa.binary()}
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds.values())],
+                                             names=list(kinds))
 
-    return docs.filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text").mapInArrow(
-        run, "doc_id bigint, start bigint, end bigint, digest binary")
+    return docs.filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
+        F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, unit bigint, part boolean, start bigint, end bigint, digest binary")
 
 
 def repeated_spans(units: DataFrame) -> DataFrame:
-    """``doc_id, removed``: the spans of each document whose unit stands earlier, by doc_id and then place."""
-    at = F.struct("doc_id", "start")
-    first = units.groupBy("digest").agg(F.min(at).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    later = units.join(first, "digest").filter(at > F.col("first"))
-    return later.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"))
-
+    """``doc_id, removed``: the spans of each document whose unit stands earlier, by doc_id and then place.
 
-def remove_repeats(docs: DataFrame, separator: str = LINE, min_words: int = 8) -> DataFrame:
+    A digest that makes up more than a thousandth of all units would crowd one
+    task of a join.  There are fewer than a thousand of these, so they are broadcast.
+    """
+    units, at = saved(units), F.struct("doc_id", "start")
+    first = saved(units.groupBy("digest").agg(F.min(at).alias("first"), F.count("*").alias("n")).filter("n > 1"))
+    limit = units.count() / 1000
+    often = F.broadcast(first.filter(F.col("n") > limit))
+    seen = units.join(often, "digest").unionByName(
+        units.join(often, "digest", "left_anti").join(first.filter(F.col("n") <= limit), "digest"))
+    span = F.struct("start", "end")
+    later = seen.filter(at > F.col("first")).groupBy("doc_id", "unit").agg(
+        F.max(F.when(~F.col("part"), span)).alias("whole"), F.collect_set(F.when(F.col("part"), span)).alias("parts"))
+    spans = F.when(F.col("whole").isNotNull(), F.array("whole")).otherwise(F.col("parts"))
+    return later.groupBy("doc_id").agg(F.sort_array(F.flatten(F.collect_list(spans))).alias("removed"))
+
+
+def remove_repeats(docs: DataFrame, separator: str = LINE, min_words: int = 8, inner: str | None = None) -> DataFrame:
     """``docs`` with repeated units cut from ``text`` and their original offsets in ``removed``.
 
+    With ``inner``, repeated parts of units that are new as a whole go too.
     ``doc_id`` names a document: rows that repeat an id repeat its text and
     are treated alike.  Documents without an id or text keep what they have.
+    Other columns keep their names and values; a column ``removed`` is replaced.
     """
-    spans = repeated_spans(unit_digests(docs, separator, min_words))
+    spans = repeated_spans(unit_digests(docs, separator, min_words, inner))
     joined = docs.drop("removed").join(spans, "doc_id", "left")
     removed = F.coalesce("removed", F.array().cast(SPANS))
     pieces = F.transform(removed, lambda s, i: F.substr(
@@ -87,71 +102,9 @@ def remove_repeats(docs: DataFrame, separator: str = LINE, min_words: int = 8) -
         removed.alias("removed"))
 
 
-def _words(docs: DataFrame) -> DataFrame:
-    """``doc_id, text`` with the lower-case words of each text, one blank between them."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            plain = [" ".join(_WORD.findall(t.as_py())).lower() for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(plain, pa.string())], names=["doc_id", "text"])
-
-    return docs.filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
-        F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, text string")
-
-
-def _places(text: str, runs: list[dict]) -> list[tuple[int, int]]:
-    """Spans of ``text`` whose words lie whole in ``runs``, byte ranges of what ``_words`` makes of it."""
-    found = [m.span() for m in _WORD.finditer(text)]
-    sizes = np.array([len(text[a:b].lower().encode()) for a, b in found], np.int64)
-    ends = np.cumsum(sizes + 1) - 1
-    starts, out = ends - sizes, []
-    for run in runs:
-        first, last = np.searchsorted(starts, run["start"]), np.searchsorted(ends, run["end"], "right") - 1
-        if first <= last:
-            start, end = found[first][0], _TAIL.match(text, found[last][1]).end()
-            whole = text[end:end + 1] == "\n" and text[:start][-1:] in ("", "\n")
-            out.append((start, end + whole))
-    return out
-
-
-def remove_passages(docs: DataFrame, min_words: int = 1) -> DataFrame:
-    """``docs`` with repeated lines and passages cut from ``text`` and their original offsets in ``removed``.
-
-    A line of at least ``min_words`` words goes when it stands earlier.  So does
-    every run of words that an earlier document has, wherever it lies in a line,
-    when the words with single blanks between them take ``suffixes.LENGTH`` bytes
-    or more.  Case, punctuation and white space don't count.  Rows that repeat a
-    ``doc_id`` are treated alike; documents without an id or text keep what they have.
-    """
-    lines = repeated_spans(saved(unit_digests(docs, LINE, min_words)))
-    runs = remove_repeated_strings(_words(docs)).filter(F.size("spans") > 0).groupBy("doc_id").agg(
-        F.first("spans").alias("_runs"))
-    joined = docs.drop("removed").join(lines, "doc_id", "left").join(runs, "doc_id", "left")
-    kept = [c for c in docs.columns if c not in ("text", "removed")]
-    span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, removed = [], []
-            for text, units, runs in zip(*(batch.column(c).to_pylist() for c in ("text", "removed", "_runs"))):
-                spans: list[dict] = []
-                for a, b in sorted([(u["start"], u["end"]) for u in units or ()] + (_places(text, runs) if runs else [])):
-                    if spans and a < spans[-1]["end"]:
-                        spans[-1]["end"] = max(b, spans[-1]["end"])
-                    else:
-                        spans.append({"start": a, "end": b})
-                edges = [0, *(x for s in spans for x in (s["start"], s["end"])), None]
-                texts.append("".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])) if spans else text)
-                removed.append(spans)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(texts, pa.string()), pa.array(removed, span)],
-                                             names=[*kept, "text", "removed"])
-
-    schema = docs.select(*kept, "text", F.lit(None).cast(SPANS).alias("removed")).schema
-    return joined.select(*kept, "text", "removed", "_runs").mapInArrow(cut, schema)
-
-
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where every document repeats a line or passage of an earlier one, and what is left of it."""
-    docs = read(spark, tables_dir, "documents").select("doc_id", "text", F.length("text").cast("long").alias("n_chars"))
-    return remove_passages(docs).select(
-        "doc_id", "n_chars", F.size("removed").cast("long").alias("n_removed"), "removed",
-        F.length("text").cast("long").alias("kept_chars"), sha256_text(F.coalesce("text", F.lit(""))).alias("kept_sha256"))
+    """Where every document repeats lines or sentences of an earlier one, and what is left of it."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return remove_repeats(docs, LINE, MIN_WORDS, SENTENCE).select(
+        "doc_id", F.size("removed").cast("long").alias("n_removed"), "removed",
+        F.length(F.coalesce("text", F.lit(""))).cast("long").alias("kept_chars"), sha256_text(F.coalesce("text", F.lit(""))).alias("kept_sha256"))

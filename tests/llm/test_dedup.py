@@ -122,21 +122,44 @@ def test_a_repeat_goes_from_every_place_of_a_document(spark):
     assert kept == {1: rows[0][1], 2: rows[1][1].replace(shared, "")}
 
 
-def test_passages_go_from_inside_new_lines(spark, docs, no_docs, texts):
+def plain_removal(texts, min_words):
+    """Spans of repeated lines, and of repeated sentences in other lines, and what is left."""
+    units = []
+    for i, t in texts.items():
+        start = 0
+        for line in re.findall(r"[^\n]*\n|[^\n]+$", t or ""):
+            ends = [m.end() for m in re.finditer(r"[.!?]+[^\S\n]+|[。！？]+", line.rstrip("\n"))] + [len(line.rstrip("\n"))]
+            units.append((i, start, 0, start, start + len(line), line))
+            if len(ends) > 1:
+                units += [(i, start, 1, start + a, start + b, line[a:b]) for a, b in zip([0, *ends], ends)]
+            start += len(line)
+    first, spans = {}, {i: set() for i in texts}
+    words = [" ".join(re.findall(r"[\u3400-\u9fff]|[^\W_\u3400-\u9fff]+", u[5].lower())) for u in units]
+    for u, w in sorted(zip(units, words)):
+        first[w] = min(first.get(w, (u[0], u[3])), (u[0], u[3]))
+    gone = [u for u, w in zip(units, words) if len(w.split()) >= min_words and (u[0], u[3]) > first[w]]
+    for i, unit, part, start, end, _ in gone:
+        if not part or not any(u[:3] == (i, unit, 0) for u in gone):
+            spans[i].add((start, end))
+    return {i: (sorted(s), "".join(c for j, c in enumerate(texts[i] or "") if not any(a <= j < b for a, b in s))) for i, s in spans.items()}
+
+
+def test_repeated_sentences_go_from_inside_new_lines(spark, texts):
     passage = "the copper bridge over the quiet river opened again last winter and nobody came"
-    rows = [(1, f"Seven lamps. {passage}\nshort line\nİstanbul 河上的銅橋去年冬天又開放了沒有人來看它"),
-            (2, f"Later she wrote: {passage.title().replace(' Over', ', over')}! \"Thunder\" followed.\nSHORT line.\nİ say 河上的銅橋去年冬天又開放了沒有人來看它吧\nend"),
-            (3, None), (None, passage)]
-    got = {r.doc_id: r for r in units.remove_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
-    assert [got[i].text for i in (1, 3, None)] == [rows[0][1], None, passage]
-    assert got[2].text == 'Later she wrote: "Thunder" followed.\nİ say 吧\nend'
-    assert units.remove_passages(no_docs).count() == 0
-    lines = {r.doc_id: r.removed for r in units.remove_repeats(docs).collect()}
-    for row in units.remove_passages(docs).collect():
-        inside = lambda s: any(r.start <= s.start and s.end <= r.end for r in row.removed)
-        assert row.digest == "own" and all(map(inside, lines[row.doc_id]))
-        text = texts[row.doc_id] or ""
-        assert (row.text or "") == "".join(c for j, c in enumerate(text) if not any(r.start <= j < r.end for r in row.removed))
+    river = "河上的銅橋去年冬天又開放了。"
+    made = {1: f"Seven lamps. {passage}. Then what?\nshort line\nİstanbul。{river}", 2: None, 3: "",
+            4: f"Later she wrote... {passage.title().replace(' Over', ', over')}!  \"Thunder\" followed.\nSHORT line.\nİ say。{river}吧\nend",
+            5: f"{passage}\n{passage}. {passage}.\nshort line"}
+    rng = random.Random(3)
+    lines = [" ".join(rng.choice(["The river rose.", "It is a long way to the sea!", "No.", "we walked home through seven quiet gardens"])
+                      for _ in range(3)) for _ in range(30)]
+    made |= {i: "\n".join(rng.choice(lines) for _ in range(rng.randrange(6))) for i in range(10, 60)}
+    want = plain_removal(made, 5)
+    docs = spark.createDataFrame([(i, t, "own") for i, t in made.items()] + [(None, passage, "own")], "doc_id bigint, text string, unit string")
+    got = units.remove_repeats(docs, units.LINE, 5, units.SENTENCE).collect()
+    assert {r.doc_id: ([tuple(s) for s in r.removed], r.text or "") for r in got if r.doc_id} == want
+    assert want[4][1] == 'Later she wrote... "Thunder" followed.\nSHORT line.\nİ say。吧\nend'
+    assert [(r.text, r.unit) for r in got if r.doc_id is None] == [(passage, "own")]
 
 
 def without_repeats(texts):
