@@ -27,6 +27,7 @@ SHORT, SHORT_LEVEL = 1024, 12
 #: A runner-up within this share of the winner's size makes an answer unreliable.
 MARGIN = 0.01
 UNKNOWN = "und"
+#: Letters, and number signs such as a half or a Roman numeral, which ``isalpha`` tells apart.
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -53,7 +54,9 @@ def classify(docs: DataFrame, samples: Mapping[str, str], margin: float = MARGIN
 
     ``score`` is 0.5 when two languages do equally well and nears 1 as the
     runner-up needs more space.  A NULL text or one without a letter gets
-    ``und`` and score 0, as every text does when there are no samples.
+    ``und`` and score 0, as every text does when there are no samples.  Rows are
+    judged one by one, repeated ones alike; of languages that do equally well the
+    first by name wins.  An empty table gives an empty one.
     """
     langs = sorted(samples)
     packed = docs.sparkSession.sparkContext.broadcast([samples[x].encode() for x in langs])
@@ -80,7 +83,7 @@ def classify(docs: DataFrame, samples: Mapping[str, str], margin: float = MARGIN
             found = []
             for text in batch.column("text"):
                 value = text.as_py()
-                if not langs or not value or not _LETTER.search(value):
+                if not langs or not value or not any(m.group().isalpha() for m in _LETTER.finditer(value)):
                     found.append((UNKNOWN, 0.0, False))
                     continue
                 data = value.lower().encode()

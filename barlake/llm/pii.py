@@ -143,8 +143,10 @@ def find(docs: DataFrame, kinds: tuple[Kind, ...] = BASE + EXTRA, threshold: flo
     NULL and empty texts have no spans.  An existing column ``pii`` is replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    with_text = docs.drop("pii").withColumn("_t", text)
-    return with_text.withColumn("pii", F.concat(*[matches(F.col("_t"), k, threshold) for k in kinds])).drop("_t")
+    # A name longer than any other, so it hides no column.
+    own = "_" + max(docs.columns, key=len)
+    with_text = docs.drop("pii").withColumn(own, text)
+    return with_text.withColumn("pii", F.concat(*[matches(F.col(own), k, threshold) for k in kinds])).drop(own)
 
 
 def document_pii(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,4 +158,4 @@ def document_pii(spark: SparkSession, tables_dir: str) -> DataFrame:
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     return found.select("doc_id", *[count(n) for n in base],
                         sha256_text(joined(F.filter("pii", lambda s: s["kind"].isin(base)))).alias("base_sha256"),
-                        joined(F.col("pii")).alias("spans"))
+                        joined(F.col("pii")).alias("spans"), F.size("pii").cast("long").alias("n_spans"))

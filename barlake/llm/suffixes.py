@@ -30,9 +30,11 @@ from barlake.llm.tokens import prefix_hashes, range_hashes, text_slices
 
 LENGTH, LEAD = 50, 20
 #: Bytes of text whose marks one task sorts, and bytes sampled for each such task.
-BUCKET_BYTES, SAMPLE_BYTES = 16_000_000, 160_000
+BUCKET_BYTES, SAMPLE_BYTES = 12_000_000, 120_000
 #: Marks that one row for each range carries together, at least.
-GATHERED = 400_000
+GATHERED = 200_000
+#: Rows of bytes copied at once, which bounds what a copy takes besides its result.
+AT_ONCE = 1 << 16
 #: A mark has at most so many strings, and its piece of text so many bytes, filled up to whole sort keys.
 STRINGS = LENGTH - LEAD + 1
 PIECE, WIDTH = LENGTH + STRINGS - 1, 88
@@ -195,7 +197,9 @@ def _pieces(data: np.ndarray, low: np.ndarray, strings: np.ndarray) -> np.ndarra
     """The text around each mark as a row of bytes; after it come zeros, then how many strings it has."""
     out = np.zeros((len(low), WIDTH), np.uint8)
     every = sliding_window_view(np.r_[data, np.zeros(PIECE, np.uint8)], PIECE)
-    out[:, :PIECE] = every[low] * (np.arange(PIECE) < (strings + LENGTH - 1)[:, None])
+    for at in range(0, len(low), AT_ONCE):
+        part = slice(at, at + AT_ONCE)
+        out[part, :PIECE] = every[low[part]] * (np.arange(PIECE) < (strings[part] + LENGTH - 1)[:, None])
     out[:, -1] = strings
     return out
 
@@ -238,7 +242,9 @@ def _repeated_strings(pieces: np.ndarray, first: np.ndarray) -> np.ndarray:
     piece = np.repeat(np.arange(len(pieces)), count)
     at = np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count)
     strings = np.zeros((len(piece), -(-LENGTH // 8) * 8), np.uint8)
-    strings[:, :LENGTH] = sliding_window_view(pieces, LENGTH, axis=1)[piece, at]
+    for begin in range(0, len(piece), AT_ONCE):
+        part = slice(begin, begin + AT_ONCE)
+        strings[part, :LENGTH] = sliding_window_view(pieces, LENGTH, axis=1)[piece[part], at[part]]
     group, earliest, _ = _first_documents(strings, first[piece])
     out = np.zeros((len(pieces), STRINGS), bool)
     out[piece, at] = earliest[group] < first[piece]
