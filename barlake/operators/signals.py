@@ -17,6 +17,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -109,7 +112,7 @@ def _full_mean(c: str, p: SignalParams, n: int) -> Column:
 
 # Column builders.  Each signal is defined once here; the single-signal
 # functions and ``per_ticker_signals`` select the same expressions, the
-# latter in three window levels so Spark needs only three Window operators.
+# latter in two window levels so Spark needs only two Window operators.
 
 def _return_cols(p: SignalParams) -> list[Column]:
     px = F.col(p.price)
@@ -171,13 +174,6 @@ def _prev_ma_cols(p: SignalParams) -> list[Column]:
             F.lag("ma_slow").over(_w(p)).alias("__prev_slow")]
 
 
-def _vol_window_col(p: SignalParams) -> Column:
-    n = p.vol_percentile_lookback
-    frame = _last(p, n)
-    rv = F.col("realized_vol")
-    return F.when(F.count(rv).over(frame) == n, F.collect_list(rv).over(frame)).alias("__vol_window")
-
-
 def _trend_cols(p: SignalParams) -> list[Column]:
     f, s = F.col("ma_fast"), F.col("ma_slow")
     pf, ps = F.col("__prev_fast"), F.col("__prev_slow")
@@ -187,11 +183,11 @@ def _trend_cols(p: SignalParams) -> list[Column]:
             F.when(all_four, (f < s) & (pf >= ps)).alias("death_cross")]
 
 
-def _vol_percentile_col(p: SignalParams) -> Column:
-    rv = F.col("realized_vol")
-    share = (F.size(F.filter("__vol_window", lambda x: x <= rv)).cast("double")
-             / F.lit(float(p.vol_percentile_lookback)))
-    return F.when(F.col("__vol_window").isNotNull(), share).alias("vol_percentile")
+def _share_at_or_below(values: np.ndarray, n: int) -> np.ndarray:
+    """For each value from the ``n``-th on, the share of the last ``n`` that are no larger."""
+    # NaN counts as the largest value, as in SQL.
+    values = np.where(np.isnan(values), np.inf, values)
+    return (sliding_window_view(values, n) <= values[n - 1:, None]).sum(axis=1) / n
 
 
 def _volume_cols(p: SignalParams) -> list[Column]:
@@ -248,10 +244,25 @@ def volatility_percentile(vols: DataFrame, p: SignalParams = DEFAULT) -> DataFra
     """Share of the last ``lookback`` volatilities, current included, at or below the current one.
 
     All ``lookback`` values must be present, so the result lies in
-    ``[1/lookback, 1]``.  The window list is dropped right after use.
+    ``[1/lookback, 1]``.  A window function can't compare a frame with its
+    current row, so Spark would copy the whole frame to every row; instead a
+    ticker's history, bounded by its trading days, is ranked at once.
     """
-    staged = vols.select("*", _vol_window_col(p))
-    return staged.select("*", _vol_percentile_col(p)).drop("__vol_window")
+    n = p.vol_percentile_lookback
+
+    def per_ticker(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by(p.time)
+        known = rows.column("realized_vol").is_valid().to_numpy()
+        out, last = np.full(len(rows), np.nan), np.cumsum(known)
+        if len(rows) >= n:
+            full = last[n - 1:] - np.r_[0, last[:len(rows) - n]] == n
+            shares = _share_at_or_below(rows.column("realized_vol").to_numpy(), n)
+            out[n - 1:] = np.where(full, shares, np.nan)
+        return rows.append_column("vol_percentile", pa.array(out, pa.float64(), from_pandas=True))
+
+    vols = vols.drop("vol_percentile")
+    schema = vols.select("*", F.lit(None).cast("double").alias("vol_percentile")).schema
+    return vols.groupBy(p.key).applyInArrow(per_ticker, schema)
 
 
 def volume_stats(bars: DataFrame, p: SignalParams = DEFAULT) -> DataFrame:
@@ -350,24 +361,27 @@ def directional_index(bars: DataFrame, period: int = 14) -> DataFrame:
                                            for c in ("plus_di", "minus_di", "adx")])
 
 
-def per_ticker_signals(bars: DataFrame, p: SignalParams = DEFAULT) -> DataFrame:
+def per_ticker_signals(bars: DataFrame, p: SignalParams = DEFAULT, percentile: bool = True) -> DataFrame:
     """All per-ticker signal columns on each bar, sharing one shuffle by ticker.
 
-    Three window levels: lags, means, deviations and the volume baseline
+    Two window levels: lags, means, deviations and the volume baseline
     over the prices; then RSI, volatility and the previous averages over
-    the first level's changes; then the volatility window.  Columns that
-    need no window are computed in the final projection.
+    the first level's changes.  The volatility percentile follows, on
+    rows that already lie together by ticker.  Without ``percentile`` every
+    column is a plain expression, so a job that reads few computes few.
     """
     cols = list(bars.columns)
     level1 = by_key(bars, p).select(
         "*", *_return_cols(p), *_ma_cols(p), _zscore_col(p), _volume_base_col(p),
         _change_col(p), _log_return_col(p))
     level2 = level1.select("*", _rsi_col(p), _vol_col(p), *_prev_ma_cols(p))
-    level3 = level2.select("*", _vol_window_col(p))
-    return level3.select(
-        *cols, *[f"return_{h}d" for h in p.return_horizons], "ma_fast", "ma_slow",
-        *_trend_cols(p), "rsi", "zscore", "realized_vol", _vol_percentile_col(p),
-        "avg_volume_prior", *_volume_cols(p))
+    before = [*cols, *[f"return_{h}d" for h in p.return_horizons], "ma_fast", "ma_slow",
+              "above_slow_ma", "golden_cross", "death_cross", "rsi", "zscore", "realized_vol"]
+    level3 = level2.select("*", *_trend_cols(p), *_volume_cols(p))
+    after = ["avg_volume_prior", "volume_ratio", "volume_spike"]
+    if not percentile:
+        return level3.select(*before, *after)
+    return volatility_percentile(level3.select(*before, *after), p).select(*before, "vol_percentile", *after)
 
 
 def momentum_ranks(rets: DataFrame, p: SignalParams = DEFAULT) -> DataFrame:

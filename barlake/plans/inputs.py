@@ -12,9 +12,13 @@ from barlake import schemas
 from barlake.operators.marts import signal_frame
 from barlake.operators.signals import DEFAULT, SignalParams
 from barlake.operators.staging import clean_prices
+from barlake.session import new_run_folder
 from barlake.sources.store import TableStore
 
 
+SIGNAL_INPUTS = ("date", "ticker", "adj_close", "volume")
+
+
 def store(spark: SparkSession, tables_dir: str) -> TableStore:
     """A read-only view of the folder's tables."""
     return TableStore(spark, None, tables_dir)
@@ -28,7 +32,14 @@ def clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_prices(table(spark, tables_dir, "raw_prices"))
 
 
+def stored_clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What signals need of the clean bars, written once for jobs that read them on two sides of a join."""
+    folder = new_run_folder(spark, "clean-bars")
+    clean_bars(spark, tables_dir).select(*SIGNAL_INPUTS).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def full_signal_frame(spark: SparkSession, tables_dir: str,
                       p: SignalParams = DEFAULT) -> DataFrame:
-    bars = clean_bars(spark, tables_dir)
+    bars = stored_clean_bars(spark, tables_dir)
     return signal_frame(bars, table(spark, tables_dir, "benchmark_map"), p)

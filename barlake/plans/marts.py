@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from barlake.operators import history as H
 from barlake.operators import marts as M
 from barlake.operators import universe as U
+from barlake.operators.signals import per_ticker_signals
 from barlake.operators.staging import current_tickers
-from barlake.plans.inputs import clean_bars, full_signal_frame, table
+from barlake.plans.inputs import clean_bars, full_signal_frame, stored_clean_bars, table
 from barlake.plans.prices import CLEAN_DAILY_PRICES_SQL
 from barlake.plans.signals import SIGNALS_SQL_BASE
 from barlake.sources.store import TableStore
@@ -49,7 +50,7 @@ def _run_store(spark: SparkSession, tables_dir: str, purpose: str) -> TableStore
 
 
 def return_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    bars = clean_bars(spark, tables_dir)
+    bars = stored_clean_bars(spark, tables_dir)
     return M.return_fact(bars, table(spark, tables_dir, "benchmark_map"))
 
 
@@ -81,7 +82,7 @@ def signal_fact_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.market_breadth(full_signal_frame(spark, tables_dir))
+    return M.market_breadth(per_ticker_signals(clean_bars(spark, tables_dir), percentile=False))
 
 
 def market_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,7 +118,7 @@ def ticker_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sector_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Breadth per date and sector of the ticker dimension."""
-    frame = full_signal_frame(spark, tables_dir)
+    frame = per_ticker_signals(clean_bars(spark, tables_dir), percentile=False)
     return M.sector_breadth(frame, dimension(spark, tables_dir))
 
 

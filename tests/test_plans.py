@@ -8,8 +8,8 @@ import pytest
 from barlake.plans import digest, marts, prices, quality, signals
 from tests.conftest import data_root
 
-PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
-                "PythonUDF")
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "FlatMapGroupsInArrow",
+                "MapInPandas", "MapInArrow", "PythonUDF")
 
 
 def plan(df) -> str:
@@ -22,15 +22,14 @@ def tables():
 
 
 def test_signal_frame_shuffles_once_per_axis_and_side(spark, tables):
-    """The log is cleaned once for the universe and once for the benchmark tickers that it is joined with."""
+    """Clean bars are stored once and read for the universe and for the benchmark tickers that it is joined with."""
     p = plan(marts.wide_signal_table(spark, tables))
     shuffles = re.findall(r"Exchange (hashpartitioning\([^)]*\))[^\n]*?(ENSURE_REQUIREMENTS|REPARTITION_BY_NUM)", p)
     keys = sorted(re.sub(r"#\d+", "", s) for s, _ in shuffles)
     big = [k for k in keys if "benchmark" not in k]
-    assert big.count("hashpartitioning(date, ticker, 8)") == 2, keys
-    assert any(k.startswith("hashpartitioning(ticker") for k in big), keys
-    assert any(k.startswith("hashpartitioning(date, 8") for k in big), keys
-    assert len(re.findall(r"FileScan parquet[^\n]*raw_prices", p)) == 2
+    # One by ticker for the windows, one by date for the ranks, and both sides of the semi-join with the benchmarks.
+    assert big == ["hashpartitioning(date, 8)"] + 3 * ["hashpartitioning(ticker, 8)"], keys
+    assert len(re.findall(r"FileScan parquet[^\n]*clean-bars", p)) == 2 and "raw_prices" not in p
 
 
 def test_dedup_limits_before_the_shuffle(spark, tables):
@@ -39,8 +38,8 @@ def test_dedup_limits_before_the_shuffle(spark, tables):
 
 
 @pytest.mark.parametrize("fn", [
-    prices.clean_daily_prices, signals.momentum_ranks, signals.volatility_percentile,
-    signals.relative_strength, marts.wide_signal_table, digest.digest_flags,
+    prices.clean_daily_prices, signals.momentum_ranks, signals.moving_averages,
+    signals.relative_strength, marts.return_fact, marts.breadth,
     digest.headline_parse, quality.restatement_audit, quality.trading_gaps,
     signals.approx_momentum_ranks,
 ], ids=lambda f: f.__name__)
@@ -49,6 +48,16 @@ def test_no_python_in_the_plan(spark, tables, fn):
     assert not any(node in p for node in PYTHON_NODES)
 
 
+@pytest.mark.parametrize("fn", [signals.volatility_percentile, marts.wide_signal_table, digest.digest_flags],
+                         ids=lambda f: f.__name__)
+def test_only_the_volatility_percentile_runs_in_python(spark, tables, fn):
+    """It takes whole tickers from the windows before it, without another shuffle."""
+    p = plan(fn(spark, tables))
+    assert [node for node in PYTHON_NODES if node in p] == ["FlatMapGroupsInArrow"] and p.count("FlatMapGroupsInArrow") == 1
+    above = p[p.index("FlatMapGroupsInArrow"):]
+    assert above.index("Window") < above.index("Exchange")
+
+
 def test_filters_and_pruning_reach_the_scan(spark, tables):
     pit = plan(prices.point_in_time(spark, tables))
     assert re.search(r"PushedFilters: \[[^\]]*_loaded_at", pit)
