@@ -22,7 +22,10 @@ from barlake.sources.store import TableStore
 
 
 def run_steps(spark: SparkSession, folder: str, steps: dict[str, Callable[[], None]]) -> list[str]:
-    """Run ``steps`` in order, save those that an unfinished run before this one has behind it; returns those run."""
+    """Run ``steps`` in order and return the names of those that ran.
+
+    Steps that an unfinished run before this one completed are skipped.
+    """
     journal, run = latest_record(spark, folder), []
     done = journal["done"] if journal and journal["done"] != list(steps) else []
     for name, step in steps.items():
