@@ -55,6 +55,12 @@ def relative_strength(rets: DataFrame, bars: DataFrame, benchmark_map: DataFrame
     bench_bars = bars.join(benchmark_tickers(benchmark_map, fallback), "ticker", "left_semi")
     bench_rets = S.returns(bench_bars, S.SignalParams(
         horizons=p.relative_horizons, key=p.key, time=p.time, price=p.price))
+    return against_benchmarks(rets, bench_rets, benchmark_map, p, fallback)
+
+
+def against_benchmarks(rets: DataFrame, bench_rets: DataFrame, benchmark_map: DataFrame,
+                       p: S.SignalParams = S.DEFAULT, fallback: str = DEFAULT_BENCHMARK) -> DataFrame:
+    """:func:`relative_strength` when the benchmarks' returns are known already."""
     right = bench_rets.select(
         F.col(p.time).alias("__b_date"), F.col(p.key).alias("__b_ticker"),
         *[F.col(f"return_{h}d").alias(f"__b_return_{h}d") for h in p.relative_horizons])
@@ -86,22 +92,23 @@ def return_fact(bars: DataFrame, benchmark_map: DataFrame, p: S.SignalParams = S
         *[f"relative_return_{h}d" for h in p.relative_horizons])
 
 
-def wide_signals(frame: DataFrame, p: S.SignalParams = S.DEFAULT) -> DataFrame:
-    """One row per bar with the published signals as doubles (flags as 1.0/0.0)."""
+def wide_signals(frame: DataFrame, p: S.SignalParams = S.DEFAULT,
+                 names: tuple[str, ...] | None = None) -> DataFrame:
+    """One row per bar with the published signals, or those in ``names``, as doubles (flags as 1.0/0.0)."""
     return frame.select(
         "date", "ticker",
-        *[F.col(n).cast("double").alias(n) for n in signal_names(p)])
+        *[F.col(n).cast("double").alias(n) for n in names or signal_names(p)])
 
 
 def signal_fact(wide: DataFrame, p: S.SignalParams = S.DEFAULT,
-                keep: tuple[str, ...] = ()) -> DataFrame:
+                keep: tuple[str, ...] = (), names: tuple[str, ...] | None = None) -> DataFrame:
     """Long form ``(date, ticker, signal_name, value)`` of the computable signals.
 
     NULL means "not computable" and gives no row; zeros are kept.  The
     unpivot is a per-row expansion with no shuffle; ``keep`` carries extra
     columns (such as a partition column) through it.
     """
-    long = wide.unpivot(["date", "ticker", *keep], list(signal_names(p)), "signal_name", "value")
+    long = wide.unpivot(["date", "ticker", *keep], list(names or signal_names(p)), "signal_name", "value")
     return long.filter(F.col("value").isNotNull())
 
 

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake import schemas
 from barlake.operators import digest as D
 from barlake.operators.history import read_fact
 from barlake.plans import digest, ingest, transform
@@ -46,7 +47,7 @@ def publish_digest(store: TableStore, as_of: dt.date, th: D.ScreenThresholds = D
     rows = store.path(f"digest_rows/{as_of}")
     digest.screen(D.pivot_signals(day), store.read("news_feed"), th).write.mode("overwrite").parquet(rows)
     dates = store.spark.createDataFrame([(as_of,)], "date date")
-    breadth = store.spark.read.parquet(store.path(transform.BREADTH))
+    breadth = read_fact(store.spark, store.path(transform.BREADTH), schemas.BREADTH.names)
     documents = D.render_digests(store.spark.read.parquet(rows), D.breadth_context(breadth, dates), dates)
     digest.write_documents(documents, store)
 

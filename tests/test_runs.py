@@ -51,7 +51,7 @@ def test_nightly_then_daily_load_then_incremental(spark):
     recent = dt.timedelta(days=3)
     window = lambda df: df.filter(F.col("date") >= stored_latest - recent)
     assert _same(window(facts), window(fresh))
-    breadth = spark.read.parquet(store.path(PT.BREADTH))
+    breadth = PT.H.read_fact(spark, store.path(PT.BREADTH), schemas.BREADTH.names)
     assert _same(breadth.select(*M.market_breadth(fresh.limit(0).sparkSession.createDataFrame(
         [], "date date, above_slow_ma boolean, return_21d double, volume_spike boolean")).columns),
         M.market_breadth(M.signal_frame(clean_prices(raw), bm)))
