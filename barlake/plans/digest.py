@@ -181,6 +181,11 @@ def flag_forward_returns(spark: SparkSession, tables_dir: str, horizon: int = 5)
     return D.flag_performance(flags, fwd, horizon)
 
 
+def flag_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Since when and for how long each screening rule has flagged a ticker."""
+    return D.flag_episodes(_wide(spark, tables_dir))
+
+
 def _signal_fact_cte() -> str:
     from barlake.plans.marts import SIGNAL_FACT_BUILD_SQL
 
@@ -191,11 +196,16 @@ _PIVOT_COLUMNS = ",\n  ".join(
     f"max(CASE WHEN isnan(value) THEN NULL ELSE value END) FILTER (WHERE signal_name = '{n}') AS {n}"
     for n in SIGNAL_NAMES)
 
-# The long signal fact pivoted back to one row per bar.
-SIGNAL_PIVOT_SQL = f"""
+
+def _pivot_sql(fact: str) -> str:
+    return f"""
 SELECT date, ticker,
   {_PIVOT_COLUMNS}
-FROM ({_signal_fact_cte()}) GROUP BY date, ticker"""
+FROM ({fact}) GROUP BY date, ticker"""
+
+
+# The long signal fact pivoted back to one row per bar.
+SIGNAL_PIVOT_SQL = _pivot_sql(_signal_fact_cte())
 
 # Signal rows of the latest date in the fact.
 SIGNAL_DATE_SELECT_SQL = f"""
@@ -212,9 +222,15 @@ _RULES = """list_filter([
     CASE WHEN vol_percentile >= 0.9 THEN 'vol_percentile' END,
     CASE WHEN abs(relative_return_21d) >= 0.05 THEN 'relative_return' END], lambda x: x IS NOT NULL)"""
 
-_FLAGS_SQL = f"""
+
+def flags_sql(fact: str) -> str:
+    """Flagged bars of the signal fact that the query ``fact`` gives."""
+    return f"""
 SELECT date, ticker, reasons, len(reasons)::INTEGER AS reason_count FROM (
-  SELECT date, ticker, {_RULES} AS reasons FROM ({SIGNAL_PIVOT_SQL})) WHERE len(reasons) > 0"""
+  SELECT date, ticker, {_RULES} AS reasons FROM ({_pivot_sql(fact)})) WHERE len(reasons) > 0"""
+
+
+_FLAGS_SQL = flags_sql(_signal_fact_cte())
 
 # Bars where at least one screening rule fires.
 DIGEST_FLAGS_SQL = _FLAGS_SQL
@@ -235,6 +251,16 @@ SELECT reason_code, count(*)::BIGINT AS flags, count(fwd)::BIGINT AS with_forwar
   avg(fwd) AS avg_forward_5d, avg((fwd > 0)::DOUBLE) AS hit_rate
 FROM r LEFT JOIN c USING (date, ticker) GROUP BY reason_code""".replace("{clean}", CLEAN_DAILY_PRICES_SQL)
 
+# Unbroken runs of bars that carry the same rule code.
+FLAG_EPISODES_SQL = f"""
+WITH b AS (SELECT date, ticker, row_number() OVER w AS n, lead(date) OVER w IS NULL AS latest
+           FROM ({CLEAN_DAILY_PRICES_SQL}) WINDOW w AS (PARTITION BY ticker ORDER BY date)),
+f AS (SELECT date, ticker, unnest(reasons) AS reason_code FROM ({_FLAGS_SQL})),
+r AS (SELECT *, n - row_number() OVER (PARTITION BY ticker, reason_code ORDER BY n) AS run FROM f JOIN b USING (date, ticker))
+SELECT ticker, reason_code, min(date) AS start_date, max(date) AS end_date, count(*)::BIGINT AS bars,
+  bool_or(latest) AS is_open
+FROM r GROUP BY ticker, reason_code, run"""
+
 _PARSED_SQL = """
 SELECT item_id, ticker, fetched_on, feed_pos,
   CASE WHEN nested THEN payload->>'$.content.title' ELSE payload->>'$.title' END AS title,
