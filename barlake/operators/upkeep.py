@@ -39,3 +39,31 @@ def stale_adjustments(bars: DataFrame, actions: DataFrame, today) -> DataFrame:
     stale = bars.join(last, "ticker").filter(F.col("last_action") > F.greatest("date", F.to_date("_loaded_at")))
     return stale.groupBy("ticker").agg(F.min("date").alias("backfill_from"), F.count("*").alias("stale_bars"),
                                        F.max("last_action").alias("last_action"))
+
+
+def rebuilt_adjustments(bars: DataFrame) -> DataFrame:
+    """``date, ticker, adj_close, rebuilt_adj_close`` from stored closes, dividends and splits.
+
+    A stored close already contains the splits up to the day it was loaded.  So
+    it is divided by those after both its date and that day, and then scaled down by every
+    later dividend's share of the close before it.  A split ratio of 0 or less and
+    a dividend as large as the close before it change nothing.
+    """
+    latest_first = Window.partitionBy("ticker").orderBy(F.desc("at"), F.desc("is_bar"))
+    so_far = latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ratio = F.when(F.col("split_ratio") > 0, F.col("split_ratio")).otherwise(F.lit(1.0))
+    # Bars look up the splits after their own moment: both kinds of row lie in one order, a day's bars before its splits.
+    looking = bars.select("ticker", F.greatest("date", F.to_date("_loaded_at")).alias("at"), F.lit(True).alias("is_bar"),
+                          F.lit(1.0).alias("ratio"), F.struct("date", "close", "adj_close", "dividend").alias("bar"))
+    splits = bars.filter(ratio != 1.0).select(
+        "ticker", F.col("date").alias("at"), F.lit(False).alias("is_bar"), ratio.alias("ratio"))
+    split = F.product("ratio").over(so_far)
+    placed = looking.unionByName(splits, allowMissingColumns=True).withColumn("split", split).filter("is_bar")
+    now = placed.select("ticker", "bar.date", "bar.adj_close", (F.col("bar.close") / F.col("split")).alias("close"),
+                        (F.col("bar.dividend") / F.col("split")).alias("dividend"))
+    before = F.lag("close").over(Window.partitionBy("ticker").orderBy("date"))
+    kept = F.when((F.col("dividend") > 0) & (before > 0) & (F.col("dividend") < before), 1 - F.col("dividend") / before)
+    later = Window.partitionBy("ticker").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    factors = now.withColumn("factor", F.coalesce(kept, F.lit(1.0)))
+    return factors.select("date", "ticker", "adj_close", (
+        F.col("close") * F.coalesce(F.product("factor").over(later), F.lit(1.0))).alias("rebuilt_adj_close"))
