@@ -39,10 +39,14 @@ def sample_texts(labelled: DataFrame, chars: int = SAMPLE_CHARS, per_doc: int =
     """
     drawn = (labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
              .select("lang", F.lower(F.substring("text", 1, per_doc)).alias("part")).distinct()
-             .withColumn("draw", F.xxhash64("part")))
-    order = Window.partitionBy("lang").orderBy("draw")
+             .withColumn("draw", F.xxhash64("part")).withColumn("slice", F.shiftright("draw", 48)))
     need = 4 * chars // per_doc
-    first = drawn.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= need)
+    # Most texts may be in one language: counts by slices of the hash tell which slices hold its first ones.
+    earlier = Window.partitionBy("lang").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = drawn.groupBy("lang", "slice").count().withColumn("before", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+    order = Window.partitionBy("lang").orderBy("draw")
+    first = drawn.join(slices.filter(F.col("before") < need).select("lang", "slice"), ["lang", "slice"]).withColumn(
+        "rank", F.row_number().over(order)).filter(F.col("rank") <= need)
     parts: dict[str, dict[int, str]] = {}
     for row in first.collect():
         parts.setdefault(row["lang"], {})[row["draw"]] = row["part"]
