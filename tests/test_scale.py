@@ -21,6 +21,17 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_months_are_written_without_sorting_the_rows(spark, tmp_path, monkeypatch):
+    name, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *a, **k: (seen.append(int(spark.conf.get(name))), write(*a, **k)))
+    before = spark.conf.get(name)
+    rows = H.with_month(spark.createDataFrame([(dt.date(2024, m, 1), m) for m in (3, 1, 2, 1)], "date date, n int"))
+    table = MonthlyTable(spark, str(tmp_path / "fact"))
+    table.replace(rows)
+    assert seen[0] > 0 and spark.conf.get(name) == before and "Sort" not in plan(rows)
+    assert sorted((r["month"], r["n"]) for r in table.read().collect()) == [("2024-01", 1), ("2024-01", 1), ("2024-02", 2), ("2024-03", 3)]
+
+
 def test_ranks_spread_over_as_many_tasks_as_the_input_needs(spark, tmp_path):
     returns = spark.range(1_300_000, numPartitions=1).select(
         F.lit(DAY).alias("date"), *[F.rand(h).alias(f"return_{h}d") for h in S.DEFAULT.horizons])
