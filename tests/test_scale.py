@@ -21,6 +21,11 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_drift_compares_bars_before_it_unpivots_them(spark, tmp_path):
+    p = plan(transform.signal_restatement_drift(spark, str(tmp_path)))
+    assert p.index("Expand") < p.index("Join") and p.count("Expand") == 1
+
+
 def test_months_are_written_without_sorting_the_rows(spark, tmp_path, monkeypatch):
     name, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda *a, **k: (seen.append(int(spark.conf.get(name))), write(*a, **k)))
