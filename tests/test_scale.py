@@ -37,6 +37,14 @@ def test_months_are_written_without_sorting_the_rows(spark, tmp_path, monkeypatc
     assert sorted((r["month"], r["n"]) for r in table.read().collect()) == [("2024-01", 1), ("2024-01", 1), ("2024-02", 2), ("2024-03", 3)]
 
 
+def test_pivot_ships_a_bar_once(spark):
+    rows = spark.createDataFrame([(DAY, "KITE", "rsi", 40.0), (DAY, "KITE", "zscore", float("nan"))], LONG)
+    wide = D.pivot_signals(rows)
+    assert plan(wide).count("Exchange hashpartitioning") == 1
+    got = wide.first()
+    assert got["rsi"] == 40.0 and got["zscore"] is None and got["return_5d"] is None
+
+
 def test_ranks_spread_over_as_many_tasks_as_the_input_needs(spark, tmp_path):
     returns = spark.range(1_300_000, numPartitions=1).select(
         F.lit(DAY).alias("date"), *[F.rand(h).alias(f"return_{h}d") for h in S.DEFAULT.horizons])
