@@ -52,3 +52,11 @@ def test_ranks_spread_over_as_many_tasks_as_the_input_needs(spark, tmp_path):
     stored = spark.read.parquet(str(tmp_path / "returns"))
     assert partitions_for(stored, mb=1) > 30 and partitions_for(spark.range(5)) == 8
     assert "hashpartitioning(date" in plan(S.momentum_ranks(stored)) and "REPARTITION_BY_NUM" in plan(S.momentum_ranks(stored))
+
+
+def test_repeated_signals_are_found_with_listed_and_other_names(spark):
+    names = ["rsi", "rsi", "zscore", "other", "other", "other", None, None]
+    rows = spark.createDataFrame([(DAY, "KITE", n, 1.0) for n in names] + [(DAY, "FERN", "rsi", 1.0)], LONG)
+    found = Q.check_unique_listed(rows, ["date", "ticker", "signal_name"], "signal_name", ["rsi", "zscore"])
+    assert {(r["ticker"], r["signal_name"], r["row_count"]) for r in found.collect()} == {
+        ("KITE", "rsi", 2), ("KITE", "other", 3), ("KITE", None, 2)}
