@@ -60,3 +60,10 @@ def test_repeated_signals_are_found_with_listed_and_other_names(spark):
     found = Q.check_unique_listed(rows, ["date", "ticker", "signal_name"], "signal_name", ["rsi", "zscore"])
     assert {(r["ticker"], r["signal_name"], r["row_count"]) for r in found.collect()} == {
         ("KITE", "rsi", 2), ("KITE", "other", 3), ("KITE", None, 2)}
+
+
+def test_approximate_ranks_count_all_lower_quantiles(spark):
+    rows = spark.createDataFrame([(DAY, f"T{i:04d}", i / 1000) for i in range(1001)], "date date, ticker string, r double")
+    out = S.approx_momentum_ranks(rows.select("date", "ticker", *[F.col("r").alias(f"return_{h}d") for h in S.DEFAULT.horizons]))
+    assert "slice(" in out._jdf.queryExecution().optimizedPlan().toString()
+    assert all(abs(r["momentum_rank_21d"] - r["return_21d"]) <= 0.01 for r in out.collect())
