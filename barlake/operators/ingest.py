@@ -316,5 +316,6 @@ def fetch_bars(plan: DataFrame, fetcher: Fetcher, attempts: int = 3, backoff: fl
                 yield res
 
     todo = plan.filter(~F.col("skip")).select("ticker", "start_date", "end_date")
-    todo = todo.repartition(partitions or int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions")), "ticker")
+    # Dealt out evenly: by ticker, Spark would keep the plan's own few partitions, and one task might fetch everything.
+    todo = todo.repartition(partitions or int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return todo.mapInPandas(run, out_schema)

@@ -4,7 +4,9 @@ import datetime as dt
 import json
 import math
 
+import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from barlake import schemas
@@ -224,6 +226,18 @@ def test_aborted_run_leaves_one_error_row(spark, sf0001):
     assert [r["status"] for r in rows] == ["error"] and rows[0]["error_message"]
 
 
+def test_fetches_are_spread_over_the_tasks(spark):
+    tickers = spark.createDataFrame([(f"T{i}",) for i in range(64)], "ticker string")
+    plan = I.plan_loads(tickers, spark.createDataFrame([], schemas.RAW_PRICES), dt.date(2025, 3, 4), daily=True)
+
+    def fetcher(ticker, start, end):
+        # Made-up bars that tell the task they were fetched in.
+        return pd.DataFrame({"bar_ts": [pd.Timestamp(end)], "close": [float(TaskContext.get().partitionId())]})
+
+    fetched = I.fetch_bars(plan, fetcher, backoff=0.0).collect()
+    assert len({r["ticker"] for r in fetched}) == len(fetched) == 64 and len({r["close"] for r in fetched}) == 8
+
+
 def test_second_run_with_the_same_stamp_returns_nothing(spark, sf0001):
     store = TableStore.for_run(spark, sf0001, "rerun-test")
     assert run_load(store, "daily")["appended"].count() > 0
