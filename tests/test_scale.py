@@ -5,10 +5,13 @@ import datetime as dt
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
+from barlake import schemas
 from barlake.operators import digest as D
 from barlake.operators import history as H
+from barlake.operators import marts as M
 from barlake.operators import quality as Q
 from barlake.operators import signals as S
+from barlake.operators.staging import clean_prices
 from barlake.plans import transform
 from barlake.sources.commits import MonthlyTable
 from barlake.sources.tables import partitions_for
@@ -67,3 +70,23 @@ def test_approximate_ranks_count_all_lower_quantiles(spark):
     out = S.approx_momentum_ranks(rows.select("date", "ticker", *[F.col("r").alias(f"return_{h}d") for h in S.DEFAULT.horizons]))
     assert "slice(" in out._jdf.queryExecution().optimizedPlan().toString()
     assert all(abs(r["momentum_rank_21d"] - r["return_21d"]) <= 0.01 for r in out.collect())
+
+
+def test_whole_dates_are_dealt_evenly_with_their_neighbours(spark):
+    days = spark.range(3650).select(F.date_add(F.lit(DAY), F.col("id").cast("int")).alias("date")).crossJoin(spark.range(2))
+    for tasks in (12, 200):
+        dealt = S.by_date(days, tasks).withColumn("at", F.spark_partition_id())
+        assert dealt.groupBy("date").agg(F.count_distinct("at").alias("n")).filter("n > 1").isEmpty()
+        held = dealt.groupBy("at").agg(F.count("*").alias("rows"), F.count_distinct(F.trunc("date", "month")).alias("months")).collect()
+        assert len(held) == tasks and max(r["rows"] for r in held) < 1.5 * 7300 / tasks
+        assert sum(r["months"] for r in held) <= max(121, 6 * tasks)
+
+
+def test_facts_are_stored_without_a_shuffle_for_their_months(spark):
+    bars = spark.createDataFrame([(DAY, "KITE", 10.0, 5)], "date date, ticker string, adj_close double, volume long")
+    names = spark.createDataFrame([("KITE", "FERN")], "ticker string, benchmark string")
+    facts = plan(H.add_month(M.return_fact(bars, names)))
+    # One for the bars by ticker and one for their dates; the rest is the benchmarks' side.
+    assert facts.split("__b_date_task")[0].count("Exchange") <= 3 and "REBALANCE" not in facts
+    log = spark.createDataFrame([(DAY, "KITE", *[10.0] * 5, 5, 0.0, 1.0, "feed", dt.datetime(2024, 3, 2))], schemas.RAW_PRICES)
+    assert plan(H.add_month(clean_prices(S.by_date(log, 8)))).count("Exchange") == 1
