@@ -24,11 +24,12 @@ def tables():
 def test_signal_frame_shuffles_once_per_axis_and_side(spark, tables):
     """Clean bars are stored once and read for the universe and for the benchmark tickers that it is joined with."""
     p = plan(marts.wide_signal_table(spark, tables))
-    shuffles = re.findall(r"Exchange (hashpartitioning\([^)]*\))[^\n]*?(ENSURE_REQUIREMENTS|REPARTITION_BY_NUM)", p)
+    shuffles = re.findall(r"Exchange ((?:hashpartitioning|shufflepartitionidpassthrough)\([^\n]*?\)), (ENSURE_REQUIREMENTS|REPARTITION_BY_NUM)", p)
     keys = sorted(re.sub(r"#\d+", "", s) for s, _ in shuffles)
     big = [k for k in keys if "benchmark" not in k]
-    # One by ticker for the windows, one by date for the ranks, and both sides of the semi-join with the benchmarks.
-    assert big == ["hashpartitioning(date, 8)"] + 3 * ["hashpartitioning(ticker, 8)"], keys
+    # Each side has one by ticker for its windows and one by date; the third by ticker finds the distinct benchmarks.
+    by_date = "shufflepartitionidpassthrough(direct_shuffle_partition_id(date_task), 8)"
+    assert big == 3 * ["hashpartitioning(ticker, 8)"] + 2 * [by_date], keys
     assert len(re.findall(r"FileScan parquet[^\n]*clean-bars", p)) == 2 and "raw_prices" not in p
 
 
