@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barlake.functions.columns import nan_to_null
 from barlake.operators import signals as S
 from barlake.operators.staging import latest_version
+from barlake.sources.tables import partitions_for
 
 
 def daily_versions(raw: DataFrame) -> DataFrame:
@@ -18,11 +19,12 @@ def daily_versions(raw: DataFrame) -> DataFrame:
     A bar whose newest version is unusable has a NULL price.  Days that leave
     the price as it was give no row, however often the bar is delivered again.
     """
-    newest = latest_version(raw.withColumn("known", F.to_date("_loaded_at")), ("date", "ticker", "known"))
+    bar = [c for c in (S.DATE_TASK, "date", "ticker") if c in raw.columns]
+    newest = latest_version(raw.withColumn("known", F.to_date("_loaded_at")), (*bar, "known"))
     usable = nan_to_null("close").isNotNull()
-    priced = newest.select("date", "ticker", "known", F.when(usable, nan_to_null("adj_close")).alias("price"))
-    before = F.lag(F.struct("price")).over(Window.partitionBy("date", "ticker").orderBy("known"))
-    return priced.withColumn("before", before).filter(~F.struct("price").eqNullSafe(F.col("before"))).drop("before")
+    priced = newest.select(*bar, "known", F.when(usable, nan_to_null("adj_close")).alias("price"))
+    before = F.lag(F.struct("price")).over(Window.partitionBy(*bar).orderBy("known"))
+    return priced.withColumn("before", before).filter(~F.struct("price").eqNullSafe(F.col("before"))).drop("before", S.DATE_TASK)
 
 
 def _replayed(dates: np.ndarray, known: np.ndarray, prices: np.ndarray, horizons: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
@@ -73,4 +75,6 @@ def published_returns(raw: DataFrame, p: S.SignalParams = S.DEFAULT) -> DataFram
                         names=["date", "ticker", *[f"return_{h}d" for h in horizons]])
 
     columns = ", ".join(f"return_{h}d double" for h in horizons)
-    return daily_versions(raw).groupBy("ticker").applyInArrow(per_ticker, f"date date, ticker string, {columns}")
+    # Both shuffles use as many tasks as the log's size asks for.
+    tasks = partitions_for(raw)
+    return daily_versions(S.by_date(raw, tasks)).repartition(tasks, "ticker").groupBy("ticker").applyInArrow(per_ticker, f"date date, ticker string, {columns}")

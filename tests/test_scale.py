@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from barlake import schemas
+from barlake.operators import backtest
 from barlake.operators import digest as D
 from barlake.operators import history as H
 from barlake.operators import marts as M
 from barlake.operators import quality as Q
 from barlake.operators import signals as S
 from barlake.operators.staging import clean_prices
-from barlake.plans import transform
+from barlake.plans import inputs, transform
 from barlake.sources.commits import MonthlyTable
 from barlake.sources.tables import partitions_for
 
@@ -90,3 +91,15 @@ def test_facts_are_stored_without_a_shuffle_for_their_months(spark):
     assert facts.split("__b_date_task")[0].count("Exchange") <= 3 and "REBALANCE" not in facts
     log = spark.createDataFrame([(DAY, "KITE", *[10.0] * 5, 5, 0.0, 1.0, "feed", dt.datetime(2024, 3, 2))], schemas.RAW_PRICES)
     assert plan(H.add_month(clean_prices(S.by_date(log, 8)))).count("Exchange") == 1
+
+
+def test_versions_are_picked_in_as_many_tasks_as_the_log_needs(spark, tmp_path, monkeypatch):
+    log = spark.createDataFrame([(DAY, "KITE", *[10.0] * 5, 5, 0.0, 1.0, "feed", dt.datetime(2024, 3, 1))], schemas.RAW_PRICES)
+    log.write.parquet(str(tmp_path / "raw_prices.parquet"))
+    asked = []
+    for module in (inputs, backtest):
+        monkeypatch.setattr(module, "partitions_for", lambda df: asked.append(df.columns) or 9)
+    assert inputs.stored_clean_bars(spark, str(tmp_path)).count() == 1
+    returns = backtest.published_returns(log)
+    assert returns.count() == 1 and len(asked) == 2 and "direct_shuffle_partition_id" in plan(returns)
+    assert "hashpartitioning(ticker" in plan(returns) and plan(returns).count("Exchange") == 2
