@@ -86,6 +86,10 @@ def newest_versions(raw: DataFrame, source: str, bars: DataFrame | None = None)
     """
     log = raw.filter(F.col("_source") == source)
     if bars is not None:
+        # The days that each ticker was delivered for are few beside its history, so most of the log needn't be shuffled.
+        spans = bars.groupBy(F.col("ticker").alias("__st")).agg(F.min("date").alias("__first"), F.max("date").alias("__last"))
+        log = log.join(F.broadcast(spans), (F.col("ticker") == F.col("__st")) & F.col("date").between(
+            F.col("__first"), F.col("__last")), "left_semi")
         keys = bars.select("date", "ticker").distinct()
         log = log.join(keys, ["date", "ticker"], "left_semi")
     w = Window.partitionBy("date", "ticker").orderBy(F.col("_loaded_at").desc())

@@ -20,6 +20,7 @@ from barlake.operators.history import read_fact
 from barlake.plans import digest, ingest, transform
 from barlake.sources.commits import latest_record, write_record
 from barlake.sources.store import TableStore
+from barlake.sources.tables import shuffles_sized_for
 
 
 def run_steps(spark: SparkSession, folder: str, steps: dict[str, Callable[[], None]]) -> list[str]:
@@ -59,10 +60,11 @@ def run_market_day(store: TableStore, today: dt.date = ingest.TODAY, **load_opti
     digest.  A load stopped after its rows were appended is finished by the next run,
     whose audit row counts only what that run added.
     """
-    run_steps(store.spark, store.path(f"_market_days/{today}"), {
-        "load": lambda: ingest.run_load(store, "daily", today, **load_options),
-        "marts": lambda: transform.build(store, full_refresh=True),
-        "digest": lambda: publish_digest(store, today)})
+    with shuffles_sized_for(store.read("raw_prices")):
+        run_steps(store.spark, store.path(f"_market_days/{today}"), {
+            "load": lambda: ingest.run_load(store, "daily", today, **load_options),
+            "marts": lambda: transform.build(store, full_refresh=True),
+            "digest": lambda: publish_digest(store, today)})
     return store.spark.read.parquet(store.path(f"digest_rows/{today}")).select(
         "date", "position", "ticker", "reasons", "reason_count", "metrics", "headlines")
 

@@ -9,13 +9,14 @@ from barlake import schemas
 from barlake.operators import backtest
 from barlake.operators import digest as D
 from barlake.operators import history as H
+from barlake.operators import ingest as I
 from barlake.operators import marts as M
 from barlake.operators import quality as Q
 from barlake.operators import signals as S
 from barlake.operators.staging import clean_prices
 from barlake.plans import inputs, transform
 from barlake.sources.commits import MonthlyTable
-from barlake.sources.tables import partitions_for
+from barlake.sources.tables import partitions_for, shuffles_sized_for
 
 DAY = dt.date(2024, 3, 1)
 LONG = "date date, ticker string, signal_name string, value double"
@@ -103,3 +104,42 @@ def test_versions_are_picked_in_as_many_tasks_as_the_log_needs(spark, tmp_path,
     returns = backtest.published_returns(log)
     assert returns.count() == 1 and len(asked) == 2 and "direct_shuffle_partition_id" in plan(returns)
     assert "hashpartitioning(ticker" in plan(returns) and plan(returns).count("Exchange") == 2
+
+
+def test_a_load_shuffles_only_the_delivered_days_of_the_log(spark):
+    log = spark.createDataFrame([(DAY, "KITE", *[10.0] * 5, 5, 0.0, 1.0, "feed", dt.datetime(2024, 3, 2)),
+                                 (dt.date(2020, 1, 2), "KITE", *[9.0] * 5, 5, 0.0, 1.0, "feed", dt.datetime(2020, 1, 3))], schemas.RAW_PRICES)
+    bars = log.filter(F.col("date") == DAY).select("date", "ticker")
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        newest = I.newest_versions(log, "feed", bars)
+        # Read from the bottom, the cut comes before the shuffle that compares single bars.
+        assert plan(newest).index("SortMergeJoin") < plan(newest).index("BroadcastHashJoin")
+        assert [(r["date"], r["close"]) for r in newest.collect()] == [(DAY, 10.0)]
+    finally:
+        spark.conf.set(name, before)
+
+
+def test_ranks_get_more_tasks_than_the_stored_bars_alone_would(spark, monkeypatch):
+    monkeypatch.setattr(M, "partitions_for", lambda df, mb=8: 64 // mb)
+    bars = spark.createDataFrame([(DAY, "KITE", 10.0, 5)], "date date, ticker string, adj_close double, volume long")
+    names = spark.createDataFrame([("KITE", "FERN")], "ticker string, benchmark string")
+    assert "direct_shuffle_partition_id(date_task#" in plan(M.signal_frame(bars, names)) and ", 32)" in plan(M.signal_frame(bars, names))
+
+
+def test_many_tasks_share_the_days_evenly(spark):
+    days = spark.range(3650).select(F.date_add(F.lit(DAY), F.col("id").cast("int")).alias("date"))
+    dealt = S.by_date(days, 2000).groupBy(S.DATE_TASK).count()
+    assert dealt.agg(F.max("count")).first()[0] == 2
+
+
+def test_shuffles_follow_the_size_of_the_log_while_a_job_runs(spark, tmp_path):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.range(9_000_000, numPartitions=1).select(F.rand(1)).write.parquet(str(tmp_path / "log"))
+    log = spark.read.parquet(str(tmp_path / "log"))
+    with shuffles_sized_for(log):
+        assert int(spark.conf.get(name)) == partitions_for(log) > int(before)
+    assert spark.conf.get(name) == before
