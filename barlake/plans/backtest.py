@@ -12,14 +12,16 @@ from barlake.operators.backtest import published_returns
 from barlake.operators.history import replace_keys
 from barlake.operators.marts import market_breadth, signal_frame, wide_signals
 from barlake.operators.refresh import compared_returns
+from barlake.operators.signals import by_date
 from barlake.operators.staging import as_known_at, clean_prices
 from barlake.operators.universe import DEFAULT_BENCHMARK
 from barlake.plans.digest import flags_sql, screen
-from barlake.plans.inputs import SIGNAL_INPUTS, table
+from barlake.plans.inputs import table
 from barlake.plans.marts import RETURN_FACT_COLUMNS
 from barlake.plans.prices import LATEST_PRICE_VERSION_SQL
-from barlake.plans.transform import PRIOR_AS_OF, signal_fact_sql
+from barlake.plans.transform import PRIOR_AS_OF, signal_fact_sql, stored_bars
 from barlake.sources.store import TableStore
+from barlake.sources.tables import partitions_for, shuffles_sized_for
 
 
 def as_published_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,7 +35,8 @@ def as_published_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def correct_digests(store: TableStore, published: DataFrame, current: DataFrame) -> DataFrame:
     """Replace the stored documents of dates whose digest no longer holds; returns what changed in them.
 
-    Both inputs are wide signals.  Documents of all other dates stay as they are.
+    Both inputs are wide signals; of the published ones those of each date's top tickers are enough.
+    Documents of all other dates stay as they are.
     """
     news = store.read("news_feed")
     screen(current, news).write.parquet(store.path("current_digest_rows"))
@@ -54,18 +57,20 @@ def digest_corrections(spark: SparkSession, tables_dir: str, as_of: dt.datetime
     raw, benchmarks = store.read("raw_prices"), store.read("benchmark_map")
 
     def staged(log: DataFrame, name: str) -> DataFrame:
-        bars = clean_prices(log).filter(F.col("date") <= F.lit(as_of.date())).select(*SIGNAL_INPUTS)
-        bars.write.parquet(store.path(f"{name}_bars"))
-        frame = signal_frame(spark.read.parquet(store.path(f"{name}_bars")), benchmarks)
-        wide_signals(frame).write.parquet(store.path(f"{name}_signals"))
+        dealt = by_date(log.filter(F.col("date") <= F.lit(as_of.date())), partitions_for(log))
+        frame = signal_frame(stored_bars(store, clean_prices(dealt), name), benchmarks)
+        # Without the signals that no digest reads, most of the ranks and their sorts fall away.
+        wide_signals(frame, names=D.SIGNALS_READ).write.parquet(store.path(f"{name}_signals"))
         return spark.read.parquet(store.path(f"{name}_signals"))
 
-    published, current = staged(as_known_at(raw, as_of), "published"), staged(raw, "current")
-    dates = published.select("date").distinct()
-    documents = D.render_digests(screen(published, store.read("news_feed")),
-                                 D.breadth_context(market_breadth(published), dates), dates)
-    replace_keys(spark, store.path("digest_documents"), documents, ("date",))
-    return correct_digests(store, published, current)
+    with shuffles_sized_for(raw):
+        published, current = staged(as_known_at(raw, as_of), "published"), staged(raw, "current")
+        screen(published, store.read("news_feed")).write.parquet(store.path("published_digest_rows"))
+        rows = spark.read.parquet(store.path("published_digest_rows"))
+        dates = published.select("date").distinct()
+        documents = D.render_digests(rows, D.breadth_context(market_breadth(published), dates), dates)
+        replace_keys(spark, store.path("digest_documents"), documents, ("date",))
+        return correct_digests(store, rows.select(*published.columns), current)
 
 
 _RETURNS = ", ".join(

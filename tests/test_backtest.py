@@ -10,6 +10,7 @@ from barlake.operators.backtest import daily_versions, published_returns
 from barlake.operators.history import read_fact, replace_keys
 from barlake.operators.marts import SIGNAL_NAMES
 from barlake.operators.signals import SignalParams
+from barlake.plans import backtest
 from barlake.plans.backtest import correct_digests
 from barlake.sources.store import TableStore
 
@@ -79,3 +80,13 @@ def test_only_documents_of_changed_dates_are_replaced(spark, sf0001):
     assert [(r.date.day, r.ticker, r.old_position, r.new_position) for r in changed] == [(2, "a", 1, None), (3, "b", None, 2)]
     kept = {r.date.day: r.markdown == "published" for r in read_fact(spark, store.path("digest_documents"), ("date", "markdown")).collect()}
     assert kept == {1: True, 2: False, 3: False}
+
+
+def test_corrections_keep_only_what_digests_read(spark, sf0001, monkeypatch):
+    given = []
+    monkeypatch.setattr(backtest, "correct_digests", lambda store, old, new: given.extend([old, new]))
+    backtest.digest_corrections(spark, sf0001)
+    old, new = given
+    assert sorted(old.columns) == sorted(new.columns) == sorted(["date", "ticker", *D.SIGNALS_READ])
+    # Of the published state the top tickers are enough to find what has changed.
+    assert 0 < old.groupBy("date").count().agg(F.max("count")).first()[0] <= 15 and old.count() < new.count()
