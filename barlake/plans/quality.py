@@ -13,7 +13,7 @@ from barlake.operators.marts import SIGNAL_NAMES, market_breadth, signal_frame,
 from barlake.operators.marts import signal_fact as long_signals
 from barlake.operators.signals import DEFAULT
 from barlake.plans import marts as PM
-from barlake.plans.inputs import SIGNAL_INPUTS, clean_bars, full_signal_frame, table
+from barlake.plans.inputs import SIGNAL_INPUTS, clean_bars, stored_clean_bars, table
 from barlake.plans.prices import CLEAN_DAILY_PRICES_SQL
 
 TODAY = dt.date(2026, 12, 31)
@@ -63,8 +63,8 @@ BREADTH_RANGES = (("pct_above_slow_ma", 0.0, 1.0), ("pct_positive_21d", 0.0, 1.0
 
 def signal_range_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Volume, signal and breadth values outside their allowed ranges."""
-    bars = clean_bars(spark, tables_dir)
-    frame = full_signal_frame(spark, tables_dir)
+    bars = stored_clean_bars(spark, tables_dir)
+    frame = signal_frame(bars, table(spark, tables_dir, "benchmark_map"))
     return (Q.out_of_range(bars, "prices", (("volume", 0.0, None),))
             .unionByName(Q.out_of_range(wide_signals(frame), "signals", SIGNAL_RANGES))
             .unionByName(Q.out_of_range(market_breadth(frame), "breadth", BREADTH_RANGES,

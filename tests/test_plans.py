@@ -75,3 +75,8 @@ def test_top_k_is_limited_per_group(spark, tables):
 def test_breadth_aggregates_map_side(spark, tables):
     p = plan(marts.breadth(spark, tables))
     assert p.count("HashAggregate") >= 2
+
+
+def test_range_check_picks_the_bars_from_the_log_once(spark, tables):
+    p = plan(quality.signal_range_check(spark, tables))
+    assert "clean-bars" in p and "raw_prices" not in p
